@@ -4,7 +4,6 @@
 bound their baskets, so everything that fans out from them does a bounded amount of work per row.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,8 @@ from recprep.operators.interactions import (
     with_popularity,
 )
 
+_WIDEST_BAND_FOR_A_WORD = 60
+
 
 def in_domain(domain: Domain) -> Column:
     return F.col("domain") == domain.name
@@ -48,7 +49,8 @@ def dense_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     # Joining on a hash keeps the list of candidates narrow. It also keeps the aggregation below
     # from relying on the join's partitioning, which leaves Spark free to split a hot partition.
     fingerprint = F.xxhash64("customer_id")
-    candidates = _possibly_dense(rows, domains).select(fingerprint.alias("candidate"))
+    screened = rows.groupBy("customer_id").agg(all_of(map(_may_be_dense, domains)).alias("passed"))
+    candidates = screened.where("passed").select(fingerprint.alias("candidate"))
     baskets = (
         rows.join(candidates, fingerprint == F.col("candidate"), "left_semi")
         .groupBy("customer_id")
@@ -57,26 +59,17 @@ def dense_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     return with_counts(baskets, domains).where(within_bands(domains))
 
 
-def _possibly_dense(rows: DataFrame, domains: Sequence[Domain]) -> DataFrame:
-    """Every dense customer and few others, found with a few words of state per customer.
+def _may_be_dense(domain: Domain) -> Column:
+    """An aggregate over a customer's like rows: true for every dense user, and for few others.
 
     A customer has at most as many likes as rows, and at least as many as the bits that their
-    products set in a small bitmap. Neither bound can rule out a dense user, and an account with
-    more than a few times the band's maximum sets too many bits to pass.
+    products set in one 64-bit word. Neither bound can rule out a dense user, and an account with
+    a few hundred likes sets too many bits to pass. Wider bands take an exact count instead.
     """
-    slot = F.hash("product_id")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
-    verdicts = []
-    for domain in domains:
-        words = math.ceil(1.15 * domain.max_likes / 64)
-        word = F.pmod(F.shiftright(slot, 6), F.lit(words))
-        bitmap = [
-            F.bit_or(F.when(in_domain(domain) & (word == number), bit).otherwise(0))
-            for number in range(words)
-        ]
-        verdicts.append(F.count_if(in_domain(domain)) >= domain.min_likes)
-        verdicts.append(sum(F.bit_count(part) for part in bitmap) <= domain.max_likes)
-    return rows.groupBy("customer_id").agg(all_of(verdicts).alias("possible")).where("possible")
+    if domain.max_likes > _WIDEST_BAND_FOR_A_WORD:
+        return F.count_distinct(_product_in(domain)).between(domain.min_likes, domain.max_likes)
+    bit = F.when(in_domain(domain), F.expr("shiftleft(1L, hash(product_id))"))
+    return (F.count(bit) >= domain.min_likes) & (F.bit_count(F.bit_or(bit)) <= domain.max_likes)
 
 
 def cross_domain_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:

@@ -12,6 +12,7 @@ from recprep.operators.categories import shared_customers
 from recprep.operators.cooccurrence import item_edges, user_edges
 from recprep.operators.indexing import build_dictionary, column_dictionary
 from recprep.operators.interactions import is_positive
+from recprep.plans.settings import JobError
 from recprep.runtime import materialize, run_each, spread
 from recprep.sources.files import folder_name
 from recprep.sources.reviews import CATEGORY, read_category, stack
@@ -30,7 +31,7 @@ class PairFolders:
 
     def __post_init__(self) -> None:
         if self.source == self.target:
-            raise ValueError(f"source and target are both {self.source!r}")
+            raise JobError(f"source and target are both {self.source!r}")
 
     @property
     def categories(self) -> tuple[str, str]:

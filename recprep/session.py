@@ -13,6 +13,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more distinct stages than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, a restarted stream finds its code already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Applied only where the cluster has no opinion.

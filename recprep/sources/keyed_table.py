@@ -86,8 +86,8 @@ class KeyedTable:
         latest = self.version
         version = latest + 1 if version is None else version
         if version > latest:
-            flagged = changes.select(*self._empty.columns, F.lit(deleted).alias(_DELETED))
-            self._commit(flagged, version, _DELTA)
+            flag = F.coalesce(F.lit(deleted), F.lit(False)).alias(_DELETED)
+            self._commit(changes.select(*self._empty.columns, flag), version, _DELTA)
             if len(self._live(version)[1]) >= self._compact_every:
                 self._commit(self.read(version), version, _SNAPSHOT)
         return self._scan(version, _DELTA).where(~F.col(_DELETED)).drop(_DELETED)
