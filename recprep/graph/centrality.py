@@ -5,7 +5,7 @@ All functions take stored baskets: one row per user, with an array of distinct i
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recprep.graph.messages import HUB_EDGES, Network
@@ -21,6 +21,7 @@ def pagerank(
     items: str,
     damping: float = 0.85,
     tolerance: float = 0.001,
+    max_steps: int = 200,
     hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
     """(node, score): weighted PageRank with scores that average 1, each within ``tolerance``.
@@ -33,41 +34,47 @@ def pagerank(
     no node's residual is above ``tolerance * (1 - damping)``, no relative error is above
     ``tolerance``. Items that share no basket with another item get no row.
     """
-    others = (F.size(items) - 1).alias("others")
-    members = baskets.select(
-        F.explode(items).alias("src"), F.col("customer_id").alias("dst"), others
-    ).where(F.col("others") > 0)
-    totals = members.groupBy(F.col("src").alias("node")).agg(
-        F.sum("others").alias("links"), F.avg("others").alias("mean_others")
+    numbered = baskets.where(F.size(items) > 1).withColumn("dst", F.monotonically_increasing_id())
+    members = materialize(
+        numbered.select(F.explode(items).alias("src"), "dst", (F.size(items) - 1).alias("others"))
     )
-    state, seen = materialize_with(
-        totals.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}),
-        fewest=F.min("mean_others"),
+    totals, seen = materialize_with(
+        members.groupBy(F.col("src").alias("node")).agg(
+            F.sum("others").alias("links"), F.avg("others").alias("others")
+        ),
+        links=F.avg("links"),
+        others=F.min("others"),
     )
-    # The update's eigenvalues lie between -damping / fewest and damping.
-    lowest = -damping / (seen["fewest"] or 1)
-    stride = 2 / (2 - damping - lowest)
-    radius = (damping - lowest) * stride / 2
-    momentum = 2 / (1 + math.sqrt(1 - radius**2))
+    guess = 1 - damping + damping * F.col("links") / (seen["links"] or 1)
+    state = totals.withColumns({"score": guess, "previous": guess})
+    # No eigenvalue of the walk lies below -1 / others, as each basket links all of its items.
+    update = _accelerated_update(-damping / (seen["others"] or 1), damping)
 
     share = F.col("score") / F.col("links")
     inflow = (F.sum(share).over(Window.partitionBy("dst")) - share).alias("inflow")
-    carried = [F.first(name).alias(name) for name in ("links", "score", "previous")]
     residual = (1 - damping + damping * F.sum("inflow") - F.first("score")).alias("residual")
-    advanced = F.col("score") + stride * F.col("residual")
-    update = {
-        "score": F.col("previous") + momentum * (advanced - F.col("previous")),
-        "previous": F.col("score"),
-    }
+    carried = [F.first(name).alias(name) for name in ("links", "score", "previous")]
     with Network(members.drop("others"), hub_edges) as network:
-        while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                returned = network.send(state).select("*", inflow)
-                received = returned.groupBy(F.col("src").alias("node")).agg(residual, *carried)
-                state = received.withColumns(update)
-            state, seen = materialize_with(state, worst=F.max(F.abs("residual")))
-            if (seen["worst"] or 0) <= tolerance * (1 - damping):
-                return state.select("node", (F.col("previous") + F.col("residual")).alias("score"))
+        for step in range(1, max_steps + 1):
+            returned = network.send(state).select("*", inflow)
+            received = returned.groupBy(F.col("src").alias("node")).agg(residual, *carried)
+            state = received.withColumns(update)
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                state, seen = materialize_with(state, worst=F.max(F.abs("residual")))
+                if (seen["worst"] or 0) <= tolerance * (1 - damping):
+                    checked = F.col("previous") + F.col("residual")
+                    return state.select("node", checked.alias("score"))
+    raise ArithmeticError(f"PageRank is not within {tolerance} after {max_steps} steps")
+
+
+def _accelerated_update(lowest: float, highest: float) -> dict[str, Column]:
+    """The best constant stride and momentum for an iteration with eigenvalues in this range."""
+    stride = 2 / (2 - highest - lowest)
+    radius = (highest - lowest) * stride / 2
+    momentum = 2 / (1 + math.sqrt(1 - radius**2))
+    score, previous = F.col("score"), F.col("previous")
+    advanced = score + stride * F.col("residual")
+    return {"score": previous + momentum * (advanced - previous), "previous": score}
 
 
 def label_propagation(

@@ -1,9 +1,10 @@
 """Which nodes hang together, how far apart they are, and which survive repeated pruning."""
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recprep.config import Domain
@@ -13,44 +14,72 @@ from recprep.graph.messages import HUB_EDGES, Network
 from recprep.operators.baskets import in_domain
 from recprep.operators.cooccurrence import both_directions, with_both_ends
 from recprep.operators.interactions import LIKE, PRODUCT
-from recprep.runtime import lookup_if_any, lookup_table, materialize, materialize_counted
+from recprep.runtime import (
+    join_side,
+    literal_rows,
+    lookup_if_any,
+    lookup_table,
+    materialize,
+    materialize_counted,
+)
 from recprep.sources.scratch import Scratch
 
+# The most edges that the search for components ever collects.
+LAST_EDGES = 5_000
+
 # A search folds its finished levels into one table whenever it has gathered this many.
 _LEVELS_PER_TABLE = 32
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """(node, component) for undirected edges (src, dst). A component is named after any member.
 
     In each step every node merges into the member of its neighborhood that comes first in a new
     random order. That removes a constant share of the nodes on average, so even a long chain
     takes a logarithmic number of steps, each on a smaller graph (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    "In-database connected component analysis", ICDE 2020). Once no more than ``last_edges`` are
+    left, further steps would be all overhead, and those edges are merged at once.
     """
+    ends = ("src_component", "dst_component")
     with Scratch(edges.sparkSession) as scratch:
-        edges = edges.select("src", "dst")
-        merges = []
-        for step in count():
-            merges.append(scratch.keep(_first_in_neighborhood(edges, step)))
-            ends = ("src_component", "dst_component")
+        merges, remaining = [], math.inf
+        while remaining > last_edges:
+            edges = edges.select("src", "dst")
+            merges.append(scratch.keep(_first_in_neighborhood(edges, step=len(merges))))
             edges, remaining = materialize_counted(
                 with_both_ends(edges, merges[-1].lookup, "node")
                 .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
                 .where(F.col("src") != F.col("dst"))
                 .distinct()
             )
-            if not remaining:
-                break
-        components = merges[0].rows
-        for later in merges[1:]:
-            renamed = components.join(later.lookup.toDF("component", "merged"), "component", "left")
-            components = renamed.select("node", F.coalesce("merged", "component").alias("component"))
-        return materialize(components)
+        # Going from the last merge to the first, every table is joined only once.
+        final = _merge_at_once(edges)
+        for earlier in reversed(merges):
+            # A later table has fewer nodes than an earlier one, whose size therefore bounds it.
+            later = join_side(final.toDF("component", "final"), earlier.size)
+            merged = earlier.rows.join(later, "component", "left")
+            final = merged.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(final)
+
+
+def _merge_at_once(few_edges: DataFrame) -> DataFrame:
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for src, dst in few_edges.collect():
+        parent[root(src)] = root(dst)
+    node_type = dict(few_edges.dtypes)["src"]
+    roots = [(node, root(node)) for node in parent]
+    return literal_rows(few_edges.sparkSession, roots, f"node {node_type}, component {node_type}")
 
 
 def _first_in_neighborhood(edges: DataFrame, step: int) -> DataFrame:
-    def place(node):
+    def place(node: Column | str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
     neighbor = F.min_by("dst", place("dst"))

@@ -47,7 +47,8 @@ def item_embeddings(
     )
     near = _there_and_back(links, _project(links, size, seed), size)
     far = _there_and_back(links, near, size)
-    mixed = near.rows.union(far.rows).groupBy("node").agg(vector_sum("vector", size).alias("vector"))
+    both = near.rows.union(far.rows)
+    mixed = both.groupBy("node").agg(vector_sum("vector", size).alias("vector"))
     table = (
         with_unit_length(mixed, size)
         .join(dictionary.lookup(domain.item, "product_id", "node"), "node")
@@ -74,7 +75,7 @@ def taste_clusters(
     points = write_stage(tastes.rows, f"{model_path}/tastes").select(
         "node", array_to_vector("vector").alias("features")
     )
-    if tastes.size:
+    if points.count() > 1:
         model = KMeans(k=groups, maxIter=10, seed=spec.seed, predictionCol="cluster").fit(points)
         model.write().overwrite().save(f"{model_path}/centers")
         assigned = model.transform(points).drop("features")

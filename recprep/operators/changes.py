@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recprep.config import Domain
 from recprep.operators.cooccurrence import basket_links, baskets_by_domain
 from recprep.operators.interactions import LIKE, like_rows
+from recprep.operators.skew import shuffle_width
 from recprep.runtime import Measured, measure
 
 REVIEW = ["review_id", "domain"]
@@ -67,7 +68,7 @@ def edge_shifts(before: DataFrame, after: DataFrame, domains: Sequence[Domain])
     """(src, dst, domain, shift): how edge weights move when some dense baskets are replaced."""
     signed = _signed(baskets_by_domain(before, domains), baskets_by_domain(after, domains))
     # A basket that stayed as it was cancels here, before it fans out.
-    baskets = _net(signed, ["domain", "items"])
+    baskets = _net(signed, ["domain", "items"]).repartition(shuffle_width(signed))
     return _net(basket_links(baskets, "items", ["domain", "shift"]), EDGE)
 
 

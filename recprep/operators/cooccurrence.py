@@ -15,7 +15,7 @@ def baskets_by_domain(
     users: DataFrame, domains: Sequence[Domain], indexed: bool = False
 ) -> DataFrame:
     """One row of (domain, items) per user and domain; the items are ids, or else indexes."""
-    sides = {domain.name: {"items": domain.indexes if indexed else domain.ids} for domain in domains}
+    sides = {d.name: {"items": d.indexes if indexed else d.ids} for d in domains}
     return users.select(as_rows("domain", sides))
 
 
@@ -56,8 +56,10 @@ def both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def with_both_ends(pairs: DataFrame, facts: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Join a lookup table to both ends of (src, dst) pairs, as ``src_<name>`` and ``dst_<name>``."""
+def with_both_ends(
+    pairs: DataFrame, facts: DataFrame, key: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Join a lookup table to both ends of (src, dst), as ``src_<name>`` and ``dst_<name>``."""
     values = [name for name in facts.columns if name not in (key, *by)]
     for end in ("src", "dst"):
         renamed = facts.withColumnsRenamed({key: end, **{name: f"{end}_{name}" for name in values}})

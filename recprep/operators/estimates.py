@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recprep.functions.columns import as_rows
+from recprep.functions.columns import as_rows, sorted_list
 from recprep.functions.sketches import estimate, merged, sketch_of
 from recprep.operators.cooccurrence import with_both_ends
 from recprep.operators.interactions import is_positive
 from recprep.operators.skew import linked_members
 from recprep.operators.statistics import activity, quantiles
-from recprep.runtime import lookup_table, materialize, measure, spread
+from recprep.runtime import lookup_table, materialize, materialize_counted, measure, spread
 from recprep.sources.reviews import CATEGORY
 
 # 0.8% standard error in at most 128 KiB, for sketches per category.
@@ -20,6 +20,8 @@ CATEGORY_PRECISION = 14
 # 3% standard error in at most 8 KiB, for sketches per customer and product.
 PRODUCT_PRECISION = 10
 
+MOST_BULK_ACCOUNTS = 100
+
 UPPER_QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
 
 
@@ -69,21 +71,45 @@ def audience_overlap(reviews: DataFrame) -> DataFrame:
     )
 
 
-def estimate_item_degrees(likes: DataFrame) -> DataFrame:
+def estimate_item_degrees(likes: DataFrame, precision: int = PRODUCT_PRECISION) -> DataFrame:
     """(product_id, counts, neighbors_size) in the co-occurrence graph of one domain's likes.
 
     A product's neighborhood is the union of its customers' baskets. Merging a sketch of each
-    basket takes one step per like, where listing a bulk account's edges would take its square.
+    basket takes one step per like, where listing a basket's edges would take its square.
+
+    A bulk account's full sketch would travel once for each of its products. So products only
+    note which bulk accounts like them, of which there are at most :data:`MOST_BULK_ACCOUNTS`,
+    and those sketches are merged in after the shuffle.
     """
-    likes = spread(materialize(likes.select("customer_id", "product_id")))
-    baskets = likes.groupBy("customer_id").agg(
-        sketch_of("product_id", PRODUCT_PRECISION).alias("basket")
-    )
-    neighbors = F.greatest(estimate(merged("basket", PRODUCT_PRECISION)) - 1, F.lit(0))
-    return (
-        likes.join(lookup_table(baskets), "customer_id")
+    likes, rows = materialize_counted(likes.select("customer_id", "product_id"))
+    likes = spread(likes)
+    is_bulk = F.count("*") > max(2**precision, rows / MOST_BULK_ACCOUNTS)
+    sketch = sketch_of("product_id", precision).alias("sketch")
+    baskets = measure(likes.groupBy("customer_id").agg(sketch, is_bulk.alias("bulk")))
+
+    bulk = F.col("bulk")
+    products = (
+        likes.join(baskets.lookup, "customer_id")
+        .withColumn("sketch", F.when(~bulk, F.col("sketch")))
         .groupBy("product_id")
-        .agg(F.count("*").alias("counts"), neighbors.alias("neighbors_size"))
+        .agg(
+            F.count("*").alias("counts"),
+            merged("sketch", precision).alias("sketch"),
+            sorted_list(F.when(bulk, F.col("customer_id"))).alias("accounts"),
+        )
+    )
+    products = spread(materialize(products))
+    shelves = (
+        products.select("accounts")
+        .distinct()
+        .withColumn("customer_id", F.explode("accounts"))
+        .join(baskets.lookup.where(bulk), "customer_id")
+        .groupBy("accounts")
+        .agg(merged("sketch", precision).alias("bulk_sketch"))
+    )
+    reached = estimate(F.coalesce(F.theta_union("sketch", "bulk_sketch", precision), "sketch"))
+    return products.join(lookup_table(shelves), "accounts", "left").select(
+        "product_id", "counts", F.greatest(reached - 1, F.lit(0)).alias("neighbors_size")
     )
 
 

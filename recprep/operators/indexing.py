@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from recprep.config import CUSTOMER, DatasetSpec, Domain
@@ -48,14 +48,17 @@ class Dictionary:
         return join_side(view, self.measured_bytes)
 
 
-def _in_order(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> tuple[Measured, list[Row]]:
+def _in_order(
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]
+) -> tuple[Measured, list[Row]]:
     """Rows with their global ``number``, and the row counts per partition and ``by``, in order.
 
     After a range sort each partition numbers its own rows, and only the partitions' counts are
     collected to turn those numbers into global ones. The sorted rows are materialized first,
     because a second evaluation of the sort could cut the ranges elsewhere.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
+    place = F.monotonically_increasing_id()
+    ordered = materialize(rows.orderBy(*order).withColumn("number", place))
     partition = F.shiftright("number", _PLACE_BITS).cast("int")
     counted = ordered.groupBy(partition.alias("partition"), *by).agg(
         F.min("number").alias("first"),
@@ -70,7 +73,7 @@ def _in_order(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> tuple
     return Measured(ordered.withColumn("number", number), sum(t.size for t in tallies)), tallies
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> Measured:
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Measured:
     """Add ``number``, 1..n by the unique key ``order``: a ``row_number`` on all executors."""
     return _in_order(rows, order, by=())[0]
 
@@ -129,7 +132,7 @@ def encode_users(
     Both arrays of a domain ascend, and indexes follow id order, so their positions match.
     """
 
-    def of_kind(kind: str, column: str):
+    def of_kind(kind: str, column: str) -> Column:
         return F.when(F.col("kind") == kind, F.col(column))
 
     arrays = []

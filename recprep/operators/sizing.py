@@ -165,7 +165,8 @@ def popularity_sweep(
     )
     likes = likes.join(lookup_table(products), PRODUCT)
     customers = likes.groupBy("customer_id").agg(F.array(*map(dense, numbers)).alias("dense"))
-    likes = likes.join(lookup_table(customers.where(F.array_contains("dense", True))), "customer_id")
+    ever_dense = customers.where(F.array_contains("dense", True))
+    likes = likes.join(lookup_table(ever_dense), "customer_id")
     kept = [F.get("popular", number) & F.get("dense", number) for number in numbers]
     report = _sweep_report(_size_histogram(likes, kept), spec, thresholds, "threshold")
     return report.drop(f"{spec.source.item}_triplets")
@@ -192,10 +193,8 @@ def yearly_growth(reviews: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     is_dense = within_bands(spec.domains)
     was_dense = all_of(earlier(d).between(d.min_likes, d.max_likes) for d in spec.domains)
-    gains = {
-        f"total_{d.name}": F.col(d.count) * is_dense.cast("int") - earlier(d) * was_dense.cast("int")
-        for d in spec.domains
-    }
+    now, then = is_dense.cast("int"), was_dense.cast("int")
+    gains = {f"total_{d.name}": F.col(d.count) * now - earlier(d) * then for d in spec.domains}
     changes = years.groupBy("review_year").agg(
         F.count_if(is_dense & ~was_dense).alias("entered"),
         F.count_if(was_dense & ~is_dense).alias("outgrown"),

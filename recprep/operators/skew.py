@@ -11,7 +11,9 @@ from recprep.runtime import lookup_if_any, materialize
 BLOCK_MEMBERS = 500
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
     Spark applies the limit on the map side too, so a group sends at most ``k`` rows per task.
@@ -64,7 +66,8 @@ def linked_members(
         tiles.withColumn("one", F.explode("members"))
         .withColumn("other", F.explode("others"))
         .where((F.col("block") < F.col("other_block")) | (F.col("one") < F.col("other")))
-        .select(*group, F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
+        .select(*group, F.least("one", "other"), F.greatest("one", "other"))
+        .toDF(*group, "src", "dst")
     )
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recprep.config import VALIDATION_BIN, DatasetSpec, Domain
+from recprep.functions.columns import sorted_list
 from recprep.functions.folds import fold, like_split, subset_of_bin
 from recprep.functions.sampling import random_key, sample_negatives
+from recprep.operators.indexing import column_dictionary
+from recprep.operators.interactions import supports_like
 
 TRIPLET_SCHEMA = "user int, positive int, negative_rank int, negative int, bin int, split int"
 
@@ -35,6 +38,24 @@ def draw_samples(users: DataFrame, sizes: Mapping[str, int], spec: DatasetSpec)
     return users.select("customer_id", "customer_id_index", *arrays, "bin")
 
 
+def sample_all_customers(reviews: DataFrame, domain: Domain, seed: int) -> DataFrame:
+    """Positives, negatives and ``negative_count`` of everybody with a like in one domain's reviews.
+
+    The catalogue is all liked products. There are no bands, so a bulk account's row is as long
+    as its basket; its task gets only that row's distinct indexes, and works in proportion to them.
+    """
+    liked = reviews.where(supports_like()).select("customer_id", "product_id")
+    dictionary = column_dictionary(liked, "product_id", domain.item)
+    return (
+        liked.distinct()
+        .join(dictionary.lookup(domain.item, "product_id", "index"), "product_id")
+        .groupBy("customer_id")
+        .agg(sorted_list("index").alias(domain.indexes))
+        .select("*", negatives_of(domain, dictionary.sizes[domain.item], seed))
+        .withColumn("negative_count", F.size(domain.negatives))
+    )
+
+
 def sample_schema(spec: DatasetSpec) -> str:
     """The layout of saved samples."""
     arrays = [f"{d.indexes} array<int>, {d.negatives} array<int>" for d in spec.domains]

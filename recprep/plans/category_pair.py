@@ -92,7 +92,8 @@ def save_shared_reviews(
     in both. Products are indexed per category; a review without a product gets no product index.
     """
     sides = {folders.source: source, folders.target: target}
-    customers = column_dictionary(shared_customers(sides, minimum, maximum), "customer_id", CUSTOMER)
+    kept = shared_customers(sides, minimum, maximum)
+    customers = column_dictionary(kept, "customer_id", CUSTOMER)
     customer_columns = (CUSTOMER, "customer_id", "customer_id_index")
     shared = {
         category: reviews.join(customers.lookup(*customer_columns), "customer_id")

@@ -58,7 +58,9 @@ def save_indexed_users(reviews: DataFrame, base_path: str, spec: DatasetSpec) ->
     return write_stage(users, f"{base_path}/{INDEXED_USERS_FOLDER}")
 
 
-def save_vocabularies(baskets: DataFrame, base_path: str, spec: DatasetSpec) -> dict[str, DataFrame]:
+def save_vocabularies(
+    baskets: DataFrame, base_path: str, spec: DatasetSpec
+) -> dict[str, DataFrame]:
     """Save (product_id, product_index) of the baskets' products, one folder per domain."""
     dictionary = build_dictionary(basket_entries(baskets, spec.domains, customers=False))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.config import Domain
-from recprep.functions.columns import all_of, total
+from recprep.functions.columns import all_of
 from recprep.operators.baskets import basket_schema, dense_baskets, like_counts, within_bands
 from recprep.operators.changes import (
     EDGE,
@@ -19,11 +19,14 @@ from recprep.operators.changes import (
     edge_shifts,
     support_shifts,
 )
+from recprep.operators.cooccurrence import baskets_by_domain, item_edges
 from recprep.operators.indexing import ENTRY, build_dictionary
 from recprep.operators.interactions import distinct_likes
-from recprep.runtime import Measured, lookup_table, materialize, measure
+from recprep.runtime import Measured, literal_rows, lookup_table, materialize, spread
 from recprep.sources.keyed_table import KeyedTable
 
+_EDGE_ENDS = "domain string, src string, dst string"
+
 
 class StoredReviews:
     """The reviews of all domains, each with the ``change_id`` that last touched it.
@@ -64,7 +67,7 @@ def basket_table(spark: SparkSession, path: str, domains: Sequence[Domain]) -> K
 
 def edge_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of weighted edges between product ids."""
-    return KeyedTable(spark, path, "domain string, src string, dst string, weight bigint", EDGE)
+    return KeyedTable(spark, path, f"{_EDGE_ENDS}, weight bigint", EDGE)
 
 
 def dictionary_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -105,35 +108,28 @@ def refresh_dense_users(
     return leaving.unionByName(staying.select(leaving.columns))
 
 
-def follow_baskets(edges: KeyedTable, baskets: KeyedTable, domains: Sequence[Domain]) -> None:
-    """Bring an edge table to the version of the basket table that it is made from.
+def save_edges(edges: KeyedTable, baskets: KeyedTable, domains: Sequence[Domain]) -> None:
+    """Create the edge table of a basket table's dense users, under the same version number."""
+    dense = spread(materialize(baskets.read().where(within_bands(domains))))
+    weighted = item_edges(baskets_by_domain(dense, domains), "items", by=["domain"])
+    edges.create(weighted, baskets.version)
+
+
+def refresh_edges(edges: KeyedTable, baskets: KeyedTable, domains: Sequence[Domain]) -> DataFrame:
+    """Bring an edge table up to the version of the basket table that it was made from.
 
     Only the dense baskets that changed since the edges' own version are expanded. Edges whose
-    weight falls to 0 are deleted.
+    weight falls to 0 are deleted. Returns (domain, src, dst, old_weight, new_weight) of the edges
+    whose weight moved.
     """
     done, wanted = edges.version, baskets.version
     if done == wanted:
-        return
-    touched = baskets.changed_keys(since=done) if done >= 0 else None
+        return literal_rows(edges.spark, [], f"{_EDGE_ENDS}, old_weight bigint, new_weight bigint")
+    touched = baskets.changed_keys(since=done)
     before, after = (baskets.read(v, touched).where(within_bands(domains)) for v in (done, wanted))
     shifts = edge_shifts(before, after, domains).withColumnRenamed("shift", "weight")
-    if done < 0:
-        edges.create(shifts, wanted)
-    else:
-        edges.add(shifts, wanted, deleted=F.col("weight") == 0)
-
-
-def moved_edges(edges: KeyedTable, since: int) -> DataFrame:
-    """(domain, src, dst, old_weight, new_weight) of the edges that differ from version ``since``."""
-    touched = lookup_table(edges.changed_keys(since))
-    old = edges.read(since, touched).withColumnRenamed("weight", "old_weight")
-    new = edges.read(only=touched).withColumnRenamed("weight", "new_weight")
-    return (
-        old.unionByName(new, allowMissingColumns=True)
-        .groupBy("domain", "src", "dst")
-        .agg(total("old_weight").alias("old_weight"), total("new_weight").alias("new_weight"))
-        .where(F.col("old_weight") != F.col("new_weight"))
-    )
+    moved = edges.add(shifts, wanted, deleted=F.col("weight") == 0)
+    return moved.select("domain", "src", "dst", "old_weight", "new_weight")
 
 
 def extend_dictionaries(dictionaries: KeyedTable, ids: DataFrame) -> DataFrame:

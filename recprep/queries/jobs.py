@@ -49,7 +49,8 @@ def popular_dense_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all stages up to the training set: book triplets with each user's music arrays."""
-    return run_job(spark, "training_set", _settings(spark, data_dir, "training"))["training_set"].rows
+    stages = run_job(spark, "training_set", _settings(spark, data_dir, "training"))
+    return stages["training_set"].rows
 
 
 def holdout_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

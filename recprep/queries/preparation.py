@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.config import BOOKS, MUSIC, PRUNED, STANDARD
-from recprep.functions.columns import sorted_list
 from recprep.functions.folds import subset_of_bin, user_bin
 from recprep.operators import baskets, indexing, interactions, training
 from recprep.plans.dataset import save_vocabularies
@@ -105,17 +104,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def negatives_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everybody who likes music, as many random unliked products as liked ones."""
     reviews = tables.reviews(spark, data_dir, "music_reviews")
-    liked = reviews.where(interactions.supports_like()).select("customer_id", "product_id")
-    dictionary = indexing.column_dictionary(liked, "product_id", MUSIC.item)
-    return (
-        liked.join(dictionary.lookup(MUSIC.item, "product_id", "index"), "product_id")
-        .select("customer_id", "index")
-        .distinct()
-        .groupBy("customer_id")
-        .agg(sorted_list("index").alias(MUSIC.indexes))
-        .select("*", training.negatives_of(MUSIC, dictionary.sizes[MUSIC.item], STANDARD.seed))
-        .withColumn("negative_count", F.size(MUSIC.negatives))
-    )
+    return training.sample_all_customers(reviews, MUSIC, STANDARD.seed)
 
 
 def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:

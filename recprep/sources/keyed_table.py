@@ -1,9 +1,10 @@
 """Upserts and deletes on plain Parquet, for tables that jobs keep current."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recprep.functions.columns import total
@@ -12,7 +13,9 @@ from recprep.sources import files
 
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
+_COMMIT = re.compile(rf"(\d+)-({_SNAPSHOT}|{_DELTA})")
 _DELETED = "_deleted"
+_VERSION = "_version"
 
 
 class KeyedTable:
@@ -58,17 +61,21 @@ class KeyedTable:
         snapshot, deltas = self._live(as_of)
         rows = self._empty if snapshot is None else narrowed(self._scan(snapshot, _SNAPSHOT))
         if deltas:
-            scans = (self._scan(v, _DELTA).withColumn("_version", F.lit(v)) for v in deltas)
-            changes = narrowed(reduce(DataFrame.unionByName, scans))
-            latest = changes if len(deltas) == 1 else self._latest_per_key(changes)
-            upserts = latest.where(~F.col(_DELETED)).select(self._empty.columns)
-            rows = rows.join(changes.select(self.keys), self.keys, "left_anti").unionByName(upserts)
+            scans = (self._scan(v, _DELTA).withColumn(_VERSION, F.lit(v)) for v in deltas)
+            changes = narrowed(reduce(DataFrame.union, scans))
+            rows = rows.join(changes.select(self.keys), self.keys, "left_anti")
+            stands = ~F.col(_DELETED)
+            if len(deltas) > 1:
+                stands &= F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(self.keys))
+            upserts = changes.withColumn("_stands", stands).where("_stands")
+            rows = rows.union(upserts.select(rows.columns))
         return rows.select(self._empty.columns)
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys that merges after version ``since`` have touched, possibly repeated."""
-        deltas = [self._scan(v, kind) for v, kind in self._commits() if v > since and kind == _DELTA]
-        return reduce(DataFrame.union, (rows.select(self.keys) for rows in [self._empty, *deltas]))
+        later = [version for version, kind in self._commits() if version > since and kind == _DELTA]
+        parts = [self._empty, *(self._scan(version, _DELTA) for version in later)]
+        return reduce(DataFrame.union, (rows.select(self.keys) for rows in parts))
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Save the starting rows. Here a key may have several rows."""
@@ -92,31 +99,33 @@ class KeyedTable:
                 self._commit(self.read(version), version, _SNAPSHOT)
         return self._scan(version, _DELTA).where(~F.col(_DELETED)).drop(_DELETED)
 
-    def add(self, amounts: DataFrame, version: int, deleted: Column | bool = False) -> None:
+    def add(self, amounts: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
         """Merge amounts into a table of counters. Missing keys and columns count as 0.
 
-        ``deleted`` is judged on the sums.
+        ``deleted`` applies to the sums. Returns the keys of the amounts, with the counters that
+        they name as ``old_<name>`` and ``new_<name>``.
         """
-        kept = measure(amounts)
-        stored = self.read(version - 1, only=kept.lookup.select(self.keys))
+        added = measure(amounts)
+        stored = self.read(version - 1, only=added.lookup.select(self.keys))
         sums = [total(name).alias(name) for name in stored.columns if name not in self.keys]
-        both = stored.unionByName(kept.rows, allowMissingColumns=True)
+        both = stored.unionByName(added.rows, allowMissingColumns=True)
         self.merge(both.groupBy(self.keys).agg(*sums), deleted, version)
 
-    def _latest_per_key(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in changes.columns if name not in self.keys))
-        latest = changes.groupBy(self.keys).agg(F.max_by(values, "_version").alias("latest"))
-        return latest.select(*self.keys, "latest.*")
+        written, moves = self._scan(version, _DELTA), []
+        for name in amounts.drop(*self.keys).columns:
+            moves.append((written[name] - added.rows[name]).alias(f"old_{name}"))
+            moves.append(written[name].alias(f"new_{name}"))
+        return written.join(added.lookup, self.keys).select(*self.keys, *moves)
 
     def _commits(self) -> list[tuple[int, str]]:
-        names = (name.split("-") for name in files.list_names(self.spark, f"{self.path}/commits"))
-        return [(int(version), kind) for version, kind in names if kind in (_SNAPSHOT, _DELTA)]
+        names = files.list_names(self.spark, f"{self.path}/commits")
+        return [(int(found[1]), found[2]) for found in map(_COMMIT.fullmatch, names) if found]
 
     def _live(self, as_of: int | None) -> tuple[int | None, list[int]]:
         """The last snapshot up to a version, and the deltas that follow it."""
         commits = [commit for commit in self._commits() if as_of is None or commit[0] <= as_of]
         snapshot = max((version for version, kind in commits if kind == _SNAPSHOT), default=None)
-        return snapshot, [version for version, _ in commits if snapshot is None or version > snapshot]
+        return snapshot, [v for v, _ in commits if snapshot is None or v > snapshot]
 
     def _scan(self, version: int, kind: str) -> DataFrame:
         schema = self._schema if kind == _SNAPSHOT else f"{self._schema}, {_DELETED} boolean"

@@ -42,18 +42,21 @@ def read_domains(
     return stack({name: read_reviews(spark, path).select(columns) for name, path in paths.items()})
 
 
-def write_store(reviews: DataFrame, path: str) -> None:
+def write_store(reviews: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Lay reviews out with one folder per category.
 
     There is no shuffle: every task writes the rows it read, however unequal the categories are.
     """
-    reviews.write.partitionBy(CATEGORY).parquet(path, mode="overwrite")
+    reviews.write.partitionBy(CATEGORY).parquet(path, mode)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read the reviews of all categories, whether or not the store is partitioned."""
+def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read the reviews of all categories, whether or not the store is partitioned.
+
+    The columns are those of ``schema``, or else those of the files.
+    """
     try:
-        store = spark.read.parquet(path)
+        store = spark.read.load(path, "parquet", schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -10,13 +10,13 @@ from recprep.functions.columns import all_of
 from recprep.operators.baskets import basket_columns, basket_likes, with_counts, within_bands
 from recprep.operators.interactions import like_rows
 from recprep.operators.skew import top_k
-from recprep.plans.refresh import basket_table, edge_table, follow_baskets
+from recprep.plans.refresh import basket_table, edge_table, refresh_edges
 from recprep.sources.schemas import RATING_SCHEMA
 from recprep.streaming.job import TableStreamJob
 
 
 def grow_baskets(baskets: DataFrame, new_likes: DataFrame, domains: Sequence[Domain]) -> DataFrame:
-    """Add like rows to baskets, holding no more per customer than it takes to judge the bands.
+    """Add like rows to baskets, holding no more per customer than it takes to apply the bands.
 
     Likes only ever accumulate, so whoever has more than all upper bounds together can never be
     dense again. One like beyond that total is kept as proof, which bounds a bulk account's state
@@ -70,7 +70,7 @@ class ItemEdgeStream(_BasketStream):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self._grow(batch, version)
-        follow_baskets(self.edges, self.baskets, self.domains)
+        refresh_edges(self.edges, self.baskets, self.domains)
 
     def result(self) -> DataFrame:
         return self.edges.read()

@@ -26,7 +26,7 @@ class CategoryIngest(StreamJob):
         return sink.option("path", self.store_path)
 
     def result(self) -> DataFrame:
-        return read_store(self.spark, self.store_path)
+        return read_store(self.spark, self.store_path, self.schema)
 
 
 def ingest_report(store: DataFrame, late_after_days: int = 7) -> DataFrame:

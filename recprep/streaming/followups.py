@@ -53,28 +53,33 @@ class FollowupStream(TableStreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new = self.events.merge(batch.distinct(), version=version)
-
-        def around(first: int, last: int) -> DataFrame:
-            periods = F.explode(F.sequence(F.col("period") + first, F.col("period") + last))
-            slots = new.select("customer_id", periods.alias("period")).distinct()
-            return self.events.read(version, only=lookup_table(slots))
-
-        sources = around(-1, 1).where(in_domain(self.spec.source))
-        targets = around(0, 1).where(in_domain(self.spec.target))
+        # A new event can change the matches of its own period and the next, which in turn may
+        # lie one period further back.
+        nearby = lookup_table(
+            new.select(*_SLOT, F.explode(F.lit([-1, 0, 1])).alias("offset"))
+            .groupBy("customer_id", (F.col("period") + F.col("offset")).alias("period"))
+            .agg((F.max("offset") >= 0).alias("affected"))
+        )
+        sources = self.events.read(version, only=nearby.select(_SLOT))
+        targets = self.events.read(version, only=nearby.where("affected").select(_SLOT))
         self.matches.merge(self._match(sources, targets), version=version)
 
     def _match(self, sources: DataFrame, targets: DataFrame) -> DataFrame:
         offers = (
-            sources.groupBy(*_SLOT, F.col("review_date").alias("day"))
+            sources.where(in_domain(self.spec.source))
+            .groupBy(*_SLOT, F.col("review_date").alias("day"))
             .agg(F.min("product_id").alias("product"))
             .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
             .groupBy(_SLOT)
             .agg(F.collect_list(F.struct("day", "product")).alias("offers"))
         )
-        in_time = F.filter("offers", lambda o: F.datediff("review_date", o.day).between(0, self.days))
+        in_time = F.filter(
+            "offers", lambda offer: F.datediff("review_date", offer.day).between(0, self.days)
+        )
         source, target = self.spec.source.item, self.spec.target.item
         return (
-            targets.join(lookup_table(offers), _SLOT)
+            targets.where(in_domain(self.spec.target))
+            .join(lookup_table(offers), _SLOT)
             .withColumn("best", F.array_max(in_time))
             .where(F.col("best").isNotNull())
             .select(

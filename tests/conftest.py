@@ -14,6 +14,9 @@ from recprep.session import build_session
 from tests.shop import awkward_tables, write_tables
 from tests.support import QUERIES
 
+# Tests run thousands of tiny stages, which the optimizing compiler would only slow down.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "3",
             "spark.sql.session.timeZone": "UTC",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -52,7 +55,7 @@ def query_runs(request, spark, folders):
         return QUERIES[name](session, folders[tables]).toArrow()
 
     marks = (item.get_closest_marker("query") for item in request.session.items)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(5)
     yield {key: pool.submit(run, *key) for key in dict.fromkeys(m.args for m in marks if m)}
     pool.shutdown(cancel_futures=True)
 

@@ -50,7 +50,7 @@ SCHEMAS = {
 }
 
 # The last two sort one way by their UTF-8 bytes and the other way in UTF-16.
-ODD_IDS = ["", "7", " 7", "7 ", "7 ", "10", "a", "A", "é", "～", "\U0001f600"]
+ODD_IDS = ["", "7", " 7", "7 ", "7\xa0", "10", "a", "A", "é", "\N{FULLWIDTH TILDE}", "\N{CAT}"]
 ODD_CATEGORIES = [SOURCE_CATEGORY.lower(), "Home & Küche", "a/../b=*", "007", "_", ""]
 
 REQUESTS = [

@@ -44,8 +44,8 @@ RATINGS = "domain string, customer_id string, product_id string, star_rating int
 def tiny_reviews(spark: SparkSession) -> DataFrame:
     """28 reviews whose results under :data:`TINY` can be worked out by hand."""
     found = [
-        (domain, customer, None if product == "?" else product, None if stars == "?" else int(stars))
-        for customer, sides in _TINY_REVIEWS.items()
+        (domain, who, None if product == "?" else product, None if stars == "?" else int(stars))
+        for who, sides in _TINY_REVIEWS.items()
         for domain, side in zip(("books", "music"), sides)
         for product, stars in (review.split(":") for review in side.split())
     ]
@@ -101,7 +101,8 @@ def grouped(pairs: list[tuple]) -> dict:
 
 def liked(folder: str, domain: str, term: str = "dense_likes") -> dict[str, set[str]]:
     """Each customer's liked products in a domain, from one of the shared SQL terms."""
-    return grouped(ask(folder, f"SELECT customer_id, product_id FROM {term} WHERE domain = '{domain}'"))
+    select = f"SELECT customer_id, product_id FROM {term} WHERE domain = '{domain}'"
+    return grouped(ask(folder, select))
 
 
 def numbered(ids) -> dict[str, int]:

@@ -12,9 +12,9 @@ from tests.support import RATINGS, TINY, rows, tiny_reviews
 
 
 def test_positive_pairs_keep_null_ids_and_count_repeats(spark):
-    pairs = rows(interactions.positive_pairs(tiny_reviews(spark)))
+    pairs = set(rows(interactions.positive_pairs(tiny_reviews(spark))))
     assert len(pairs) == 24
-    assert {("books", "10", "b2", 2), ("books", "10", None, 1), ("books", None, "b1", 1)} < set(pairs)
+    assert {("books", "10", "b2", 2), ("books", "10", None, 1), ("books", None, "b1", 1)} < pairs
 
 
 def test_the_rating_threshold_is_exclusive_and_can_be_moved(spark):
@@ -46,9 +46,14 @@ def test_bands_include_both_ends_and_count_products_not_reviews(spark):
 
 def test_products_are_pruned_once_and_before_users(spark):
     domains = [replace(TINY.source, min_users=3), TINY.target]
-    kept = dict(rows(baskets.dense_baskets(tiny_reviews(spark), domains), "customer_id", "book_ids"))
+    dense = baskets.dense_baskets(tiny_reviews(spark), domains)
     # Customer 4 now fits the band, and b3 stays although only two of its three users do.
-    assert kept == {"10": ["b1", "b2"], "2": ["b1", "b2"], "3": ["b2", "b3"], "4": ["b1", "b2", "b3"]}
+    assert rows(dense, "customer_id", "book_ids") == [
+        ("10", ["b1", "b2"]),
+        ("2", ["b1", "b2"]),
+        ("3", ["b2", "b3"]),
+        ("4", ["b1", "b2", "b3"]),
+    ]
 
 
 @pytest.mark.parametrize("most", [1, 55, 64, 150, 1_000_000])

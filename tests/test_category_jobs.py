@@ -25,7 +25,7 @@ def names_in(path) -> set[str]:
 
 def test_every_category_comes_back_from_the_store_unchanged(spark, folder, tmp_path):
     reviews = tables.category_reviews(spark, folder)
-    write_store(reviews, str(tmp_path))
+    write_store(reviews, str(tmp_path), "append")
     everything = rows(reviews)
     for category in [SOURCE_CATEGORY, *ODD_CATEGORIES, "unknown"]:
         expected = [row[:-1] for row in everything if row[-1] == category]
@@ -35,7 +35,7 @@ def test_every_category_comes_back_from_the_store_unchanged(spark, folder, tmp_p
 def test_other_categories_are_not_read_and_numeric_names_stay_text(spark, tmp_path):
     reviews = [("a", "b", 5, "007"), ("c", "d", 5, "7")]
     schema = f"{RATING_SCHEMA}, product_category string"
-    write_store(literal_rows(spark, reviews, schema), str(tmp_path))
+    write_store(literal_rows(spark, reviews, schema), str(tmp_path), "append")
     for file in (tmp_path / "product_category=7").glob("*.parquet"):
         # Deliberately corrupted for the test: reading this file would fail.
         file.write_bytes(b"not parquet")
@@ -69,7 +69,7 @@ def test_a_pair_gets_reviews_dictionaries_edges_and_samples(spark, folder, tmp_p
     pair = run_job(spark, "graph", settings)
 
     assert names_in(tmp_path / (SOURCE_CATEGORY + TARGET_CATEGORY)) == {
-        *(f"{category}_{part}" for category in pair.categories for part in ("reviews", "product_ids")),
+        *(f"{name}_{part}" for name in pair.categories for part in ("reviews", "product_ids")),
         *(f"customer_edges{suffix}" for suffix in ("", "_by_source", "_by_target")),
         "common_customer_ids",
         "product_edges",
@@ -91,7 +91,11 @@ def test_a_pair_gets_reviews_dictionaries_edges_and_samples(spark, folder, tmp_p
         ("review", {"store_path": "store"}, "category is required"),
         ("graph", {"source_domain": "a"}, "target_domain is required"),
         ("graph", {"source_domain": "a", "target_domain": "a"}, "both 'a'"),
-        ("cross_domain", {"source_domain": "a", "target_domain": "b", "minimum_reviews": 51}, "above"),
+        (
+            "cross_domain",
+            {"source_domain": "a", "target_domain": "b", "minimum_reviews": 51},
+            "above maximum_reviews",
+        ),
     ],
 )
 def test_a_bad_request_is_refused_and_writes_nothing(spark, tmp_path, job, arguments, complaint):
@@ -145,6 +149,7 @@ def test_validation_checks_all_tables_before_writing_any(spark, folder, tmp_path
     good = tables.path(folder, "book_reviews")
     reviews = spark.read.parquet(good).drop("loaded_at")
     reviews.withColumn("star_rating", reviews.customer_id).write.parquet(f"{tmp_path}/bad")
-    with pytest.raises(SchemaError, match="bad: column star_rating is string.*loaded_at is missing"):
+    both_problems = "bad: column star_rating is string.*loaded_at is missing"
+    with pytest.raises(SchemaError, match=both_problems):
         validate_tables(spark, {"good": good, "bad": f"{tmp_path}/bad"}, f"{tmp_path}/out")
     assert names_in(tmp_path) == {"bad"}

@@ -156,7 +156,9 @@ def test_training_rows_carry_their_subset_and_the_users_music(query, result, fol
 def test_resplitting_spreads_each_like_over_the_folds(query, result, folder):
     expected = """
         SELECT customer_id, product_id, triplets // books_count
-        FROM pruned_likes JOIN pruned_triplet_counts USING (customer_id) JOIN bins USING (customer_id)
+        FROM pruned_likes
+        JOIN pruned_triplet_counts USING (customer_id)
+        JOIN bins USING (customer_id)
         WHERE domain = 'books' AND bin <> 0"""
     assert rows(result, "customer_id", "product_id", "triplets") == sorted(ask(folder, expected))
     counts = np.array(result["split_counts"].to_pylist())

@@ -48,7 +48,8 @@ def test_running_out_of_indexes_is_an_error(spark):
 
 
 def test_only_the_products_of_dense_users_get_an_index(spark):
-    users, dictionary = indexing.index_and_bin(dense_baskets(tiny_reviews(spark), TINY.domains), TINY)
+    baskets = dense_baskets(tiny_reviews(spark), TINY.domains)
+    users, dictionary = indexing.index_and_bin(baskets, TINY)
     assert dictionary.sizes == {"customer": 3, "book": 4, "music": 3}
     assert rows(users) == [
         ("10", 1, 2, 2, ["b1", "b2"], [1, 2], ["m1", "m2"], [1, 2], 7),

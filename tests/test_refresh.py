@@ -35,10 +35,11 @@ def test_refreshed_users_and_edges_equal_a_rebuild(spark, folder, tmp_path):
     users = refresh.basket_table(spark, f"{tmp_path}/users", DOMAINS)
     edges = refresh.edge_table(spark, f"{tmp_path}/edges")
     users.create(dense_baskets(reviews, DOMAINS))
-    refresh.follow_baskets(edges, users, DOMAINS)
+    refresh.save_edges(edges, users, DOMAINS)
     for statuses in ({"entered", "left", "changed", "unchanged"}, {"unchanged"}):
         report = refresh.refresh_dense_users(users, reviews, winners, DOMAINS)
-        refresh.follow_baskets(edges, users, DOMAINS)
+        moved = refresh.refresh_edges(edges, users, DOMAINS)
+        assert moved.isEmpty() == (statuses == {"unchanged"})
         assert {status for (status,) in rows(report, "status")} == statuses
         assert rows(users.read()) == rows(rebuilt)
         assert rows(edges.read()) == rebuilt_edges
@@ -49,7 +50,8 @@ def test_indexes_never_move_and_are_never_used_again(spark, tmp_path):
 
     def extend(ids: str) -> list[tuple]:
         current = literal_rows(spark, [("book", i) for i in ids], "kind string, raw_id string")
-        return rows(refresh.extend_dictionaries(dictionaries, current), "id_index", "raw_id", "status")
+        entries = refresh.extend_dictionaries(dictionaries, current)
+        return rows(entries, "id_index", "raw_id", "status")
 
     assert extend("zm") == [(1, "m", "added"), (2, "z", "added")]
     assert extend("mma") == [(1, "m", "kept"), (2, "z", "retired"), (3, "a", "added")]

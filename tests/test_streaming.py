@@ -18,7 +18,8 @@ def deliver(job, *flat: tuple, **by_domain: list[tuple]) -> list[tuple]:
     """Drop rows into the job's inboxes, run it from its saved progress, and return its result."""
     inboxes = {name: f"{job.folder}/inbox/{name}" for name in by_domain or ["all"]}
     for name, inbox in inboxes.items():
-        literal_rows(job.spark, by_domain.get(name, flat), job.schema).write.parquet(inbox, "append")
+        arriving = literal_rows(job.spark, by_domain.get(name, flat), job.schema)
+        arriving.write.parquet(inbox, "append")
     job.catch_up(inboxes if by_domain else inboxes["all"])
     return rows(job.result())
 
@@ -34,7 +35,8 @@ def fail(*_, **__):
 def test_a_like_is_announced_once_and_never_withdrawn(spark, tmp_path):
     job = LikeFeed(spark, str(tmp_path))
     assert deliver(job, ("a", "b1", 5), ("a", "b2", 3), (None, "b1", 5)) == [("a", "b1")]
-    assert deliver(job, ("a", "b1", 4), ("a", "b1", 1), ("a", "b2", 4)) == [("a", "b1"), ("a", "b2")]
+    later = [("a", "b1", 4), ("a", "b1", 1), ("a", "b2", 4)]
+    assert deliver(job, *later) == [("a", "b1"), ("a", "b2")]
 
 
 def test_a_user_who_outgrows_a_band_never_returns(spark, tmp_path):
@@ -49,7 +51,7 @@ def test_a_user_who_outgrows_a_band_never_returns(spark, tmp_path):
 def test_edges_survive_a_batch_that_fails_halfway(spark, tmp_path, monkeypatch):
     job = ItemEdgeStream(spark, str(tmp_path), [TINY.source])
     first = [("a", "x", 5), ("a", "y", 5), ("a", "z", 5), ("b", "x", 5)]
-    assert [edge[1:] for edge in deliver(job, books=first)] == [("x", "y", 1), ("x", "z", 1), ("y", "z", 1)]
+    assert deliver(job, books=first) == [("books", *ends, 1) for ends in ("xy", "xz", "yz")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(job.edges, "merge", fail)
         deliver(job, books=[("a", "w", 5), ("b", "y", 5)])
