@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # A basket is sparse if the catalogue is more than this many times its size.
 _SPARSE_RATIO = 4
 _SPARE_DRAWS = 16
+_INDEX_BITS = 31
 
 
 def random_key(purpose: str, seed: int, *keys: Column | str) -> Column:
@@ -29,7 +30,7 @@ def sample_negatives(
 
     The work follows the size of the basket, not of the catalogue. A sparse basket draws with
     replacement and keeps the first unliked, unrepeated draws; there are enough spare draws to
-    run short less than once in 10^15 rows. Such a row, and any basket that fills much of the
+    run short less than once in 10^12 rows. Such a row, and any basket that fills much of the
     catalogue, shuffles its unliked indexes instead.
     """
     size = F.lit(catalogue_size).cast("int")
@@ -44,11 +45,12 @@ def sample_negatives(
     sufficient = F.filter(F.array(F.array_except(draws, liked)), lambda a: F.size(a) >= wanted)
     drawn = F.when(size > _SPARSE_RATIO * scale, F.get(sufficient, 0))
 
-    unliked = F.array_except(F.sequence(F.lit(1), size), liked)
-    tickets = F.transform(
-        unliked, lambda i: F.struct(F.xxhash64(key, -i).alias("ticket"), i.alias("index"))
-    )
-    shuffled = F.sort_array(tickets)["index"]
-
+    shuffled = _shuffled(F.array_except(F.sequence(F.lit(1), size), liked), key)
     chosen = F.sort_array(F.slice(F.coalesce(drawn, shuffled), 1, wanted))
     return F.when(wanted > 0, chosen).otherwise(F.array().cast("array<int>"))
+
+
+def _shuffled(indexes: Column, key: Column) -> Column:
+    """Indexes in a random order. Each rides in the low bits of its ticket, so plain longs sort."""
+    tickets = F.transform(indexes, lambda i: F.shiftleft(F.xxhash64(key, -i), _INDEX_BITS) + i)
+    return F.transform(F.sort_array(tickets), lambda t: F.pmod(t, 2**_INDEX_BITS).cast("int"))

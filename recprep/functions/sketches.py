@@ -7,6 +7,17 @@ sets and, unlike HyperLogLog, gives the same estimate however its input was orde
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 1024
+
+
+def merge_group() -> Column:
+    """An extra grouping key for a first level of merging.
+
+    Every input task makes a sketch of its own, and a large table has too many of those for one
+    task to merge.
+    """
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
 
 def sketch_of(ids: str, precision: int) -> Column:
     """Aggregate the non-null ids of a group into a sketch of 2^``precision`` hashes at most.

@@ -14,13 +14,14 @@ from recprep.graph.messages import HUB_EDGES, Network
 from recprep.operators.baskets import in_domain
 from recprep.operators.cooccurrence import both_directions, with_both_ends
 from recprep.operators.interactions import LIKE, PRODUCT
+from recprep.operators.skew import join_lookup
 from recprep.runtime import (
     join_side,
     literal_rows,
-    lookup_if_any,
     lookup_table,
     materialize,
     materialize_counted,
+    measure,
 )
 from recprep.sources.scratch import Scratch
 
@@ -140,8 +141,8 @@ def dense_core(likes: DataFrame, domains: Sequence[Domain], k: int = 10) -> Data
     for turn in count():
         keys, enough = turns[turn % 2]
         verdicts = likes.groupBy(keys).agg(enough.alias("enough"))
-        weak = lookup_if_any(verdicts.where(~F.col("enough")).select(keys))
-        if weak is not None:
-            likes = materialize(likes.join(weak, keys, "left_anti"))
+        weak = measure(verdicts.where(~F.col("enough")).select(keys))
+        if weak.size:
+            likes = materialize(join_lookup(likes, weak, keys, "left_anti"))
         elif turn > 0:
             return likes.select(LIKE)

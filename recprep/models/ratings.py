@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recprep.config import NEUTRAL_RATING, TEST_SPLIT, DatasetSpec
 from recprep.functions.folds import like_split
 from recprep.operators.audits import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
+from recprep.operators.skew import join_lookup
 from recprep.runtime import literal_rows, materialize, measure, run_each, spread
 from recprep.sources.stages import read_stage, write_stage
 
@@ -31,9 +32,9 @@ class BiasModel:
         explained = ratings.withColumn("bias", F.lit(0.0))
         for _ in range(sweeps):
             products = measure(explained.groupBy("product_id").agg(bias.alias("bias")))
-            explained = ratings.join(products.lookup, "product_id")
+            explained = join_lookup(ratings, products, ["product_id"])
             customers = measure(explained.groupBy("customer_id").agg(bias.alias("bias")))
-            explained = ratings.join(customers.lookup, "customer_id")
+            explained = join_lookup(ratings, customers, ["customer_id"])
         return cls(mean, customers.rows, products.rows)
 
     def save(self, path: str) -> None:
@@ -52,14 +53,13 @@ class BiasModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the rating scale to (customer_id, product_id) rows."""
-        raw = self.mean + F.col("customer_bias") + F.col("product_bias")
-        clipped = F.least(F.greatest(raw, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-        return (
-            pairs.join(self.customers.toDF("customer_id", "customer_bias"), "customer_id", "left")
-            .join(self.products.toDF("product_id", "product_bias"), "product_id", "left")
-            .fillna(0.0, ["customer_bias", "product_bias"])
-            .select(*pairs.columns, clipped.alias("prediction"))
-        )
+        predicted = pairs.withColumn("prediction", F.lit(self.mean))
+        biased = F.col("prediction") + F.coalesce("bias", F.lit(0.0))
+        for key, biases in (("customer_id", self.customers), ("product_id", self.products)):
+            joined = join_lookup(predicted, measure(biases), [key], "left")
+            predicted = joined.withColumn("prediction", biased).drop("bias")
+        clipped = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+        return predicted.select(*pairs.columns, clipped.alias("prediction"))
 
 
 def predict_test_ratings(reviews: DataFrame, spec: DatasetSpec, model_path: str) -> DataFrame:

@@ -7,8 +7,9 @@ from recprep.config import NEUTRAL_RATING, DatasetSpec, Domain
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import basket_likes, in_domain
 from recprep.operators.indexing import Dictionary
+from recprep.operators.skew import join_lookup
 from recprep.operators.statistics import with_all_groups
-from recprep.runtime import lookup_table, materialize
+from recprep.runtime import materialize, measure
 
 OK = "ok"
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -43,7 +44,7 @@ def with_outcome(reviews: DataFrame, row_id: str) -> DataFrame:
         .select("review_id", F.col("first")[row_id].alias("first_row"))
     )
     delivery = F.when(F.col(row_id) != F.col("first_row"), "repeat").otherwise(OK)
-    judged = reviews.join(lookup_table(redelivered), "review_id", "left")
+    judged = join_lookup(reviews, measure(redelivered), ["review_id"], "left")
     return judged.select(*reviews.columns, F.coalesce(defect, delivery).alias("outcome"))
 
 
@@ -82,12 +83,12 @@ def audit_negatives(
     """
     disliked = f"disliked_{domain.name}"
     products = dictionary.lookup(domain.item, "product_id", "negative")
+    sampled = measure(samples.select("customer_id"))
     dislikes = materialize(
-        reviews.where(in_domain(domain))
+        join_lookup(reviews.where(in_domain(domain)), sampled, ["customer_id"], "left_semi")
         .groupBy("customer_id", "product_id")
         .agg(F.max("star_rating").alias("best_rating"))
         .where(F.col("best_rating") <= NEUTRAL_RATING)
-        .join(samples.select("customer_id"), "customer_id", "left_semi")
         .join(products, "product_id")
         .drop("product_id")
     )

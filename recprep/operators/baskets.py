@@ -18,6 +18,8 @@ from recprep.operators.interactions import (
     popularity_threshold,
     with_popularity,
 )
+from recprep.operators.skew import join_lookup
+from recprep.runtime import materialize, measure
 
 _WIDEST_BAND_FOR_A_WORD = 60
 
@@ -45,14 +47,11 @@ def dense_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     """
     rows = like_rows(reviews)
     if any(domain.min_users > 1 for domain in domains):
-        rows = with_popularity(rows, popularity_threshold(domains)).drop("users")
-    # Joining on a hash keeps the list of candidates narrow. It also keeps the aggregation below
-    # from relying on the join's partitioning, which leaves Spark free to split a hot partition.
-    fingerprint = F.xxhash64("customer_id")
+        rows = materialize(with_popularity(rows, popularity_threshold(domains)).drop("users"))
     screened = rows.groupBy("customer_id").agg(all_of(map(_may_be_dense, domains)).alias("passed"))
-    candidates = screened.where("passed").select(fingerprint.alias("candidate"))
+    candidates = measure(screened.where("passed").select("customer_id"))
     baskets = (
-        rows.join(candidates, fingerprint == F.col("candidate"), "left_semi")
+        join_lookup(rows, candidates, ["customer_id"], "left_semi")
         .groupBy("customer_id")
         .agg(*(F.sort_array(F.collect_set(_product_in(d))).alias(d.ids) for d in domains))
     )

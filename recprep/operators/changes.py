@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recprep.config import Domain
 from recprep.operators.cooccurrence import basket_links, baskets_by_domain
 from recprep.operators.interactions import LIKE, like_rows
-from recprep.operators.skew import shuffle_width
+from recprep.operators.skew import join_lookup, shuffle_width
 from recprep.runtime import Measured, measure
 
 REVIEW = ["review_id", "domain"]
@@ -36,13 +36,13 @@ def winning_changes(changes: DataFrame, domains: Sequence[Domain]) -> Measured:
 
 def apply_changes(reviews: DataFrame, winners: Measured) -> DataFrame:
     """The reviews after the winning changes. Untouched rows all stay, repeats too."""
-    untouched = reviews.join(winners.lookup.select(REVIEW), REVIEW, "left_anti")
+    untouched = join_lookup(reviews, winners, REVIEW, "left_anti")
     return winners.rows.where(~F.col("withdrawn")).select(reviews.columns).unionByName(untouched)
 
 
 def support_shifts(reviews: DataFrame, winners: Measured) -> DataFrame:
     """(like, shift): by how many the changes alter the number of reviews behind each like."""
-    replaced = reviews.join(winners.lookup.select(REVIEW), REVIEW, "left_semi")
+    replaced = join_lookup(reviews, winners, REVIEW, "left_semi")
     return _net(_signed(like_rows(replaced), like_rows(winners.rows)), LIKE)
 
 
@@ -52,7 +52,7 @@ def like_shifts(reviews: DataFrame, winners: Measured) -> DataFrame:
     A like survives the loss of a review as long as another review supports it.
     """
     shifts = measure(support_shifts(reviews, winners))
-    earlier = like_rows(reviews).join(shifts.lookup, LIKE, "left_semi")
+    earlier = join_lookup(like_rows(reviews), shifts, LIKE, "left_semi")
     before = F.count("support")
     after = before + F.sum("shift")
     return (

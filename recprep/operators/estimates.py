@@ -1,16 +1,13 @@
 """Approximate answers from summaries of bounded size, where exact ones would cost too much."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recprep.functions.columns import as_rows, sorted_list
-from recprep.functions.sketches import estimate, merged, sketch_of
+from recprep.functions.columns import sorted_list
+from recprep.functions.sketches import estimate, merge_group, merged, sketch_of
 from recprep.operators.cooccurrence import with_both_ends
 from recprep.operators.interactions import is_positive
-from recprep.operators.skew import linked_members
+from recprep.operators.skew import join_lookup, linked_members
 from recprep.operators.statistics import activity, quantiles
 from recprep.runtime import lookup_table, materialize, materialize_counted, measure, spread
 from recprep.sources.reviews import CATEGORY
@@ -27,11 +24,20 @@ UPPER_QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
 
 def reach_summaries(reviews: DataFrame) -> DataFrame:
     """Per category and year: the number of reviews, and sketches of its customers and products."""
-    dated = reviews.where(F.col("review_date").isNotNull())
-    return dated.groupBy(CATEGORY, F.year("review_date").alias("review_year")).agg(
-        F.count("*").alias("row_count"),
-        sketch_of("customer_id", CATEGORY_PRECISION).alias("users_sketch"),
-        sketch_of("product_id", CATEGORY_PRECISION).alias("items_sketch"),
+    return (
+        reviews.where(F.col("review_date").isNotNull())
+        .groupBy(CATEGORY, F.year("review_date").alias("review_year"), merge_group())
+        .agg(
+            F.count("*").alias("rows"),
+            sketch_of("customer_id", CATEGORY_PRECISION).alias("users"),
+            sketch_of("product_id", CATEGORY_PRECISION).alias("items"),
+        )
+        .groupBy(CATEGORY, "review_year")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            merged("users", CATEGORY_PRECISION).alias("users_sketch"),
+            merged("items", CATEGORY_PRECISION).alias("items_sketch"),
+        )
     )
 
 
@@ -56,8 +62,10 @@ def audience_overlap(reviews: DataFrame) -> DataFrame:
     """
     audiences = measure(
         reviews.where(is_positive() & F.col("customer_id").isNotNull())
-        .groupBy(CATEGORY)
+        .groupBy(CATEGORY, merge_group())
         .agg(sketch_of("customer_id", CATEGORY_PRECISION).alias("sketch"))
+        .groupBy(CATEGORY)
+        .agg(merged("sketch", CATEGORY_PRECISION).alias("sketch"))
     )
     names = audiences.rows.select(CATEGORY, F.lit(0).alias("shop"))
     pairs = linked_members(names, ["shop"], CATEGORY)
@@ -89,7 +97,7 @@ def estimate_item_degrees(likes: DataFrame, precision: int = PRODUCT_PRECISION)
 
     bulk = F.col("bulk")
     products = (
-        likes.join(baskets.lookup, "customer_id")
+        join_lookup(likes, baskets, ["customer_id"])
         .withColumn("sketch", F.when(~bulk, F.col("sketch")))
         .groupBy("product_id")
         .agg(
@@ -121,29 +129,3 @@ def activity_quantiles(likes: DataFrame, by: str = CATEGORY) -> DataFrame:
         .groupBy(by, "side")
         .agg(F.count("*").alias("n"), *levels, F.max("likes").alias("maximum"))
     )
-
-
-def heavy_keys(
-    rows: DataFrame, columns: Sequence[str], share: float = 0.005, tolerance: float = 0.001
-) -> DataFrame:
-    """(column_name, key_value, row_count) of the values that hold ``share`` of the rows or more.
-
-    One pass fills a frequent-items sketch per column, so no key is shuffled. No heavy value is
-    missed, none below ``share - tolerance`` is reported, and counts are off by less than
-    ``tolerance`` of the rows.
-    """
-    cutoff = share - tolerance / 2
-    # One more than can pass the cutoff, because the sketch may spend a place on null.
-    most = math.ceil(1 / cutoff) + 1
-    tracked = math.ceil(10 / tolerance)
-    frequent = {
-        name: F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(tracked))
-        for name in columns
-    }
-    return (
-        rows.agg(F.count("*").alias("rows"), *(top.alias(name) for name, top in frequent.items()))
-        .select("rows", as_rows("column_name", {name: {"top": name} for name in columns}))
-        .select("rows", "column_name", F.inline("top").alias("key_value", "row_count"))
-        .where(F.col("key_value").isNotNull() & (F.col("row_count") >= cutoff * F.col("rows")))
-        .drop("rows")
-    )

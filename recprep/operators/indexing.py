@@ -16,6 +16,7 @@ from recprep.config import CUSTOMER, DatasetSpec, Domain
 from recprep.functions.columns import as_rows, pick, sorted_list
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import with_counts
+from recprep.operators.skew import join_lookup
 from recprep.runtime import Measured, join_side, materialize, row_bytes
 
 ENTRY = ["kind", "raw_id"]
@@ -43,6 +44,13 @@ class Dictionary:
         """Like :meth:`of`, ready to be the lookup side of a join."""
         return self.as_lookup(self.of(kind, id_column, index_column))
 
+    def attach(
+        self, rows: DataFrame, kind: str, id_column: str, index_column: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join one kind's indexes to raw rows, in which a single id may dominate."""
+        indexes = Measured(self.of(kind, id_column, index_column), self.measured_bytes)
+        return join_lookup(rows, indexes, [id_column], how).select(*rows.columns, index_column)
+
     def as_lookup(self, view: DataFrame) -> DataFrame:
         """Mark a selection of the entries as the lookup side of a join."""
         return join_side(view, self.measured_bytes)
@@ -109,8 +117,8 @@ def dense_index(frame: DataFrame, column: str) -> DataFrame:
 
 def with_index(frame: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_index`` to every row. Equal values share an index, and null has none."""
-    indexes = column_dictionary(frame, column, column).lookup(column, column, f"{column}_index")
-    return frame.join(indexes, column, "left").select(*frame.columns, f"{column}_index")
+    dictionary = column_dictionary(frame, column, column)
+    return dictionary.attach(frame, column, column, f"{column}_index", "left")
 
 
 def basket_entries(
@@ -176,10 +184,9 @@ def encode_likes(likes: DataFrame, dictionary: Dictionary, domain: Domain) -> Da
     One row per customer who likes a known product, with ids and indexes in index order.
     Products outside the dictionary are only counted, in ``unknown_<domain>``.
     """
-    indexes = dictionary.lookup(domain.item, "product_id", "index")
     known = F.col("index").isNotNull()
     encoded = (
-        likes.join(indexes, "product_id", "left")
+        dictionary.attach(likes, domain.item, "product_id", "index", "left")
         .groupBy("customer_id")
         .agg(
             sorted_list(F.when(known, F.struct("index", "product_id"))).alias("known"),

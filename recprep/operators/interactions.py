@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from recprep.config import NEUTRAL_RATING, Domain
 from recprep.functions.columns import pick
-from recprep.runtime import lookup_table
+from recprep.operators.skew import join_lookup
+from recprep.runtime import measure
 
 PRODUCT = ["product_id", "domain"]
 LIKE = ["domain", "customer_id", "product_id"]
@@ -68,4 +69,4 @@ def with_popularity(
     put all of its rows into one.
     """
     popular = product_popularity(rows, approximate).where(F.col("users") >= at_least)
-    return rows.join(lookup_table(popular), PRODUCT).select(*rows.columns, "users")
+    return join_lookup(rows, measure(popular), PRODUCT).select(*rows.columns, "users")

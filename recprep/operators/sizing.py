@@ -28,8 +28,9 @@ from recprep.operators.interactions import (
     popularity_threshold,
     supports_like,
 )
+from recprep.operators.skew import join_lookup
 from recprep.operators.statistics import both_sides, with_all_groups
-from recprep.runtime import literal_rows, lookup_table, materialize
+from recprep.runtime import literal_rows, materialize, measure
 
 FUNNEL_STAGES = ["reviews", "positive", "likes", "popular", "shared", "dense"]
 
@@ -74,7 +75,7 @@ def pruning_funnel(reviews: DataFrame, spec: DatasetSpec) -> DataFrame:
         .agg((F.count_if("likes") >= popularity_threshold(spec.domains)).alias("popular"))
         .where("popular")
     )
-    pairs = pairs.join(lookup_table(products), PRODUCT, "left").withColumn(
+    pairs = join_lookup(pairs, measure(products), PRODUCT, "left").withColumn(
         "popular", F.col("likes") & F.col("popular")
     )
     customers = like_counts(pairs.where("popular"), spec.domains).select(
@@ -82,7 +83,8 @@ def pruning_funnel(reviews: DataFrame, spec: DatasetSpec) -> DataFrame:
         all_of(F.col(domain.count) > 0 for domain in spec.domains).alias("shared"),
         within_bands(spec.domains).alias("dense"),
     )
-    pairs = pairs.join(lookup_table(customers.where("shared")), "customer_id", "left").withColumns(
+    shared = measure(customers.where("shared"))
+    pairs = join_lookup(pairs, shared, ["customer_id"], "left").withColumns(
         {stage: F.col("popular") & F.col(stage) for stage in ("shared", "dense")}
     )
     figures = (
@@ -163,10 +165,10 @@ def popularity_sweep(
         .agg(F.count("*").alias("users"))
         .select(*PRODUCT, F.array(*map(popular, thresholds)).alias("popular"))
     )
-    likes = likes.join(lookup_table(products), PRODUCT)
+    likes = join_lookup(likes, measure(products), PRODUCT)
     customers = likes.groupBy("customer_id").agg(F.array(*map(dense, numbers)).alias("dense"))
     ever_dense = customers.where(F.array_contains("dense", True))
-    likes = likes.join(lookup_table(ever_dense), "customer_id")
+    likes = join_lookup(likes, measure(ever_dense), ["customer_id"])
     kept = [F.get("popular", number) & F.get("dense", number) for number in numbers]
     report = _sweep_report(_size_histogram(likes, kept), spec, thresholds, "threshold")
     return report.drop(f"{spec.source.item}_triplets")

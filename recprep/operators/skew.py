@@ -1,15 +1,22 @@
 """Ways to work on groups of any size without giving one task a whole group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recprep.runtime import lookup_if_any, materialize
+from recprep.functions.columns import as_rows
+from recprep.functions.sketches import merge_group
+from recprep.runtime import Measured, fits_broadcast, materialize, measure
 
 # A tile links two blocks of about this many members, so it yields about a quarter million rows.
 BLOCK_MEMBERS = 500
 
+# A join key is hot from this share of the rows, and is then spread over up to this many tasks.
+HOT_SHARE = 0.002
+MOST_SALTS = 1024
+
 
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -27,13 +34,68 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heavy_keys(
+    rows: DataFrame, columns: Sequence[str], share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
+    """(column_name, key_value, row_count) of the values that hold ``share`` of the rows or more.
+
+    One pass fills a frequent-items sketch per column, so no key is shuffled. No heavy value is
+    missed, none below ``share - tolerance`` is reported, and counts are off by less than
+    ``tolerance`` of the rows.
+    """
+    cutoff = share - tolerance / 2
+    # One more than can pass the cutoff, because the sketch may spend a place on null.
+    most = math.ceil(1 / cutoff) + 1
+    tracked = math.ceil(10 / tolerance)
+
+    def frequent(step: str, column: str, size: int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(size))
+
+    sketches = [frequent("accumulate", name, tracked).alias(name) for name in columns]
+    return (
+        rows.groupBy(merge_group())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .select("rows", as_rows("column_name", {name: {"sketch": name} for name in columns}))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), frequent("combine", "sketch", tracked).alias("sketch"))
+        .select("rows", "column_name", F.inline(frequent("estimate", "sketch", most)))
+        .toDF("rows", "column_name", "key_value", "row_count")
+        .where(F.col("key_value").isNotNull() & (F.col("row_count") >= cutoff * F.col("rows")))
+        .drop("rows")
+    )
+
+
+def join_lookup(
+    rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows in which one key may dominate.
+
+    A small table is broadcast. Otherwise one more pass over the rows' keys finds the hot ones.
+    Their rows are salted with the number of their input partition, which a retried task repeats
+    and which separates even identical copies, and the table's rows are copied to every salt.
+    Adaptive execution alone would miss copies, because it goes by compressed size.
+    """
+    keys, hot = list(keys), []
+    fingerprint = F.xxhash64(*keys)
+    if not fits_broadcast(rows.sparkSession, table.size):
+        heavy = heavy_keys(rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
+        hot = [found.key_value for found in heavy.collect()]
+    if not hot:
+        return rows.join(table.lookup, keys, how)
+    salts = F.when(fingerprint.isin(hot), min(shuffle_width(rows), MOST_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def hot_groups(rows: DataFrame, group: Sequence[str], above: int) -> DataFrame | None:
     """The groups with more than ``above`` rows, as a lookup table of (``group``, group_rows).
 
     None if there is no such group, so that callers can leave their special path out of the plan.
     """
     sizes = rows.groupBy(*group).agg(F.count("*").alias("group_rows"))
-    return lookup_if_any(sizes.where(F.col("group_rows") > above))
+    hot = measure(sizes.where(F.col("group_rows") > above))
+    return hot.lookup if hot.size else None
 
 
 def pieces(rows_each: int) -> Column:

@@ -47,8 +47,9 @@ def sample_all_customers(reviews: DataFrame, domain: Domain, seed: int) -> DataF
     liked = reviews.where(supports_like()).select("customer_id", "product_id")
     dictionary = column_dictionary(liked, "product_id", domain.item)
     return (
-        liked.distinct()
-        .join(dictionary.lookup(domain.item, "product_id", "index"), "product_id")
+        dictionary.attach(liked, domain.item, "product_id", "index")
+        .select("customer_id", "index")
+        .distinct()
         .groupBy("customer_id")
         .agg(sorted_list("index").alias(domain.indexes))
         .select("*", negatives_of(domain, dictionary.sizes[domain.item], seed))

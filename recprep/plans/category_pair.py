@@ -95,21 +95,15 @@ def save_shared_reviews(
     kept = shared_customers(sides, minimum, maximum)
     customers = column_dictionary(kept, "customer_id", CUSTOMER)
     customer_columns = (CUSTOMER, "customer_id", "customer_id_index")
-    shared = {
-        category: reviews.join(customers.lookup(*customer_columns), "customer_id")
-        for category, reviews in sides.items()
-    }
+    shared = {c: customers.attach(reviews, *customer_columns) for c, reviews in sides.items()}
     reviewed = {c: rows.select(F.col("product_id").alias("raw_id")) for c, rows in shared.items()}
     products = build_dictionary(stack(reviewed, "kind"))
 
     outputs = {folders.customer_ids: customers.of(*customer_columns)}
     for category, reviews in shared.items():
         product_columns = (category, "product_id", "product_id_index")
-        indexed = reviews.join(products.lookup(*product_columns), "product_id", "left")
         outputs[folders.product_ids(category)] = products.of(*product_columns)
-        outputs[folders.reviews(category)] = indexed.select(
-            *sides[category].columns, "customer_id_index", "product_id_index"
-        )
+        outputs[folders.reviews(category)] = products.attach(reviews, *product_columns, "left")
     _write_all(source.sparkSession, outputs)
 
 

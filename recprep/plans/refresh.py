@@ -22,7 +22,8 @@ from recprep.operators.changes import (
 from recprep.operators.cooccurrence import baskets_by_domain, item_edges
 from recprep.operators.indexing import ENTRY, build_dictionary
 from recprep.operators.interactions import distinct_likes
-from recprep.runtime import Measured, literal_rows, lookup_table, materialize, spread
+from recprep.operators.skew import join_lookup
+from recprep.runtime import Measured, literal_rows, materialize, measure, spread
 from recprep.sources.keyed_table import KeyedTable
 
 _EDGE_ENDS = "domain string, src string, dst string"
@@ -85,11 +86,12 @@ def refresh_dense_users(
     their numbers of likes after the changes.
     """
     earlier = users.version
-    touched = lookup_table(support_shifts(reviews, winners).select("customer_id").distinct())
-    theirs = materialize(apply_changes(reviews, winners).join(touched, "customer_id", "left_semi"))
+    touched = measure(support_shifts(reviews, winners).select("customer_id").distinct())
+    changed = apply_changes(reviews, winners)
+    theirs = materialize(join_lookup(changed, touched, ["customer_id"], "left_semi"))
 
     old_baskets = F.struct(*(domain.ids for domain in domains)).alias("old")
-    before = users.read(earlier, only=touched).select("customer_id", old_baskets)
+    before = users.read(earlier, only=touched.lookup).select("customer_id", old_baskets)
     status = (
         F.when(F.col("old").isNull(), "entered")
         .when(F.col(domains[0].ids).isNull(), "left")

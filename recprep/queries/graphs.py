@@ -11,6 +11,7 @@ from recprep.graph.walks import walk_recommendations
 from recprep.operators import cooccurrence, similarity
 from recprep.operators.indexing import index_and_bin
 from recprep.operators.interactions import distinct_likes
+from recprep.operators.similar_pairs import similar_user_pairs
 from recprep.queries import tables
 from recprep.runtime import materialize, spread
 
@@ -63,7 +64,7 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of dense users whose likes have a Jaccard similarity of 0.3 or more."""
-    return similarity.similar_user_pairs(tables.baskets(spark, data_dir), STANDARD)
+    return similar_user_pairs(tables.baskets(spark, data_dir), STANDARD)
 
 
 def item_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recprep.config import BOOKS, PRUNED, STANDARD
 from recprep.functions.columns import as_rows
-from recprep.operators import audits, categories, estimates, sizing, statistics, training
+from recprep.operators import audits, categories, estimates, sizing, skew, statistics, training
 from recprep.operators.baskets import dense_baskets, in_domain
 from recprep.operators.cooccurrence import baskets_by_domain, item_degrees
 from recprep.operators.indexing import index_and_bin
@@ -141,7 +141,7 @@ def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bestsellers and bulk accounts that hold half a percent of a review table or more."""
     ids = ["customer_id", "product_id"]
     heavy = {
-        table: estimates.heavy_keys(tables.reviews(spark, data_dir, table), ids)
+        table: skew.heavy_keys(tables.reviews(spark, data_dir, table), ids)
         for table in tables.REVIEW_TABLES
     }
     return stack(heavy, "table_name")

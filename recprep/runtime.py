@@ -55,9 +55,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def guard_unions(spark: SparkSession) -> None:
+    """Turn off an optimization of Spark 4.1 that can return wrong rows.
+
+    Spark leaves out the shuffle after a union of equally partitioned inputs, but does not always
+    keep that partitioning when it reuses their exchanges. This is the only setting that the
+    library changes in a session that it did not build.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, for plans that read it repeatedly."""
     shared_folder(frame.sparkSession)
+    guard_unions(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -140,12 +151,6 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return measure(frame).lookup
 
 
-def lookup_if_any(frame: DataFrame) -> DataFrame | None:
-    """Like :func:`lookup_table`, but None if the frame has no rows."""
-    measured = measure(frame)
-    return measured.lookup if measured.size else None
-
-
 def spread(stored: DataFrame) -> DataFrame:
     """Give a materialized or saved frame at least one partition per core before it fans out."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

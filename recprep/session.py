@@ -24,6 +24,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Baskets fan out several hundredfold, so even a small shuffle deserves every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Streams remember every like, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -2,13 +2,12 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recprep.functions.columns import total
-from recprep.runtime import literal_rows, measure
+from recprep.runtime import guard_unions, literal_rows, measure
 from recprep.sources import files
 
 _SNAPSHOT = "snapshot"
@@ -36,6 +35,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 8,
     ):
+        guard_unions(spark)
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -59,10 +59,9 @@ class KeyedTable:
             return rows if only is None else rows.join(only, only.columns, "left_semi")
 
         snapshot, deltas = self._live(as_of)
-        rows = self._empty if snapshot is None else narrowed(self._scan(snapshot, _SNAPSHOT))
+        rows = self._empty if snapshot is None else narrowed(self._scan(_SNAPSHOT, snapshot))
         if deltas:
-            scans = (self._scan(v, _DELTA).withColumn(_VERSION, F.lit(v)) for v in deltas)
-            changes = narrowed(reduce(DataFrame.union, scans))
+            changes = narrowed(self._scan(_DELTA, *deltas))
             rows = rows.join(changes.select(self.keys), self.keys, "left_anti")
             stands = ~F.col(_DELETED)
             if len(deltas) > 1:
@@ -74,8 +73,7 @@ class KeyedTable:
     def changed_keys(self, since: int) -> DataFrame:
         """The keys that merges after version ``since`` have touched, possibly repeated."""
         later = [version for version, kind in self._commits() if version > since and kind == _DELTA]
-        parts = [self._empty, *(self._scan(version, _DELTA) for version in later)]
-        return reduce(DataFrame.union, (rows.select(self.keys) for rows in parts))
+        return (self._scan(_DELTA, *later) if later else self._empty).select(self.keys)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Save the starting rows. Here a key may have several rows."""
@@ -94,10 +92,11 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version > latest:
             flag = F.coalesce(F.lit(deleted), F.lit(False)).alias(_DELETED)
-            self._commit(changes.select(*self._empty.columns, flag), version, _DELTA)
+            stamp = F.lit(version).cast("long").alias(_VERSION)
+            self._commit(changes.select(*self._empty.columns, flag, stamp), version, _DELTA)
             if len(self._live(version)[1]) >= self._compact_every:
                 self._commit(self.read(version), version, _SNAPSHOT)
-        return self._scan(version, _DELTA).where(~F.col(_DELETED)).drop(_DELETED)
+        return self._scan(_DELTA, version).where(~F.col(_DELETED)).select(self._empty.columns)
 
     def add(self, amounts: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
         """Merge amounts into a table of counters. Missing keys and columns count as 0.
@@ -111,7 +110,7 @@ class KeyedTable:
         both = stored.unionByName(added.rows, allowMissingColumns=True)
         self.merge(both.groupBy(self.keys).agg(*sums), deleted, version)
 
-        written, moves = self._scan(version, _DELTA), []
+        written, moves = self._scan(_DELTA, version), []
         for name in amounts.drop(*self.keys).columns:
             moves.append((written[name] - added.rows[name]).alias(f"old_{name}"))
             moves.append(written[name].alias(f"new_{name}"))
@@ -127,11 +126,16 @@ class KeyedTable:
         snapshot = max((version for version, kind in commits if kind == _SNAPSHOT), default=None)
         return snapshot, [v for v, _ in commits if snapshot is None or v > snapshot]
 
-    def _scan(self, version: int, kind: str) -> DataFrame:
-        schema = self._schema if kind == _SNAPSHOT else f"{self._schema}, {_DELETED} boolean"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{version:010d}-{kind}")
+    def _scan(self, kind: str, *versions: int) -> DataFrame:
+        marks = f", {_DELETED} boolean, {_VERSION} bigint" if kind == _DELTA else ""
+        folders = (f"{self.path}/{_commit_name(version, kind)}" for version in versions)
+        return self.spark.read.schema(self._schema + marks).parquet(*folders)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}"
+        name = _commit_name(version, kind)
         rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
         files.write_text(self.spark, f"{self.path}/commits/{name}", "")
+
+
+def _commit_name(version: int, kind: str) -> str:
+    return f"{version:010d}-{kind}"

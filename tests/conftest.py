@@ -3,6 +3,9 @@
 A test marked ``query(name, tables)`` gets that query's rows as ``result`` and the tables'
 location as ``folder``. Queries on small tables spend their time planning, so all that the
 selected tests need are run ahead, several at a time, and each only once.
+
+The tables "as_if_large" are the awkward ones again, with nothing small enough to broadcast, so
+that queries take the paths that they take on a cluster.
 """
 
 import os
@@ -28,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "3",
             "spark.sql.session.timeZone": "UTC",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -39,8 +43,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
+    awkward = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
     return {
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward": awkward,
+        "as_if_large": awkward,
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
     }
@@ -48,10 +54,13 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def query_runs(request, spark, folders):
-    # A session of their own keeps the queries clear of settings that other tests change.
-    session = spark.newSession()
+    # Sessions of their own keep the queries clear of settings that other tests change.
+    usual, as_if_large = spark.newSession(), spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     def run(name: str, tables: str):
+        session = as_if_large if tables == "as_if_large" else usual
         return QUERIES[name](session, folders[tables]).toArrow()
 
     marks = (item.get_closest_marker("query") for item in request.session.items)

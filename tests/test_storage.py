@@ -60,6 +60,20 @@ def test_merges_replace_and_delete_whole_keys_across_a_compaction(table):
     assert rows(table.read(only=table.changed_keys(since=3))) == [("b", 8)]
 
 
+def test_two_versions_can_be_read_in_one_plan_without_broadcasts(spark, tmp_path):
+    shuffled = {
+        "spark.sql.unionOutputPartitioning": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled):
+        table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
+        for version in range(3):
+            merge(table, [("a", version)])
+        earlier, later = (table.read(version, table.changed_keys(since=1)) for version in (1, 2))
+        assert rows(earlier.union(later)) == [("a", 1), ("a", 2)]
+
+
 def test_a_version_is_committed_only_once(table):
     amounts = literal_rows(table.spark, [("c", 10), ("d", 1)], LAYOUT)
     for _ in range(2):
