@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-# A review is positive when its star rating is above this.
+# The scale of star ratings. A review is positive when its rating is above the neutral one.
+LOWEST_RATING = 1
 NEUTRAL_RATING = 3
+HIGHEST_RATING = 5
 
 # Users of this bin are held out for validation; likes of this split are held out for testing.
 VALIDATION_BIN = 0

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recprep.config import Domain
+from recprep.config import HIGHEST_RATING, LOWEST_RATING, Domain
 from recprep.functions.columns import pick
 from recprep.functions.vectors import vector_sum
 from recprep.graph.like_graph import LikeGraph
-from recprep.operators.audits import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
+from recprep.operators.interactions import has_valid_rating
 from recprep.runtime import materialize, measure
 
 STARS = range(LOWEST_RATING, HIGHEST_RATING + 1)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recprep.config import NEUTRAL_RATING, TEST_SPLIT, DatasetSpec
+from recprep.config import HIGHEST_RATING, LOWEST_RATING, NEUTRAL_RATING, TEST_SPLIT, DatasetSpec
 from recprep.functions.folds import like_split
-from recprep.operators.audits import HIGHEST_RATING, LOWEST_RATING, has_valid_rating
+from recprep.operators.interactions import has_valid_rating
 from recprep.operators.skew import join_lookup
 from recprep.runtime import literal_rows, materialize, measure, run_each, spread
 from recprep.sources.stages import read_stage, write_stage

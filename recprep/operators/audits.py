@@ -7,16 +7,12 @@ from recprep.config import NEUTRAL_RATING, DatasetSpec, Domain
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import basket_likes, in_domain
 from recprep.operators.indexing import Dictionary
+from recprep.operators.interactions import has_valid_rating
 from recprep.operators.skew import join_lookup
 from recprep.operators.statistics import with_all_groups
 from recprep.runtime import materialize, measure
 
 OK = "ok"
-LOWEST_RATING, HIGHEST_RATING = 1, 5
-
-
-def has_valid_rating() -> Column:
-    return F.col("star_rating").between(LOWEST_RATING, HIGHEST_RATING)
 
 
 def with_outcome(reviews: DataFrame, row_id: str) -> DataFrame:

@@ -40,28 +40,14 @@ def apply_changes(reviews: DataFrame, winners: Measured) -> DataFrame:
     return winners.rows.where(~F.col("withdrawn")).select(reviews.columns).unionByName(untouched)
 
 
-def support_shifts(reviews: DataFrame, winners: Measured) -> DataFrame:
-    """(like, shift): by how many the changes alter the number of reviews behind each like."""
-    replaced = join_lookup(reviews, winners, REVIEW, "left_semi")
-    return _net(_signed(like_rows(replaced), like_rows(winners.rows)), LIKE)
+def replaced_reviews(reviews: DataFrame, winners: Measured) -> DataFrame:
+    """The rows that the winning changes overwrite or withdraw."""
+    return join_lookup(reviews, winners, REVIEW, "left_semi")
 
 
-def like_shifts(reviews: DataFrame, winners: Measured) -> DataFrame:
-    """(like, shift): 1 for each like that the changes create, -1 for each that they end.
-
-    A like survives the loss of a review as long as another review supports it.
-    """
-    shifts = measure(support_shifts(reviews, winners))
-    earlier = join_lookup(like_rows(reviews), shifts, LIKE, "left_semi")
-    before = F.count("support")
-    after = before + F.sum("shift")
-    return (
-        earlier.withColumn("support", F.lit(1))
-        .unionByName(shifts.rows, allowMissingColumns=True)
-        .groupBy(LIKE)
-        .agg(((after > 0).cast("int") - (before > 0).cast("int")).alias("shift"))
-        .where(F.col("shift") != 0)
-    )
+def support_shifts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(like, shift): how the reviews behind each like move when some reviews are replaced."""
+    return _net(_signed(like_rows(before), like_rows(after)), LIKE)
 
 
 def edge_shifts(before: DataFrame, after: DataFrame, domains: Sequence[Domain]) -> DataFrame:

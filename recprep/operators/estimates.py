@@ -9,7 +9,7 @@ from recprep.operators.cooccurrence import with_both_ends
 from recprep.operators.interactions import is_positive
 from recprep.operators.skew import join_lookup, linked_members
 from recprep.operators.statistics import activity, quantiles
-from recprep.runtime import lookup_table, materialize, materialize_counted, measure, spread
+from recprep.runtime import materialize, materialize_counted, measure, spread
 from recprep.sources.reviews import CATEGORY
 
 # 0.8% standard error in at most 128 KiB, for sketches per category.
@@ -116,7 +116,7 @@ def estimate_item_degrees(likes: DataFrame, precision: int = PRODUCT_PRECISION)
         .agg(merged("sketch", precision).alias("bulk_sketch"))
     )
     reached = estimate(F.coalesce(F.theta_union("sketch", "bulk_sketch", precision), "sketch"))
-    return products.join(lookup_table(shelves), "accounts", "left").select(
+    return join_lookup(products, measure(shelves), ["accounts"], "left").select(
         "product_id", "counts", F.greatest(reached - 1, F.lit(0)).alias("neighbors_size")
     )
 

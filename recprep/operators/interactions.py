@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recprep.config import NEUTRAL_RATING, Domain
+from recprep.config import HIGHEST_RATING, LOWEST_RATING, NEUTRAL_RATING, Domain
 from recprep.functions.columns import pick
 from recprep.operators.skew import join_lookup
 from recprep.runtime import measure
@@ -19,6 +19,10 @@ PRODUCT = ["product_id", "domain"]
 LIKE = ["domain", "customer_id", "product_id"]
 
 
+def has_valid_rating() -> Column:
+    return F.col("star_rating").between(LOWEST_RATING, HIGHEST_RATING)
+
+
 def is_positive(above: float = NEUTRAL_RATING) -> Column:
     return F.col("star_rating") > above
 

@@ -17,6 +17,7 @@ from recprep.operators.changes import (
     REVIEW,
     apply_changes,
     edge_shifts,
+    replaced_reviews,
     support_shifts,
 )
 from recprep.operators.cooccurrence import baskets_by_domain, item_edges
@@ -47,12 +48,12 @@ class StoredReviews:
         untouched = {"change_id": F.lit(None).cast("long"), "withdrawn": F.lit(False)}
         self.table.create(reviews.withColumns(untouched))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        return self.table.read(as_of).where(~F.col("withdrawn")).drop("withdrawn")
+    def read(self, as_of: int | None = None, only: Measured | None = None) -> DataFrame:
+        return self.table.read(as_of, only).where(~F.col("withdrawn")).drop("withdrawn")
 
     def merge(self, winners: Measured, version: int | None = None) -> DataFrame:
         """Store the winning changes that are newer than what is stored, and return those."""
-        stored = self.table.read(only=winners.lookup.select(REVIEW))
+        stored = self.table.read(only=winners)
         applied = stored.select(*REVIEW, F.col("change_id").alias("applied_id")).dropna()
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
         newer = winners.rows.join(applied, REVIEW, "left").where(is_newer)
@@ -86,12 +87,13 @@ def refresh_dense_users(
     their numbers of likes after the changes.
     """
     earlier = users.version
-    touched = measure(support_shifts(reviews, winners).select("customer_id").distinct())
+    shifts = support_shifts(replaced_reviews(reviews, winners), winners.rows)
+    touched = measure(shifts.select("customer_id").distinct())
     changed = apply_changes(reviews, winners)
     theirs = materialize(join_lookup(changed, touched, ["customer_id"], "left_semi"))
 
     old_baskets = F.struct(*(domain.ids for domain in domains)).alias("old")
-    before = users.read(earlier, only=touched.lookup).select("customer_id", old_baskets)
+    before = users.read(earlier, only=touched).select("customer_id", old_baskets)
     status = (
         F.when(F.col("old").isNull(), "entered")
         .when(F.col(domains[0].ids).isNull(), "left")

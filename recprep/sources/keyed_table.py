@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recprep.functions.columns import total
-from recprep.runtime import guard_unions, literal_rows, measure
+from recprep.operators.skew import join_lookup
+from recprep.runtime import Measured, guard_unions, literal_rows, measure
 from recprep.sources import files
 
 _SNAPSHOT = "snapshot"
@@ -48,21 +49,18 @@ class KeyedTable:
         """The latest committed version, or -1 before the first."""
         return max((version for version, _ in self._commits()), default=-1)
 
-    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, only: Measured | None = None) -> DataFrame:
         """The rows at a version, by default the latest.
 
-        ``only`` holds some of the key columns, and narrows every file to those keys before the
-        versions are combined.
+        ``only`` has some or all of the key columns, and narrows every file to those keys before
+        the versions are combined.
         """
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
         snapshot, deltas = self._live(as_of)
-        rows = self._empty if snapshot is None else narrowed(self._scan(_SNAPSHOT, snapshot))
+        rows = self._empty if snapshot is None else self._scan(_SNAPSHOT, [snapshot], only)
         if deltas:
-            changes = narrowed(self._scan(_DELTA, *deltas))
-            rows = rows.join(changes.select(self.keys), self.keys, "left_anti")
+            changes = self._scan(_DELTA, deltas, only)
+            if snapshot is not None:
+                rows = join_lookup(rows, measure(changes.select(self.keys)), self.keys, "left_anti")
             stands = ~F.col(_DELETED)
             if len(deltas) > 1:
                 stands &= F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(self.keys))
@@ -70,10 +68,10 @@ class KeyedTable:
             rows = rows.union(upserts.select(rows.columns))
         return rows.select(self._empty.columns)
 
-    def changed_keys(self, since: int) -> DataFrame:
+    def changed_keys(self, since: int) -> Measured:
         """The keys that merges after version ``since`` have touched, possibly repeated."""
         later = [version for version, kind in self._commits() if version > since and kind == _DELTA]
-        return (self._scan(_DELTA, *later) if later else self._empty).select(self.keys)
+        return measure((self._scan(_DELTA, later) if later else self._empty).select(self.keys))
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Save the starting rows. Here a key may have several rows."""
@@ -96,7 +94,7 @@ class KeyedTable:
             self._commit(changes.select(*self._empty.columns, flag, stamp), version, _DELTA)
             if len(self._live(version)[1]) >= self._compact_every:
                 self._commit(self.read(version), version, _SNAPSHOT)
-        return self._scan(_DELTA, version).where(~F.col(_DELETED)).select(self._empty.columns)
+        return self._scan(_DELTA, [version]).where(~F.col(_DELETED)).select(self._empty.columns)
 
     def add(self, amounts: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
         """Merge amounts into a table of counters. Missing keys and columns count as 0.
@@ -105,12 +103,12 @@ class KeyedTable:
         they name as ``old_<name>`` and ``new_<name>``.
         """
         added = measure(amounts)
-        stored = self.read(version - 1, only=added.lookup.select(self.keys))
+        stored = self.read(version - 1, only=added)
         sums = [total(name).alias(name) for name in stored.columns if name not in self.keys]
         both = stored.unionByName(added.rows, allowMissingColumns=True)
         self.merge(both.groupBy(self.keys).agg(*sums), deleted, version)
 
-        written, moves = self._scan(_DELTA, version), []
+        written, moves = self._scan(_DELTA, [version]), []
         for name in amounts.drop(*self.keys).columns:
             moves.append((written[name] - added.rows[name]).alias(f"old_{name}"))
             moves.append(written[name].alias(f"new_{name}"))
@@ -126,10 +124,14 @@ class KeyedTable:
         snapshot = max((version for version, kind in commits if kind == _SNAPSHOT), default=None)
         return snapshot, [v for v, _ in commits if snapshot is None or v > snapshot]
 
-    def _scan(self, kind: str, *versions: int) -> DataFrame:
+    def _scan(self, kind: str, versions: list[int], only: Measured | None = None) -> DataFrame:
         marks = f", {_DELETED} boolean, {_VERSION} bigint" if kind == _DELTA else ""
         folders = (f"{self.path}/{_commit_name(version, kind)}" for version in versions)
-        return self.spark.read.schema(self._schema + marks).parquet(*folders)
+        rows = self.spark.read.schema(self._schema + marks).parquet(*folders)
+        if only is None:
+            return rows
+        given = [key for key in self.keys if key in only.rows.columns]
+        return join_lookup(rows, only, given, "left_semi")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = _commit_name(version, kind)

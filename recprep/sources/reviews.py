@@ -50,11 +50,8 @@ def write_store(reviews: DataFrame, path: str, mode: str = "errorifexists") -> N
     reviews.write.partitionBy(CATEGORY).parquet(path, mode)
 
 
-def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read the reviews of all categories, whether or not the store is partitioned.
-
-    The columns are those of ``schema``, or else those of the files.
-    """
+def _open_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The store as it is. A partition folder gives an empty category name back as null."""
     try:
         store = spark.read.load(path, "parquet", schema)
     except AnalysisException as error:
@@ -65,11 +62,20 @@ def read_store(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         # Spark took folder names such as 007 for numbers.
         as_text = store.withColumn(CATEGORY, F.col(CATEGORY).cast("string")).schema
         store = spark.read.schema(as_text).parquet(path)
-    require_columns(store, {**RATING_COLUMNS, CATEGORY: (StringType,)}, path)
-    # A partition folder cannot spell the empty string, and gives it back as null.
-    return store.withColumn(CATEGORY, F.coalesce(CATEGORY, F.lit("")))
+    return require_columns(store, {**RATING_COLUMNS, CATEGORY: (StringType,)}, path)
+
+
+def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read the reviews of all categories, whether or not the store is partitioned.
+
+    The columns are those of ``schema``, or else those of the files.
+    """
+    return _open_store(spark, path, schema).fillna({CATEGORY: ""})
 
 
 def read_category(spark: SparkSession, store_path: str, category: str) -> DataFrame:
     """One category's reviews. Of a partitioned store, only that category's files are read."""
-    return read_store(spark, store_path).where(F.col(CATEGORY) == category).drop(CATEGORY)
+    wanted = F.col(CATEGORY) == category
+    if not category:
+        wanted |= F.col(CATEGORY).isNull()
+    return _open_store(spark, store_path).where(wanted).drop(CATEGORY)

@@ -11,6 +11,7 @@ from recprep.operators.baskets import basket_columns, basket_likes, with_counts,
 from recprep.operators.interactions import like_rows
 from recprep.operators.skew import top_k
 from recprep.plans.refresh import basket_table, edge_table, refresh_edges
+from recprep.runtime import measure
 from recprep.sources.schemas import RATING_SCHEMA
 from recprep.streaming.job import TableStreamJob
 
@@ -40,7 +41,8 @@ class _BasketStream(TableStreamJob):
         return like_rows(rows)
 
     def _grow(self, batch: DataFrame, version: int) -> DataFrame:
-        stored = self.baskets.read(version - 1, only=batch.select("customer_id").distinct())
+        customers = measure(batch.select("customer_id").distinct())
+        stored = self.baskets.read(version - 1, only=customers)
         return self.baskets.merge(grow_baskets(stored, batch, self.domains), version=version)
 
 

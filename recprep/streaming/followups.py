@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from recprep.config import DatasetSpec
 from recprep.operators.baskets import in_domain
 from recprep.operators.interactions import LIKE, supports_like
-from recprep.runtime import lookup_table
+from recprep.operators.skew import join_lookup
+from recprep.runtime import Measured, measure
 from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import RATING_SCHEMA
 from recprep.streaming.job import TableStreamJob
@@ -55,13 +56,13 @@ class FollowupStream(TableStreamJob):
         new = self.events.merge(batch.distinct(), version=version)
         # A new event can change the matches of its own period and the next, which in turn may
         # lie one period further back.
-        nearby = lookup_table(
+        nearby = measure(
             new.select(*_SLOT, F.explode(F.lit([-1, 0, 1])).alias("offset"))
             .groupBy("customer_id", (F.col("period") + F.col("offset")).alias("period"))
-            .agg((F.max("offset") >= 0).alias("affected"))
+            .agg((F.max("offset") >= 0).alias("due"))
         )
-        sources = self.events.read(version, only=nearby.select(_SLOT))
-        targets = self.events.read(version, only=nearby.where("affected").select(_SLOT))
+        sources = self.events.read(version, only=nearby)
+        targets = self.events.read(version, only=Measured(nearby.rows.where("due"), nearby.size))
         self.matches.merge(self._match(sources, targets), version=version)
 
     def _match(self, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -78,8 +79,7 @@ class FollowupStream(TableStreamJob):
         )
         source, target = self.spec.source.item, self.spec.target.item
         return (
-            targets.where(in_domain(self.spec.target))
-            .join(lookup_table(offers), _SLOT)
+            join_lookup(targets.where(in_domain(self.spec.target)), measure(offers), _SLOT)
             .withColumn("best", F.array_max(in_time))
             .where(F.col("best").isNotNull())
             .select(

@@ -56,7 +56,7 @@ def test_merges_replace_and_delete_whole_keys_across_a_compaction(table):
         merge(table, changes)
     assert [rows(table.read(as_of=n)) for n in range(1, 5)] == [state for _, state in states]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert rows(table.changed_keys(since=2)) == [("b",), ("c",), ("x",)]
+    assert rows(table.changed_keys(since=2).rows) == [("b",), ("c",), ("x",)]
     assert rows(table.read(only=table.changed_keys(since=3))) == [("b", 8)]
 
 
