@@ -17,7 +17,7 @@ from recprep.functions.columns import as_rows, pick, sorted_list
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import with_counts
 from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, join_side, materialize, row_bytes
+from recprep.runtime import Measured, join_side, materialize, row_bytes, spread
 
 ENTRY = ["kind", "raw_id"]
 LARGEST_INDEX = 2**31 - 1
@@ -51,6 +51,14 @@ class Dictionary:
         indexes = Measured(self.of(kind, id_column, index_column), self.measured_bytes)
         return join_lookup(rows, indexes, [id_column], how).select(*rows.columns, index_column)
 
+    def decode(self, rows: DataFrame, kind: str, *columns: str) -> DataFrame:
+        """Replace the indexes in the named columns by the ids that they stand for."""
+        decoded = rows
+        for column in columns:
+            decoded = decoded.withColumnRenamed(column, "_index")
+            decoded = decoded.join(self.lookup(kind, column, "_index"), "_index").drop("_index")
+        return decoded.select(rows.columns)
+
     def as_lookup(self, view: DataFrame) -> DataFrame:
         """Mark a selection of the entries as the lookup side of a join."""
         return join_side(view, self.measured_bytes)
@@ -155,6 +163,16 @@ def encode_users(
     )
 
 
+def index_domain(baskets: DataFrame, domain: Domain) -> tuple[DataFrame, Dictionary]:
+    """One domain of stored baskets as materialized arrays of indexes, with their dictionary.
+
+    Graph algorithms run much faster on indexes, and get the same order from them as from ids.
+    """
+    dictionary = build_dictionary(basket_entries(baskets, [domain], customers=False))
+    encoded = encode_users(baskets, dictionary, [domain]).select("customer_id", domain.indexes)
+    return spread(materialize(encoded)), dictionary
+
+
 def index_and_bin(baskets: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, Dictionary]:
     """The *indexed users* of stored baskets, and the dictionary of their own ids behind them.
 

@@ -27,8 +27,7 @@ def with_all_groups(
     types = dict(figures.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in groups)
     expected = literal_rows(figures.sparkSession, product(*groups.values()), schema)
-    # A broadcast would have to finish the whole report within the broadcast timeout.
-    return expected.join(figures.hint("merge"), list(groups), "left").fillna(0, zero)
+    return expected.join(figures, list(groups), "left").fillna(0, zero)
 
 
 def _moments(column: str) -> dict[str, Column]:

@@ -1,15 +1,15 @@
 """The graphs of the dense dataset, and what can be read from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recprep.config import BOOKS, MUSIC, STANDARD, VALIDATION_BIN
+from recprep.functions.folds import user_bin
 from recprep.graph import centrality, connectivity
 from recprep.graph.convolution import spread_rating_profiles
 from recprep.graph.like_graph import LikeGraph
 from recprep.graph.walks import walk_recommendations
 from recprep.operators import cooccurrence, similarity
-from recprep.operators.indexing import index_and_bin
+from recprep.operators.indexing import index_and_bin, index_domain
 from recprep.operators.interactions import distinct_likes
 from recprep.operators.similar_pairs import similar_user_pairs
 from recprep.queries import tables
@@ -36,9 +36,9 @@ def user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_free_item_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The music graph without the validation users, in the indexes of the full dataset."""
-    users, dictionary = index_and_bin(tables.baskets(spark, data_dir), STANDARD)
-    training = users.where(F.col("bin") != VALIDATION_BIN).select(MUSIC.indexes)
-    graph = cooccurrence.item_graph(spread(materialize(training)), MUSIC.indexes)
+    baskets, dictionary = index_domain(tables.baskets(spark, data_dir), MUSIC)
+    training = baskets.where(user_bin(STANDARD) != VALIDATION_BIN)
+    graph = cooccurrence.item_graph(training, MUSIC.indexes)
     return cooccurrence.with_all_nodes(graph, dictionary.sizes[MUSIC.item])
 
 
@@ -69,8 +69,9 @@ def approx_similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles and local clustering of every product in the music graph."""
-    counts = centrality.triangle_counts(tables.baskets(spark, data_dir), MUSIC.ids)
-    return counts.withColumnRenamed("node", "product_id")
+    baskets, dictionary = index_domain(tables.baskets(spark, data_dir), MUSIC)
+    counts = centrality.triangle_counts(baskets, MUSIC.indexes)
+    return dictionary.decode(counts, MUSIC.item, "node").withColumnRenamed("node", "product_id")
 
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,10 @@ def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community of every music product after ten steps of label propagation."""
-    labels = centrality.label_propagation(tables.baskets(spark, data_dir), MUSIC.ids)
-    return labels.withColumnRenamed("node", "product_id")
+    baskets, dictionary = index_domain(tables.baskets(spark, data_dir), MUSIC)
+    labels = centrality.label_propagation(baskets, MUSIC.indexes)
+    named = dictionary.decode(labels, MUSIC.item, "community", "node")
+    return named.withColumnRenamed("node", "product_id")
 
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:

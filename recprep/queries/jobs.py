@@ -65,12 +65,9 @@ def train_test_resplit(spark: SparkSession, data_dir: str) -> DataFrame:
     users, dictionary = index_and_bin(tables.baskets(spark, data_dir, PRUNED), PRUNED)
     samples = spread(materialize(training.draw_samples(users, dictionary.sizes, PRUNED)))
     triplets = training.resplit_train_test(training.make_triplets(samples, BOOKS, PRUNED), PRUNED)
-    return (
-        training.split_spread(write_stage(triplets, new_folder(spark, "resplit")), PRUNED)
-        .join(dictionary.lookup(CUSTOMER, "customer_id", "user"), "user")
-        .join(dictionary.lookup(BOOKS.item, "product_id", "positive"), "positive")
-        .select("customer_id", "product_id", "triplets", "split_counts")
-    )
+    counts = training.split_spread(write_stage(triplets, new_folder(spark, "resplit")), PRUNED)
+    named = dictionary.decode(dictionary.decode(counts, BOOKS.item, "positive"), CUSTOMER, "user")
+    return named.withColumnsRenamed({"user": "customer_id", "positive": "product_id"})
 
 
 def category_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
