@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from recprep.graph.messages import HUB_EDGES, Network
 from recprep.operators.cooccurrence import both_directions, item_edges, with_both_ends
-from recprep.runtime import lookup_table, materialize, materialize_with, measure, spread
+from recprep.operators.skew import join_lookup
+from recprep.runtime import materialize, materialize_with, measure, spread
 
 # Iterations that run as one Spark plan before the lineage is cut.
 _STEPS_PER_CHECKPOINT = 4
@@ -101,7 +102,7 @@ def label_propagation(
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 labels = materialize(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
-    return labels.join(lookup_table(sizes), "community").select("node", *sizes.columns)
+    return join_lookup(labels, measure(sizes), ["community"]).select("node", *sizes.columns)
 
 
 def triangle_counts(baskets: DataFrame, items: str) -> DataFrame:

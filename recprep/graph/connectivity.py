@@ -15,14 +15,7 @@ from recprep.operators.baskets import in_domain
 from recprep.operators.cooccurrence import both_directions, with_both_ends
 from recprep.operators.interactions import LIKE, PRODUCT
 from recprep.operators.skew import join_lookup
-from recprep.runtime import (
-    join_side,
-    literal_rows,
-    lookup_table,
-    materialize,
-    materialize_counted,
-    measure,
-)
+from recprep.runtime import join_side, literal_rows, materialize, materialize_counted, measure
 from recprep.sources.scratch import Scratch
 
 # The most edges that the search for components ever collects.
@@ -98,7 +91,7 @@ def like_components(graph: LikeGraph) -> DataFrame:
     names = sizes.join(graph.nodes.hint("merge"), "node").select(
         "component", F.col("node_id").alias("name"), "component_size"
     )
-    described = members.join(lookup_table(names), "component")
+    described = join_lookup(members, measure(names), ["component"])
     return graph.named(described.select("node", F.col("name").alias("component"), "component_size"))
 
 

@@ -15,6 +15,7 @@ from recprep.functions.vectors import random_vector, vector_sum, with_unit_lengt
 from recprep.graph.convolution import convolve
 from recprep.operators.baskets import basket_likes
 from recprep.operators.indexing import basket_entries, build_dictionary
+from recprep.operators.skew import join_lookup
 from recprep.runtime import Measured, lookup_table, materialize, measure, spread
 from recprep.sources.stages import write_stage
 
@@ -81,7 +82,7 @@ def taste_clusters(
         assigned = model.transform(points).drop("features")
     else:
         assigned = points.select("node", F.lit(0).alias("cluster"))
-    users = baskets.select("customer_id", taste.alias("node")).join(lookup_table(assigned), "node")
+    users = join_lookup(baskets.withColumn("node", taste), measure(assigned), ["node"])
     sizes = users.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     # One row per group, so the size of this broadcast is fixed.
     return users.join(F.broadcast(sizes), "cluster").select("customer_id", *sizes.columns)

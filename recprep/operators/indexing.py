@@ -17,7 +17,7 @@ from recprep.functions.columns import as_rows, pick, sorted_list
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import with_counts
 from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, join_side, materialize, row_bytes, spread
+from recprep.runtime import Measured, materialize, row_bytes, spread
 
 ENTRY = ["kind", "raw_id"]
 LARGEST_INDEX = 2**31 - 1
@@ -42,13 +42,13 @@ class Dictionary:
 
     def lookup(self, kind: str, id_column: str, index_column: str) -> DataFrame:
         """Like :meth:`of`, ready to be the lookup side of a join."""
-        return self.as_lookup(self.of(kind, id_column, index_column))
+        return self.measured(self.of(kind, id_column, index_column)).lookup
 
     def attach(
         self, rows: DataFrame, kind: str, id_column: str, index_column: str, how: str = "inner"
     ) -> DataFrame:
         """Join one kind's indexes to raw rows, in which a single id may dominate."""
-        indexes = Measured(self.of(kind, id_column, index_column), self.measured_bytes)
+        indexes = self.measured(self.of(kind, id_column, index_column))
         return join_lookup(rows, indexes, [id_column], how).select(*rows.columns, index_column)
 
     def decode(self, rows: DataFrame, kind: str, *columns: str) -> DataFrame:
@@ -59,9 +59,9 @@ class Dictionary:
             decoded = decoded.join(self.lookup(kind, column, "_index"), "_index").drop("_index")
         return decoded.select(rows.columns)
 
-    def as_lookup(self, view: DataFrame) -> DataFrame:
-        """Mark a selection of the entries as the lookup side of a join."""
-        return join_side(view, self.measured_bytes)
+    def measured(self, view: DataFrame) -> Measured:
+        """A selection of the entries, with the size of all of them as its bound."""
+        return Measured(view, self.measured_bytes)
 
 
 def _in_order(
@@ -155,9 +155,9 @@ def encode_users(
     for domain in domains:
         arrays.append(sorted_list(of_kind(domain.item, "raw_id")).alias(domain.ids))
         arrays.append(sorted_list(of_kind(domain.item, "id_index")).alias(domain.indexes))
+    indexes = dictionary.measured(dictionary.entries)
     return (
-        basket_entries(baskets, domains)
-        .join(dictionary.as_lookup(dictionary.entries), ENTRY)
+        join_lookup(basket_entries(baskets, domains), indexes, ENTRY)
         .groupBy("customer_id")
         .agg(F.max(of_kind(CUSTOMER, "id_index")).alias("customer_id_index"), *arrays)
     )

@@ -12,6 +12,7 @@ from recprep.config import PRUNED, STANDARD
 from recprep.plans import category_pair, dataset, training_set
 from recprep.plans.category_pair import PairFolders
 from recprep.plans.settings import JobError, Settings
+from recprep.plans.validation import validate_tables
 from recprep.runtime import literal_rows, run_each
 from recprep.sources.reviews import CATEGORY, read_category, read_reviews, read_store
 from recprep.sources.schemas import REQUEST_COLUMNS, require_columns
@@ -114,6 +115,14 @@ def _run_request(spark: SparkSession, base: Settings, request: Row, stocked: set
     return request.pair_id, "done", minimum, maximum, *sizes.values()
 
 
+def _validate(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Separate the usable rows of the inputs from defective and redelivered ones."""
+    if not settings.inputs:
+        raise JobError("the setting inputs is required")
+    report = validate_tables(spark, settings.inputs, settings.output_path)
+    return write_stage(report, f"{settings.output_path}/validation_report")
+
+
 def _dataset(spark: SparkSession, settings: Settings) -> dataset.Dataset:
     """Save indexed users, samples and both item graphs."""
     spec = settings.dataset(STANDARD)
@@ -149,6 +158,7 @@ JOBS: dict[str, Callable[[SparkSession, Settings], Any]] = {
     "cross_domain": _cross_domain,
     "graph": _graph,
     "pairs": _pairs,
+    "validate": _validate,
     "dataset": _dataset,
     "item_graphs": _item_graphs,
     "dense_users": _dense_users,

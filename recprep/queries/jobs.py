@@ -8,7 +8,6 @@ from recprep.operators.indexing import index_and_bin
 from recprep.plans import category_pair, dataset, training_set
 from recprep.plans.jobs import run_job
 from recprep.plans.settings import Settings
-from recprep.plans.validation import validate_tables
 from recprep.queries import tables
 from recprep.runtime import materialize, new_folder, spread
 from recprep.sources.reviews import CATEGORY, stack, write_store
@@ -112,4 +111,4 @@ def configured_pairs_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the defective and redelivered rows of all review tables, and count them."""
     paths = {table: tables.path(data_dir, table) for table in tables.REVIEW_TABLES}
-    return validate_tables(spark, paths, new_folder(spark, "validation"))
+    return run_job(spark, "validate", inputs=paths, output_path=new_folder(spark, "validation"))

@@ -88,6 +88,7 @@ def test_a_pair_gets_reviews_dictionaries_edges_and_samples(spark, folder, tmp_p
     "job, arguments, complaint",
     [
         ("train", {}, "unknown job 'train'"),
+        ("validate", {}, "inputs is required"),
         ("review", {"store_path": "store"}, "category is required"),
         ("graph", {"source_domain": "a"}, "target_domain is required"),
         ("graph", {"source_domain": "a", "target_domain": "a"}, "both 'a'"),
