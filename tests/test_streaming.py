@@ -6,12 +6,16 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recprep import STANDARD
+from recprep.queries import tables
+from recprep.queries.definitions import definition
 from recprep.runtime import literal_rows
 from recprep.streaming.activity import ChangeStream, PopularProducts
+from recprep.streaming.backfill import backfill
 from recprep.streaming.baskets import DenseUserStream, ItemEdgeStream
 from recprep.streaming.feeds import LikeFeed, ingest_report
 from recprep.streaming.followups import FollowupStream
-from tests.support import RATINGS, TINY, rows, settings
+from tests.support import RATINGS, TINY, assert_matches_sql, rows, settings
 
 
 def deliver(job, *flat: tuple, **by_domain: list[tuple]) -> list[tuple]:
@@ -89,6 +93,34 @@ def test_a_late_update_does_not_undo_a_delete_even_after_a_failure(spark, tmp_pa
     assert deliver(job, late_update) == [("books", "x", 2, 1)]
 
 
+def test_history_is_not_delivered_twice(spark, folder, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    history = tables.reviews(spark, folder, "book_reviews")
+    with pytest.raises(FileExistsError):
+        backfill(LikeFeed(spark, str(tmp_path)), history, arrival="loaded_at")
+
+
+@pytest.mark.thorough
+def test_changes_stay_right_over_enough_batches_to_compact_the_tables(spark, folder, tmp_path):
+    job = ChangeStream(spark, str(tmp_path), STANDARD.domains)
+    job.seed(tables.domain_reviews(spark, folder, "review_id", "review_date"))
+    tables.changes(spark, folder).repartition(10).write.parquet(f"{tmp_path}/inbox")
+    job.catch_up(f"{tmp_path}/inbox", files_per_batch=1)
+    assert job.products.version == 10
+    moved = job.result().where("likes_before <> likes_after")
+    assert_matches_sql(moved.toArrow(), folder, definition("stream_change_apply"))
+    assert_matches_sql(job.reviews.read().toArrow(), folder, definition("review_changes_merge"))
+
+
+@pytest.mark.thorough
+def test_edges_stay_right_over_enough_batches_to_compact_the_tables(spark, folder, tmp_path):
+    job = ItemEdgeStream(spark, str(tmp_path), [STANDARD.target])
+    history = {"music": tables.reviews(spark, folder, "music_reviews")}
+    backfill(job, history, arrival="loaded_at", periods=10)
+    edges = job.result().drop("domain")
+    assert_matches_sql(edges.toArrow(), folder, definition("stream_item_edges"))
+
+
 def test_lateness_is_counted_in_utc_days(spark):
     arrivals = [("c", 1, 5, date(2024, 1, 1), at(day)) for day in (8, 9)]
     columns = "review_id bigint, star_rating int, review_date date, loaded_at timestamp"
