@@ -15,29 +15,25 @@ from recprep.operators.baskets import in_domain
 from recprep.operators.cooccurrence import both_directions, with_both_ends
 from recprep.operators.interactions import LIKE, PRODUCT
 from recprep.operators.skew import join_lookup
-from recprep.runtime import join_side, literal_rows, materialize, materialize_counted, measure
+from recprep.runtime import join_side, materialize, materialize_counted, measure
 from recprep.sources.scratch import Scratch
 
-# The most edges that the search for components ever collects.
-LAST_EDGES = 5_000
-
 # A search folds its finished levels into one table whenever it has gathered this many.
 _LEVELS_PER_TABLE = 32
 
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for undirected edges (src, dst). A component is named after any member.
 
     In each step every node merges into the member of its neighborhood that comes first in a new
     random order. That removes a constant share of the nodes on average, so even a long chain
     takes a logarithmic number of steps, each on a smaller graph (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020). Once no more than ``last_edges`` are
-    left, further steps would be all overhead, and those edges are merged at once.
+    "In-database connected component analysis", ICDE 2020). The steps go on until no edge is left.
     """
     ends = ("src_component", "dst_component")
     with Scratch(edges.sparkSession) as scratch:
         merges, remaining = [], math.inf
-        while remaining > last_edges:
+        while remaining:
             edges = edges.select("src", "dst")
             merges.append(scratch.keep(_first_in_neighborhood(edges, step=len(merges))))
             edges, remaining = materialize_counted(
@@ -47,7 +43,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
                 .distinct()
             )
         # Going from the last merge to the first, every table is joined only once.
-        final = _merge_at_once(edges)
+        final = merges.pop().rows
         for earlier in reversed(merges):
             # A later table has fewer nodes than an earlier one, whose size therefore bounds it.
             later = join_side(final.toDF("component", "final"), earlier.size)
@@ -56,22 +52,6 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
         return materialize(final)
 
 
-def _merge_at_once(few_edges: DataFrame) -> DataFrame:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for src, dst in few_edges.collect():
-        parent[root(src)] = root(dst)
-    node_type = dict(few_edges.dtypes)["src"]
-    roots = [(node, root(node)) for node in parent]
-    return literal_rows(few_edges.sparkSession, roots, f"node {node_type}, component {node_type}")
-
-
 def _first_in_neighborhood(edges: DataFrame, step: int) -> DataFrame:
     def place(node: Column | str) -> Column:
         return F.xxhash64(F.lit(step), node)
