@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recprep.llm import chat, decontamination, language, packing, secret_scan, simhash
+from recprep.llm import (
+    chat,
+    decontamination,
+    html_templates,
+    language,
+    line_dedup,
+    packing,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from recprep.llm.documents import in_fold
 from recprep.llm.tokens import read_tokenizer
 
@@ -78,3 +88,25 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    examples = toxicity.sample_examples(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity(examples)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    articles = html_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and the numbers of those lines."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
