@@ -137,7 +137,7 @@ def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _sightings(tokens: list[int], class_of: dict[int, tuple[int, int]]) -> set[tuple]:
-    """(class, token, place, parent class) on one page; a class that crosses another has no place."""
+    """(class, token, place, parent class) on one page. One that crosses another has no place."""
     seen, inside, crossing, found = Counter(), [], set(), set()
     for token in filter(class_of.__contains__, tokens):
         name, size = class_of[token]

@@ -150,8 +150,8 @@ class _Reader:
 
 def _names(attributes: str) -> list[list[str]]:
     """The parts of each name in class, id and role. Digits vary from page to page and go."""
-    names = " ".join(_NAMING.findall(attributes)).lower().split()
-    return [parts for parts in map(_LETTERS.findall, names) if parts and parts[0] not in _DESCRIBING]
+    names = map(_LETTERS.findall, " ".join(_NAMING.findall(attributes)).lower().split())
+    return [parts for parts in names if parts and parts[0] not in _DESCRIBING]
 
 
 def page_tokens(html: str) -> list[Token]:

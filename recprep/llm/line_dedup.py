@@ -99,7 +99,7 @@ def _rewritten(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame
 def dedup_lines(
     docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
-    """(doc_id, text, removed_lines) for every row: what is left, and the lines that went, from 0."""
+    """(doc_id, text, removed_lines) for every row: what is left, and which lines went, from 0."""
     removed = F.coalesce("removed", F.array()).alias("removed_lines")
     return _rewritten(docs, threshold, rarity_bits).select("row.doc_id", "text", removed)
 

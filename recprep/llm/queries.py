@@ -93,9 +93,10 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
-    examples = toxicity.sample_examples(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train_toxicity(toxicity.sample_examples(docs, labels))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return toxicity.score_toxicity(docs, toxicity.train_toxicity(examples)).select(
+    return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
 

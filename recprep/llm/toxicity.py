@@ -107,8 +107,8 @@ def train_toxicity(
     model = ToxicityModel(suspects, whitening @ whitening.T @ np.square(list(typical.values())))
     clean = set()
     for _ in range(turns):
-        found = sample.mapInArrow(partial(_worst_sentences, model), "toxic int, words array<string>")
-        chosen = found.toArrow().to_pylist()
+        search = partial(_worst_sentences, model)
+        chosen = sample.mapInArrow(search, "toxic int, words array<string>").toArrow().to_pylist()
         toxic = {tuple(sorted(row["words"])) for row in chosen if row["toxic"]}
         clean |= {tuple(sorted(row["words"])) for row in chosen if not row["toxic"]}
         confusable = [word for word in _confusable_words(model, clean) if word not in typical]
@@ -256,7 +256,8 @@ def _evidence(model: ToxicityModel) -> Column:
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = WordMemo(model.word_margins)
         for batch in batches:
-            yield pa.concat_arrays([of_texts(run, memo) for run in runs(batch, _TEXT_BYTES_AT_ONCE)])
+            parts = runs(batch, _TEXT_BYTES_AT_ONCE)
+            yield pa.concat_arrays([of_texts(texts, memo) for texts in parts])
 
     return F.arrow_udf(of_batches, "worst double, mean double")(whole_text())
 
@@ -268,4 +269,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     worst, mean, constant = model.calibration
     log_odds = F.col("of.worst") * worst + F.col("of.mean") * mean + constant
     score = F.coalesce((1 + F.tanh(log_odds / 2)) / 2, F.lit(0.0))
-    return docs.select("doc_id", _evidence(model).alias("of")).select("doc_id", score.alias("score"))
+    examined = docs.select("doc_id", _evidence(model).alias("of"))
+    return examined.select("doc_id", score.alias("score"))

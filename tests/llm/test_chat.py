@@ -1,4 +1,7 @@
-"""Every participant's perspective, as text and as tokens. All chat turns are made up for the test."""
+"""Every participant's perspective, as text and as tokens.
+
+All chat turns are made up for the test.
+"""
 
 from recprep.llm import chat, queries
 from recprep.llm.tokens import load_tokenizer, read_tokenizer
@@ -47,7 +50,7 @@ def test_tokens_decode_to_the_text_and_typed_markers_stay_plain(spark):
 
 def test_odd_turns(spark):
     long = "x" * 300_000
-    turns = [(None, None, "a", long), (None, 1, "b", None), (None, 1, "a", "hi"), (None, 1, "a", "hi")]
+    turns = [(None, None, "a", long), (None, 1, "b", None)] + [(None, 1, "a", "hi")] * 2
     table = documents(spark, [*turns, (None, 0, None, "who"), (2, 0, "system", "alone")], TURNS)
     found = {e.speaker: e for e in chat.render(chat.rotate_perspectives(table)).collect()}
     assert spoken(found["a"]) == [

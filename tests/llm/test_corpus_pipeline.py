@@ -22,16 +22,16 @@ def run(spark, folder, texts: list[tuple], passage: str) -> dict:
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     chance = random.Random(1)
     first, second, third, passage = (prose(chance, 80, "abcde") for _ in range(4))
-    long = prose(chance, 6000, "abcde")
+    halves = [prose(chance, 3000, "abcde") for _ in range(2)]
     texts = [
         (None, third),
         (1, first),
         (1, first),
         (2, f"{first}\n{second}"),
-        (3, long),
+        (3, " ".join(halves)),
         *[(10, None), (11, ""), (12, "12345")],
         (20, f"{second} extra"),
-        (30, long.replace(" a", "\na")),
+        (30, "\n".join(halves)),
         (40, f"{prose(chance, 200, 'abcde')} {passage}"),
     ]
     stages = run(spark, tmp_path, texts, passage)

@@ -86,8 +86,8 @@ def test_contaminated_rows_go_and_an_empty_side_hits_nothing(spark):
 
 def test_the_report_of_the_sample(spark):
     docs = sample_rows("documents", "doc_id", "text")
-    expected = []
-    for doc_id, count, hit, ids in plain_overlaps(docs, sample_rows("benchmark", "item_id", "text")):
+    items, expected = sample_rows("benchmark", "item_id", "text"), []
+    for doc_id, count, hit, ids in plain_overlaps(docs, items):
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         expected.append((doc_id, count, len(hit), len(ids), digest, bool(hit)))
     assert any(row[-1] for row in expected)

@@ -23,8 +23,8 @@ def sketched(spark, *pairs: tuple):
 
 def test_containment_is_estimated_between_very_unequal_texts(spark):
     chance = random.Random(1)
-    book = prose(chance, 60_000)
-    texts = [book[-3000:], book[9000:12_000] + prose(chance, 550), prose(chance, 550), book[:200_000]]
+    book, other = prose(chance, 60_000), prose(chance, 550)
+    texts = [book[-3000:], book[9000:12_000] + other, other, book[:200_000]]
     a, b, whole = F.col("a"), F.col("b"), shingles(book)
     pairs = sketched(spark, *((text, book) for text in texts))
     for text, part, both in rows(pairs.select("one", containment(a, b), resemblance(a, b))):

@@ -17,8 +17,8 @@ PAGES = "page_id long, url string, html string"
 
 def unmarked_page(chance: random.Random, shuffled: bool = False) -> tuple[str, str]:
     """A page whose markup gives no hint of what is what, and its article."""
-    title, *paragraphs = [prose(chance, 4)] + [prose(chance, 70) for _ in range(chance.randint(2, 6))]
-    links = "".join(f"<li><a href='/{n}'>{prose(chance, 2)}</a>" for n in range(chance.randint(2, 5)))
+    title, paragraphs = prose(chance, 4), [prose(chance, 70) for _ in range(chance.randint(2, 6))]
+    links = "".join(f"<li><a href={n}>{prose(chance, 2)}</a>" for n in range(chance.randint(2, 5)))
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     replies = "".join(f"<dl><dt>A reader wrote<dd>{prose(chance, 12)}</dl>" for _ in paragraphs[2:])
     parts = [
@@ -79,7 +79,7 @@ def test_odd_pages(spark):
 def test_the_sample_gives_its_articles(spark):
     expected = []
     for page_id, url, markup in sample_rows("pages", "page_id", "url", "html"):
-        pieces = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+        pieces = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
         blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", piece)).split()) for piece in pieces)
         text = "\n\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))

@@ -17,8 +17,12 @@ ALPHABETS = {"aa": "abcé", "bb": "bcöz", "gr": "αβγδ"}
 
 def plain_profile(text: str, size: int) -> dict[str, int]:
     words = "".join(char if char.isalpha() else " " for char in text.lower()).split()
-    padded = [f" {word} " for word in words]
-    counts = Counter(w[at : at + n] for w in padded for n in (1, 2, 3, 4) for at in range(len(w) - n + 1))
+    counts = Counter(
+        f" {word} "[at : at + n]
+        for word in words
+        for n in (1, 2, 3, 4)
+        for at in range(len(word) + 3 - n)
+    )
     del counts[" "]
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size], start=1)}
@@ -33,7 +37,8 @@ def lessons():
 @pytest.fixture(scope="module")
 def profiles(spark, lessons):
     odd = [(None, None, "aa"), (9, "12 34", "digits"), (9, "xxxx", None)]
-    return materialize(language.learn_profiles(documents(spark, lessons + odd, LABELLED), grams=150))
+    labelled = documents(spark, lessons + odd, LABELLED)
+    return materialize(language.learn_profiles(labelled, grams=150))
 
 
 def test_distances_are_out_of_place_sums(spark, lessons, profiles):
@@ -43,14 +48,16 @@ def test_distances_are_out_of_place_sums(spark, lessons, profiles):
     }
     chance = random.Random(2)
     texts = [prose(chance, 30, letters).title() + "!" for letters in ("abcé", "abcöz", "αβγa")]
-    found = rows(language.identify_languages(documents(spark, list(enumerate(texts))), profiles, 40))
+    docs = documents(spark, list(enumerate(texts)))
+    found = rows(language.identify_languages(docs, profiles, document_grams=40))
     for text, (_, lang, score, fit) in zip(texts, found, strict=True):
         own = plain_profile(text, 40)
         (best, name), (second, _), _ = sorted(
             (sum(abs(ranks[g] - own[g]) if g in ranks else 150 for g in own), name)
             for name, ranks in learned.items()
         )
-        assert (lang, score, fit) == (name, *map(pytest.approx, (1 - best / second, 1 - best / 6000)))
+        assert lang == name
+        assert (score, fit) == pytest.approx((1 - best / second, 1 - best / (40 * 150)))
 
 
 def test_a_long_text_is_counted_whole():

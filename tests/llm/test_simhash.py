@@ -53,7 +53,8 @@ def test_tiles_find_every_link_once(spark, segments, radius, tile_size):
     chance, prints = random.Random(1), set()
     for centre in [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(20))]:
         for _ in range(15):
-            prints.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(3))))
+            flipped = chance.sample(range(64), chance.randrange(3))
+            prints.add(centre ^ sum(1 << bit for bit in flipped))
     signed = [(value - 2**64 * (value >> 63),) for value in prints]
     stored = materialize(literal_rows(spark, signed, "fingerprint long"))
     links = rows(simhash.fingerprint_links(stored, radius, tile_size, segments))

@@ -48,7 +48,8 @@ def test_the_kernel_sums_over_shared_subsequences():
 
 def test_sentences_undo_disguises_and_lose_no_word():
     many = [f"w{n}" for n in range(13)]
-    found = split_sentences(pa.array(["You F.o.o.l! f o o l\nso so", "?", " ".join(many), "é" * 41]))
+    texts = ["You F.o.o.l! f o o l\nso so", "?", " ".join(many), "é" * 41]
+    found = split_sentences(pa.array(texts))
     spelled = found.spelled(np.arange(len(found.text_of_sentence))).to_pylist()
     expected = [["you", "fool"], ["fool"], ["so"], many[:12], many[12:], ["é" * 40, "é"]]
     assert list(map(set, spelled)) == list(map(set, expected))
