@@ -93,13 +93,14 @@ def _search(
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and k-grams need at least one word")
     text = whole_text().cast("binary")
-    width = per_text(lambda item: min(len(_words(item)), window_words), "int")(text)
-    widths = sorted(row[0] for row in benchmark.select(width).distinct().collect() if row[0])
-    marks = per_text(partial(winnow, widths=widths, gram_words=gram_words), _FINGERPRINTS)(text)
 
-    items = materialize(
-        benchmark.select("item_id", "text", marks.alias("marks")).select("*", "marks.*")
-    )
+    def winnow_item(item: bytes) -> tuple:
+        return winnow(item, [max(min(len(_words(item)), window_words), 1)], gram_words)
+
+    marked = benchmark.withColumn("marks", per_text(winnow_item, _FINGERPRINTS)(text))
+    items = materialize(marked.select("item_id", "text", "marks.*"))
+    widths = sorted(row[0] for row in items.select(F.explode("width")).distinct().collect())
+    marks = per_text(partial(winnow, widths=widths, gram_words=gram_words), _FINGERPRINTS)(text)
     wanted = items.select(F.explode("hash").alias("least"), F.lit(True).alias("wanted")).distinct()
     phrases = items.select("item_id", _windows(text, F.arrays_zip("width", "first", "stop")))
     phrases = phrases.select("phrase", "item_id").dropna(subset="phrase").distinct()
