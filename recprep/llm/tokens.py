@@ -1,7 +1,11 @@
 """Token ids of texts, from the vocabulary file of a public tokenizer."""
 
 import os
+import string
 from array import array
+from collections.abc import Callable
+from functools import partial
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +18,9 @@ from recprep.llm.batches import WordMemo, runs
 ID_BYTES = 4
 
 _ENCODED_BYTES_AT_ONCE = 1 << 16
-_SPACING_PROBE = " It's  a\ttest,\n\n12 étés. "
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")#$%&*'
+_PROBE = f" It's  a\tTest,\n\n12 étés. {_LETTERS}{_MARKS} "
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -34,29 +40,55 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class TextEncoder:
-    """Turns an array of texts into an array of their ids as bytes, without special tokens.
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their ids as bytes, with no special tokens added.
 
-    If the tokenizer discards white space, a text's ids are those of its words in turn. Each
-    distinct word is then encoded once, which is many times faster and gives the same ids.
+    It works word by word if that reproduces the tokenizer's own result on a probing text.
     """
+    tokenizer = load_tokenizer(definition)
+    whole = partial(_encode, tokenizer)
+    if tokenizer.pre_tokenizer is None:
+        return whole
+    by_word, probe = _WordEncoder(tokenizer), pa.array([_PROBE])
+    return by_word if by_word(probe).equals(whole(probe)) else whole
 
-    def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
-        whole, *words = self._encode(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()]))
-        by_word = whole.as_py() == b"".join(word.as_py() for word in words)
-        self._word_ids = WordMemo(self._encode) if by_word else None
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encoded = []
+    for run in runs(texts, _ENCODED_BYTES_AT_ONCE):
+        found = tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)
+        encoded += [array("I", encoding.ids).tobytes() for encoding in found]
+    return pa.array(encoded, pa.binary())
+
+
+class _WordEncoder:
+    """For a tokenizer that ignores case and white space, and parts letters from punctuation.
+
+    A text's ids are then those of its words in turn, so each distinct word is encoded only once.
+    Most words are a stem of plain letters and perhaps some closing marks. Such a stem needs no
+    normalizing beyond lower case and goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = tokenizer.model
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
+        self._stem_ids = WordMemo(self._encode_stems)
+        self._other_ids = WordMemo(partial(_encode, tokenizer))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._word_ids is None:
-            return self._encode(texts)
         words = pc.ascii_split_whitespace(texts)
-        word_ids = pa.ListArray.from_arrays(words.offsets, self._word_ids(words.values))
-        return pc.binary_join(word_ids, b"")
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        encoded = []
-        for run in runs(texts, _ENCODED_BYTES_AT_ONCE):
-            found = self._tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)
-            encoded += [array("I", encoding.ids).tobytes() for encoding in found]
-        return pa.array(encoded, pa.binary())
+        encoded = words.values.dictionary_encode()
+        distinct = encoded.dictionary
+        endings = pc.utf8_ltrim(distinct, _LETTERS)
+        plain = pc.equal(pc.ascii_rtrim(endings, _MARKS), "")
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), "")
+        others = pc.if_else(plain, endings, distinct)
+        ids = pc.binary_join_element_wise(self._stem_ids(stems), self._other_ids(others), b"")
+        in_order = pa.ListArray.from_arrays(words.offsets, ids.take(encoded.indices))
+        return pc.binary_join(in_order, b"")
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        tokenize, id_of = self._model.tokenize, attrgetter("id")
+        spelled = (s if s.isascii() else s.translate(self._spelling) for s in stems.to_pylist())
+        return pa.array([array("I", map(id_of, tokenize(s))).tobytes() for s in spelled], "binary")
