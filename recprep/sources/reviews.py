@@ -2,21 +2,29 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from recprep.runtime import literal_rows
+from recprep.sources.files import list_names
 from recprep.sources.schemas import (
     CATEGORY_REVIEW_SCHEMA,
     CHANGE_COLUMNS,
     RATING_COLUMNS,
+    REVIEW_SCHEMA,
     require_columns,
 )
 
 CATEGORY = "product_category"
 
+# Spark's names for the partition of an empty value, and for the commit log of a streaming sink.
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SINK_LOG = "_spark_metadata"
+
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read a review table, failing at once if it cannot tell who rated what."""
@@ -74,8 +82,25 @@ def read_store(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 
 def read_category(spark: SparkSession, store_path: str, category: str) -> DataFrame:
-    """One category's reviews. Of a partitioned store, only that category's files are read."""
+    """One category's reviews, without the category column.
+
+    In a partitioned store the rows and their columns come from that category's folder alone, so
+    no other category's files can change or break the result. A category without a folder gives
+    no rows, in the usual columns of a review.
+    """
     wanted = F.col(CATEGORY) == category
     if not category:
         wanted |= F.col(CATEGORY).isNull()
-    return _open_store(spark, store_path).where(wanted).drop(CATEGORY)
+    names = list_names(spark, store_path)
+    folders = {unquote(name): name for name in names if name.startswith(f"{CATEGORY}=")}
+    if not folders:
+        return _open_store(spark, store_path).where(wanted).drop(CATEGORY)
+    folder = folders.get(f"{CATEGORY}={category or _UNNAMED_PARTITION}")
+    if folder is None:
+        return literal_rows(spark, [], REVIEW_SCHEMA)
+    own = read_reviews(spark, f"{store_path}/{folder}").drop(CATEGORY)
+    if _SINK_LOG not in names:
+        return own
+    # Only the log at the root tells which of a stream's files were committed.
+    layout = own.withColumn(CATEGORY, F.lit(category)).schema
+    return spark.read.schema(layout).parquet(store_path).where(wanted).drop(CATEGORY)
