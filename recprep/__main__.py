@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output_path", help="folder to write under")
     option("--store_path", help="reviews of all categories")
     option("--requests_path", help="table of requested category pairs")
+    option("--changes_path", help="log of review changes to take in")
     option("--category", help="category to extract")
     option("--source_domain", help="source category of a pair")
     option("--target_domain", help="target category of a pair")

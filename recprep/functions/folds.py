@@ -28,9 +28,9 @@ def user_bin(spec: DatasetSpec) -> Column:
     return fold("bin", spec.seed, spec.bins, "customer_id")
 
 
-def like_split(spec: DatasetSpec, product: str = "product_id") -> Column:
+def like_split(spec: DatasetSpec) -> Column:
     """The fold of one customer's like of one product."""
-    return fold("split", spec.seed, spec.splits, "customer_id", product)
+    return fold("split", spec.seed, spec.splits, "customer_id", "product_id")
 
 
 def subset_of_bin() -> Column:

@@ -38,19 +38,37 @@ def sample_negatives(
     wanted = F.least(held if count is None else F.lit(count), size - held)
     scale = F.greatest(held, wanted).cast("double")
 
-    attempts = (wanted + _SPARE_DRAWS + 8 * scale * (scale + _SPARE_DRAWS) / size).cast("int")
-    draws = F.transform(
-        F.sequence(F.lit(1), attempts), lambda n: (random_below(size, key, n) + 1).cast("int")
-    )
+    attempts = F.sequence(F.lit(1), draws_needed(wanted, scale, size))
+    draws = F.transform(attempts, lambda attempt: draw(size, key, attempt))
     sufficient = F.filter(F.array(F.array_except(draws, liked)), lambda a: F.size(a) >= wanted)
-    drawn = F.when(size > _SPARSE_RATIO * scale, F.get(sufficient, 0))
+    drawn = F.when(is_sparse(scale, size), F.get(sufficient, 0))
 
-    shuffled = _shuffled(F.array_except(F.sequence(F.lit(1), size), liked), key)
-    chosen = F.sort_array(F.slice(F.coalesce(drawn, shuffled), 1, wanted))
+    unliked = shuffled(F.array_except(F.sequence(F.lit(1), size), liked), key)
+    chosen = F.sort_array(F.slice(F.coalesce(drawn, unliked), 1, wanted))
     return F.when(wanted > 0, chosen).otherwise(F.array().cast("array<int>"))
 
 
-def _shuffled(indexes: Column, key: Column) -> Column:
-    """Indexes in a random order. Each rides in the low bits of its ticket, so plain longs sort."""
-    tickets = F.transform(indexes, lambda i: F.shiftleft(F.xxhash64(key, -i), _INDEX_BITS) + i)
+def is_sparse(basket_size: Column, catalogue_size: Column) -> Column:
+    """Whether drawing with replacement is the cheaper way to find a basket's negatives."""
+    return catalogue_size > _SPARSE_RATIO * basket_size.cast("double")
+
+
+def draws_needed(wanted: Column, basket_size: Column, catalogue_size: Column) -> Column:
+    """How often a sparse basket draws, so that enough draws are unliked and unrepeated."""
+    scale = basket_size.cast("double")
+    return (wanted + _SPARE_DRAWS + 8 * scale * (scale + _SPARE_DRAWS) / catalogue_size).cast("int")
+
+
+def draw(catalogue_size: Column, key: Column, attempt: Column) -> Column:
+    return (random_below(catalogue_size, key, attempt) + 1).cast("int")
+
+
+def ticket(key: Column, index: Column) -> Column:
+    """An index's place in a random order. The index rides in the low bits, so tickets differ."""
+    return F.shiftleft(F.xxhash64(key, -index), _INDEX_BITS) + index
+
+
+def shuffled(indexes: Column, key: Column) -> Column:
+    """Indexes in the random order of their tickets."""
+    tickets = F.transform(indexes, lambda index: ticket(key, index))
     return F.transform(F.sort_array(tickets), lambda t: F.pmod(t, 2**_INDEX_BITS).cast("int"))

@@ -32,15 +32,14 @@ def with_outcome(reviews: DataFrame, row_id: str) -> DataFrame:
         .when(F.col("star_rating").isNull(), "missing_rating")
         .when(~has_valid_rating(), "bad_rating")
     )
-    redelivered = (
-        reviews.where(defect.isNull())
-        .groupBy("review_id")
-        .agg(F.count("*").alias("rows"), F.min(F.struct("loaded_at", row_id)).alias("first"))
-        .where(F.col("rows") > 1)
-        .select("review_id", F.col("first")[row_id].alias("first_row"))
+    first = F.min(F.when(defect.isNull(), F.struct("loaded_at", row_id)))[row_id]
+    redelivered = measure(
+        reviews.groupBy("review_id")
+        .agg(F.count("*").alias("row_count"), first.alias("first_row"))
+        .where(F.col("row_count") > 1)
     )
     delivery = F.when(F.col(row_id) != F.col("first_row"), "repeat").otherwise(OK)
-    judged = join_lookup(reviews, measure(redelivered), ["review_id"], "left")
+    judged = join_lookup(reviews, redelivered, ["review_id"], "left", redelivered.rows)
     return judged.select(*reviews.columns, F.coalesce(defect, delivery).alias("outcome"))
 
 

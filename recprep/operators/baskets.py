@@ -18,8 +18,8 @@ from recprep.operators.interactions import (
     popularity_threshold,
     with_popularity,
 )
-from recprep.operators.skew import join_lookup
-from recprep.runtime import materialize, measure
+from recprep.operators.skew import join_lookup, screen_keys
+from recprep.runtime import materialize
 
 _WIDEST_BAND_FOR_A_WORD = 60
 
@@ -28,9 +28,9 @@ def in_domain(domain: Domain) -> Column:
     return F.col("domain") == domain.name
 
 
-def within_bands(domains: Sequence[Domain]) -> Column:
+def within_bands(domains: Sequence[Domain], prefix: str = "") -> Column:
     """Whether a row's count columns make its customer dense."""
-    return all_of(F.col(d.count).between(d.min_likes, d.max_likes) for d in domains)
+    return all_of(F.col(prefix + d.count).between(d.min_likes, d.max_likes) for d in domains)
 
 
 def like_counts(likes: DataFrame, domains: Sequence[Domain]) -> DataFrame:
@@ -48,10 +48,9 @@ def dense_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     rows = like_rows(reviews)
     if any(domain.min_users > 1 for domain in domains):
         rows = materialize(with_popularity(rows, popularity_threshold(domains)).drop("users"))
-    screened = rows.groupBy("customer_id").agg(all_of(map(_may_be_dense, domains)).alias("passed"))
-    candidates = measure(screened.where("passed").select("customer_id"))
+    candidates, counts = screen_keys(rows, ["customer_id"], all_of(map(_may_be_dense, domains)))
     baskets = (
-        join_lookup(rows, candidates, ["customer_id"], "left_semi")
+        join_lookup(rows, candidates, ["customer_id"], "left_semi", counts)
         .groupBy("customer_id")
         .agg(*(F.sort_array(F.collect_set(_product_in(d))).alias(d.ids) for d in domains))
     )
@@ -71,19 +70,34 @@ def _may_be_dense(domain: Domain) -> Column:
     return (F.count(bit) >= domain.min_likes) & (F.bit_count(F.bit_or(bit)) <= domain.max_likes)
 
 
+def cross_domain_likes(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:
+    """One row per like of every customer with a positive review in each domain.
+
+    Each row also has the customer's number of likes per domain. No account is ever gathered.
+    """
+    positive = reviews.where(is_positive() & F.col("customer_id").isNotNull())
+    pairs = materialize(positive.select(LIKE).distinct())
+    sizes = [F.count(_product_in(domain)).cast("int").alias(domain.count) for domain in domains]
+    shared, counts = screen_keys(pairs, ["customer_id"], _in_all(domains), *sizes)
+    likes = join_lookup(pairs.dropna(), shared, ["customer_id"], counts=counts)
+    return likes.select(*LIKE, *(domain.count for domain in domains))
+
+
+def _in_all(domains: Sequence[Domain]) -> Column:
+    return all_of(F.bool_or(in_domain(domain)) for domain in domains)
+
+
 def cross_domain_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataFrame:
     """The whole baskets of every customer with a positive review in each domain.
 
     A side whose positive reviews all lack a product gives an empty basket. Without bands, a bulk
-    account's row is as long as its baskets; repeats are removed in parallel beforehand, so its
-    task receives nothing but the content of that row.
+    account's row is as long as its baskets. Other customers and repeats are removed in parallel
+    beforehand, so a task receives nothing but the content of the rows that it returns.
     """
-    pairs = reviews.where(is_positive() & F.col("customer_id").isNotNull()).select(LIKE).distinct()
-    baskets = pairs.groupBy("customer_id").agg(
-        *basket_columns(domains),
-        all_of(F.bool_or(in_domain(domain)) for domain in domains).alias("everywhere"),
-    )
-    return with_counts(baskets.where("everywhere").drop("everywhere"), domains)
+    rows = reviews.where(is_positive() & F.col("customer_id").isNotNull()).select(LIKE)
+    shared, counts = screen_keys(rows, ["customer_id"], _in_all(domains))
+    pairs = join_lookup(rows, shared, ["customer_id"], "left_semi", counts).distinct()
+    return with_counts(pairs.groupBy("customer_id").agg(*basket_columns(domains)), domains)
 
 
 def basket_columns(domains: Sequence[Domain]) -> list[Column]:

@@ -12,25 +12,23 @@ from pyspark.sql import functions as F
 from recprep.config import MAXIMUM_REVIEWS, MINIMUM_REVIEWS
 from recprep.functions.columns import all_of, jaccard
 from recprep.operators.cooccurrence import basket_links
-from recprep.runtime import materialize
+from recprep.operators.skew import screen_keys
+from recprep.runtime import Measured, materialize
 from recprep.sources.reviews import CATEGORY, stack
 
 
 def shared_customers(
     sides: Mapping[str, DataFrame], minimum: int = MINIMUM_REVIEWS, maximum: int = MAXIMUM_REVIEWS
-) -> DataFrame:
-    """The customers with ``minimum`` to ``maximum`` reviews, and at least one, on every side."""
+) -> tuple[Measured, DataFrame]:
+    """The customers with ``minimum`` to ``maximum`` reviews, and at least one, on every side.
+
+    They come with the counts that ``join_lookup`` needs to pick their reviews in one more pass.
+    """
     rows = stack({name: reviews.select("customer_id") for name, reviews in sides.items()}, "side")
     banded = all_of(
         F.count_if(F.col("side") == name).between(max(minimum, 1), maximum) for name in sides
     )
-    return (
-        rows.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(banded.alias("banded"))
-        .where("banded")
-        .select("customer_id")
-    )
+    return screen_keys(rows.where(F.col("customer_id").isNotNull()), ["customer_id"], banded)
 
 
 def category_overlap(

@@ -40,11 +40,6 @@ def apply_changes(reviews: DataFrame, winners: Measured) -> DataFrame:
     return winners.rows.where(~F.col("withdrawn")).select(reviews.columns).unionByName(untouched)
 
 
-def replaced_reviews(reviews: DataFrame, winners: Measured) -> DataFrame:
-    """The rows that the winning changes overwrite or withdraw."""
-    return join_lookup(reviews, winners, REVIEW, "left_semi")
-
-
 def support_shifts(before: DataFrame, after: DataFrame) -> DataFrame:
     """(like, shift): how the reviews behind each like move when some reviews are replaced."""
     return _net(_signed(like_rows(before), like_rows(after)), LIKE)

@@ -17,7 +17,7 @@ from recprep.functions.columns import as_rows, pick, sorted_list
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import with_counts
 from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, materialize, row_bytes, spread
+from recprep.runtime import Measured, materialize, measure, row_bytes, spread
 
 ENTRY = ["kind", "raw_id"]
 LARGEST_INDEX = 2**31 - 1
@@ -45,11 +45,18 @@ class Dictionary:
         return self.measured(self.of(kind, id_column, index_column)).lookup
 
     def attach(
-        self, rows: DataFrame, kind: str, id_column: str, index_column: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        kind: str,
+        id_column: str,
+        index_column: str,
+        how: str = "inner",
+        counts: DataFrame | None = None,
     ) -> DataFrame:
         """Join one kind's indexes to raw rows, in which a single id may dominate."""
         indexes = self.measured(self.of(kind, id_column, index_column))
-        return join_lookup(rows, indexes, [id_column], how).select(*rows.columns, index_column)
+        joined = join_lookup(rows, indexes, [id_column], how, counts)
+        return joined.select(*rows.columns, index_column)
 
     def decode(self, rows: DataFrame, kind: str, *columns: str) -> DataFrame:
         """Replace the indexes in the named columns by the ids that they stand for."""
@@ -94,6 +101,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> Measured:
     return _in_order(rows, order, by=())[0]
 
 
+def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``number``, 1..n in each group by the unique key ``order``, for groups of any size."""
+    numbered = number_rows(rows, [*group, *order]).rows
+    sizes = [F.min("number").alias("_first"), F.count("*").alias("row_count")]
+    groups = measure(numbered.groupBy(*group).agg(*sizes))
+    number = (F.col("number") - F.col("_first") + 1).alias("number")
+    return join_lookup(numbered, groups, group, counts=groups.rows).select(*rows.columns, number)
+
+
 def build_dictionary(ids: DataFrame, after: Mapping[str, int] | None = None) -> Dictionary:
     """Number the distinct non-null ``raw_id`` values of each of a few ``kind``s, in one sort.
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from recprep.config import HIGHEST_RATING, LOWEST_RATING, NEUTRAL_RATING, Domain
 from recprep.functions.columns import pick
-from recprep.operators.skew import join_lookup
-from recprep.runtime import measure
+from recprep.operators.skew import join_lookup, screen_keys
 
 PRODUCT = ["product_id", "domain"]
 LIKE = ["domain", "customer_id", "product_id"]
+# A stored table is partitioned by its first key, which must have many values.
+LIKE_KEY = ["customer_id", "domain", "product_id"]
 
 
 def has_valid_rating() -> Column:
@@ -52,11 +53,13 @@ def product_popularity(rows: DataFrame, approximate: bool = False) -> DataFrame:
 
     ``approximate`` trades an error of about 3% for one shuffle fewer.
     """
+    return rows.groupBy(PRODUCT).agg(_users(approximate).alias("users"))
+
+
+def _users(approximate: bool) -> Column:
     if approximate:
-        users = F.approx_count_distinct("customer_id", rsd=0.03)
-    else:
-        users = F.count_distinct("customer_id")
-    return rows.groupBy(PRODUCT).agg(users.alias("users"))
+        return F.approx_count_distinct("customer_id", rsd=0.03)
+    return F.count_distinct("customer_id")
 
 
 def popularity_threshold(domains: Sequence[Domain]) -> Column:
@@ -72,5 +75,6 @@ def with_popularity(
     Counting first and joining back spreads a bestseller over many tasks, where a window would
     put all of its rows into one.
     """
-    popular = product_popularity(rows, approximate).where(F.col("users") >= at_least)
-    return join_lookup(rows, measure(popular), PRODUCT).select(*rows.columns, "users")
+    users = _users(approximate)
+    popular, counts = screen_keys(rows, PRODUCT, users >= at_least, users.alias("users"))
+    return join_lookup(rows, popular, PRODUCT, counts=counts).select(*rows.columns, "users")

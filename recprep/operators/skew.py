@@ -17,6 +17,10 @@ BLOCK_MEMBERS = 500
 HOT_SHARE = 0.002
 MOST_SALTS = 1024
 
+# Where keys have been counted anyway, the busiest of those with this many rows are taken as hot.
+HOT_ROWS = 1000
+_MOST_HOT_KEYS = 500
+
 
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -65,12 +69,46 @@ def heavy_keys(
     )
 
 
+def is_hot() -> Column:
+    """Whether a key's ``row_count`` is one that :func:`join_lookup` needs to know of."""
+    return F.col("row_count") >= HOT_ROWS
+
+
+def screen_keys(
+    rows: DataFrame, keys: Sequence[str], passes: Column, *figures: Column
+) -> tuple[Measured, DataFrame]:
+    """In one pass: the keys whose aggregate ``passes``, and the counts for joining them back.
+
+    The aggregates in ``figures`` become further columns of the first table.
+    """
+    verdict = [passes.alias("passed"), F.count("*").alias("row_count")]
+    judged = measure(rows.groupBy(*keys).agg(*figures, *verdict).where(F.col("passed") | is_hot()))
+    passed = judged.rows.where("passed").drop("passed", "row_count")
+    return Measured(passed, judged.size), judged.rows
+
+
+def distinct_matches(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows whose key is in the table, in a single pass over the rows.
+
+    Before a shuffled join, copies are merged on the map side. What is left of a hot key then has
+    its true size, by which adaptive execution splits it.
+    """
+    if fits_broadcast(rows.sparkSession, table.size):
+        return rows.join(table.lookup, list(keys), "left_semi").distinct()
+    return rows.distinct().join(table.lookup, list(keys), "left_semi")
+
+
 def join_lookup(
-    rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows in which one key may dominate.
 
-    A small table is broadcast. Otherwise one more pass over the rows' keys finds the hot ones.
+    A small table is broadcast. Otherwise the hot keys are taken from the stored (keys, row_count)
+    in ``counts``, which need list only those with ``HOT_ROWS``, or else from one more pass.
     Their rows are salted with the number of their input partition, which a retried task repeats
     and which separates even identical copies, and the table's rows are copied to every salt.
     Adaptive execution alone would miss copies, because it goes by compressed size.
@@ -78,7 +116,11 @@ def join_lookup(
     keys, hot = list(keys), []
     fingerprint = F.xxhash64(*keys)
     if not fits_broadcast(rows.sparkSession, table.size):
-        heavy = heavy_keys(rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
+        if counts is None:
+            heavy = heavy_keys(rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
+        else:
+            busiest = counts.where(is_hot()).orderBy(F.desc("row_count")).limit(_MOST_HOT_KEYS)
+            heavy = busiest.select(fingerprint.alias("key_value"))
         hot = [found.key_value for found in heavy.collect()]
     if not hot:
         return rows.join(table.lookup, keys, how)

@@ -62,13 +62,15 @@ def quantiles(column: str, levels: Mapping[str, float]) -> dict[str, Column]:
     return {name: F.get(values, place) for place, name in enumerate(levels)}
 
 
-def summarize(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`describe`, with approximate quartiles between minimum and maximum."""
+def summarize(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **also: Column
+) -> DataFrame:
+    """Like :func:`describe`, with approximate quartiles, and then the aggregates in ``also``."""
 
     def figures(column: str) -> dict[str, Column]:
         moments = _moments(column)
         maximum = moments.pop("maximum")
-        return {**moments, **quantiles(column, QUARTILES), "maximum": maximum}
+        return {**moments, **quantiles(column, QUARTILES), "maximum": maximum, **also}
 
     return _per_column(frame, {column: figures(column) for column in columns}, by)
 

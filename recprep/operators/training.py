@@ -1,16 +1,23 @@
 """Training examples: negatives per user, triplets, and the assembled training set."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recprep.config import VALIDATION_BIN, DatasetSpec, Domain
 from recprep.functions.columns import sorted_list
-from recprep.functions.folds import fold, like_split, subset_of_bin
+from recprep.functions.folds import fold, like_split, subset_of_bin, user_bin
 from recprep.functions.sampling import random_key, sample_negatives
-from recprep.operators.indexing import column_dictionary
+from recprep.operators.indexing import (
+    Dictionary,
+    basket_entries,
+    build_dictionary,
+    column_dictionary,
+    encode_users,
+)
 from recprep.operators.interactions import supports_like
+from recprep.runtime import materialize, spread
 
 TRIPLET_SCHEMA = "user int, positive int, negative_rank int, negative int, bin int, split int"
 
@@ -30,12 +37,35 @@ def negatives_of(domain: Domain, catalogue_size: int, seed: int) -> Column:
     return sample_negatives(F.col(domain.indexes), catalogue_size, key).alias(domain.negatives)
 
 
-def draw_samples(users: DataFrame, sizes: Mapping[str, int], spec: DatasetSpec) -> DataFrame:
-    """The *samples*: each indexed user's positives and negatives in both domains, and their bin."""
+def draw_samples(
+    users: DataFrame, sizes: Mapping[str, int], spec: DatasetSpec, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The *samples*: each indexed user's positives and negatives in both domains, and their bin.
+
+    To make triplets of a domain from them, ``carry`` that domain's ids along.
+    """
     arrays = []
     for domain in spec.domains:
         arrays += [domain.indexes, negatives_of(domain, sizes[domain.item], spec.seed)]
-    return users.select("customer_id", "customer_id_index", *arrays, "bin")
+    return users.select("customer_id", "customer_id_index", *arrays, "bin", *carry)
+
+
+def sample_one_domain(
+    baskets: DataFrame, domain: Domain, spec: DatasetSpec
+) -> tuple[DataFrame, Dictionary]:
+    """Stored samples of one domain alone, ready for its triplets, and their dictionary."""
+    dictionary = build_dictionary(basket_entries(baskets, [domain]))
+    negatives = negatives_of(domain, dictionary.sizes[domain.item], spec.seed)
+    users = encode_users(baskets, dictionary, [domain]).withColumn("bin", user_bin(spec))
+    return spread(materialize(users.select("*", negatives))), dictionary
+
+
+def indexed_likes(reviews: DataFrame, domain: Domain) -> tuple[DataFrame, int]:
+    """The distinct (customer_id, index) in one domain's reviews, and the number of products."""
+    liked = reviews.where(supports_like()).select("customer_id", "product_id")
+    dictionary = column_dictionary(liked, "product_id", domain.item)
+    likes = dictionary.attach(liked, domain.item, "product_id", "index").drop("product_id")
+    return likes.distinct(), dictionary.sizes[domain.item]
 
 
 def sample_all_customers(reviews: DataFrame, domain: Domain, seed: int) -> DataFrame:
@@ -44,15 +74,11 @@ def sample_all_customers(reviews: DataFrame, domain: Domain, seed: int) -> DataF
     The catalogue is all liked products. There are no bands, so a bulk account's row is as long
     as its basket; its task gets only that row's distinct indexes, and works in proportion to them.
     """
-    liked = reviews.where(supports_like()).select("customer_id", "product_id")
-    dictionary = column_dictionary(liked, "product_id", domain.item)
+    likes, catalogue_size = indexed_likes(reviews, domain)
     return (
-        dictionary.attach(liked, domain.item, "product_id", "index")
-        .select("customer_id", "index")
-        .distinct()
-        .groupBy("customer_id")
+        likes.groupBy("customer_id")
         .agg(sorted_list("index").alias(domain.indexes))
-        .select("*", negatives_of(domain, dictionary.sizes[domain.item], seed))
+        .select("*", negatives_of(domain, catalogue_size, seed))
         .withColumn("negative_count", F.size(domain.negatives))
     )
 
@@ -64,12 +90,18 @@ def sample_schema(spec: DatasetSpec) -> str:
 
 
 def split_positives(users: DataFrame, domain: Domain, spec: DatasetSpec) -> DataFrame:
-    """One row per indexed user and ``positive``, with the ``split`` of that like."""
-    positives = users.withColumn("positive", F.explode(domain.indexes))
-    return positives.withColumn("split", like_split(spec, "positive"))
+    """One row per indexed user and ``positive``, with the ``split`` of that like.
 
+    The split follows from the product's id. It is thus the one that the models use, and it stays
+    when new products move the indexes.
+    """
+    like = F.inline(F.arrays_zip(domain.ids, domain.indexes)).alias("product_id", "positive")
+    return users.select("*", like).withColumn("split", like_split(spec))
 
-def make_triplets(samples: DataFrame, domain: Domain, spec: DatasetSpec) -> DataFrame:
+
+def make_triplets(
+    samples: DataFrame, domain: Domain, spec: DatasetSpec, carry: Sequence[Column | str] = ()
+) -> DataFrame:
     """Combine each of a user's positives with each of their negatives.
 
     All triplets of one positive share its split, so no like is both trained and tested on. Both
@@ -85,10 +117,17 @@ def make_triplets(samples: DataFrame, domain: Domain, spec: DatasetSpec) -> Data
             "negative",
             "bin",
             "split",
+            *carry,
         )
     )
 
 
+def make_training_set(samples: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The rows of :func:`attach_target` straight from the samples, without a join."""
+    context = [subset_of_bin().alias("subset"), spec.target.indexes, spec.target.negatives]
+    return make_triplets(samples, spec.source, spec, context)
+
+
 def attach_target(triplets: DataFrame, samples: DataFrame, spec: DatasetSpec) -> DataFrame:
     """The *training set*: source triplets with their subset and the user's target arrays."""
     target = samples.select(

@@ -92,10 +92,15 @@ def save_shared_reviews(
     in both. Products are indexed per category; a review without a product gets no product index.
     """
     sides = {folders.source: source, folders.target: target}
-    kept = shared_customers(sides, minimum, maximum)
-    customers = column_dictionary(kept, "customer_id", CUSTOMER)
+    kept, counts = shared_customers(sides, minimum, maximum)
+    customers = column_dictionary(kept.rows, "customer_id", CUSTOMER)
     customer_columns = (CUSTOMER, "customer_id", "customer_id_index")
-    shared = {c: customers.attach(reviews, *customer_columns) for c, reviews in sides.items()}
+
+    def theirs(category: str) -> tuple[str, DataFrame]:
+        rows = customers.attach(sides[category], *customer_columns, counts=counts)
+        return category, materialize(rows)
+
+    shared = dict(run_each(source.sparkSession, theirs, sides))
     reviewed = {c: rows.select(F.col("product_id").alias("raw_id")) for c, rows in shared.items()}
     products = build_dictionary(stack(reviewed, "kind"))
 

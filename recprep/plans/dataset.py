@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recprep.config import PRUNED, STANDARD, DatasetSpec, Domain
-from recprep.operators.baskets import dense_baskets
+from recprep.operators.baskets import basket_likes, basket_schema, dense_baskets
 from recprep.operators.cooccurrence import item_graph
 from recprep.operators.indexing import (
     basket_entries,
@@ -15,10 +16,16 @@ from recprep.operators.indexing import (
     index_and_bin,
     indexed_schema,
 )
-from recprep.operators.statistics import dataset_totals
-from recprep.operators.training import catalogue_sizes, draw_samples
+from recprep.operators.statistics import (
+    QUARTILES,
+    dataset_totals,
+    interaction_density,
+    summarize,
+    with_all_groups,
+)
+from recprep.operators.training import draw_samples
 from recprep.runtime import materialize, run_each, spread
-from recprep.sources.reviews import read_domains
+from recprep.sources.reviews import read_domains, stack
 from recprep.sources.stages import read_stage, write_stage
 
 log = logging.getLogger(__name__)
@@ -45,17 +52,23 @@ def graph_folder(domain: Domain) -> str:
 
 
 def read_inputs(
-    spark: SparkSession, base_path: str, spec: DatasetSpec, inputs: Mapping[str, str] | None
+    spark: SparkSession,
+    base_path: str,
+    spec: DatasetSpec,
+    inputs: Mapping[str, str] | None,
+    *extra: str,
 ) -> DataFrame:
     """Read each domain from ``<base_path>/<domain>``, or from its path in ``inputs``."""
     paths = {d.name: (inputs or {}).get(d.name, f"{base_path}/{d.name}") for d in spec.domains}
-    return read_domains(spark, paths)
+    return read_domains(spark, paths, extra)
 
 
-def save_indexed_users(reviews: DataFrame, base_path: str, spec: DatasetSpec) -> DataFrame:
-    """Find, index and bin the dense users, and save them."""
-    users, _ = index_and_bin(materialize(dense_baskets(reviews, spec.domains)), spec)
-    return write_stage(users, f"{base_path}/{INDEXED_USERS_FOLDER}")
+def save_indexed_users(
+    reviews: DataFrame, base_path: str, spec: DatasetSpec
+) -> tuple[DataFrame, Mapping[str, int]]:
+    """Find, index and bin the dense users, and save them. Also counts the ids of each kind."""
+    users, dictionary = index_and_bin(materialize(dense_baskets(reviews, spec.domains)), spec)
+    return write_stage(users, f"{base_path}/{INDEXED_USERS_FOLDER}"), dictionary.sizes
 
 
 def save_vocabularies(
@@ -98,10 +111,32 @@ def build_dataset(
     Only the first folder is made from the reviews; the other three continue from it. A rerun
     writes the same rows again.
     """
-    users = save_indexed_users(read_inputs(spark, base_path, spec, inputs), base_path, spec)
-    samples = draw_samples(users, catalogue_sizes(users, spec), spec)
-    saved_samples = write_stage(samples, f"{base_path}/{SAMPLES_FOLDER}")
-    return Dataset(users, saved_samples, build_item_graphs(spark, base_path, spec))
+    users, sizes = save_indexed_users(read_inputs(spark, base_path, spec, inputs), base_path, spec)
+    samples = write_stage(draw_samples(users, sizes, spec), f"{base_path}/{SAMPLES_FOLDER}")
+    return Dataset(users, samples, build_item_graphs(spark, base_path, spec))
+
+
+def report_dataset(spark: SparkSession, base_path: str, spec: DatasetSpec = STANDARD) -> DataFrame:
+    """Per domain, the size and density of the saved users and the degrees of the saved graph."""
+    users = read_stage(spark, f"{base_path}/{INDEXED_USERS_FOLDER}", basket_schema(spec.domains))
+    graphs = {
+        domain.name: read_stage(spark, f"{base_path}/{graph_folder(domain)}", GRAPH_SCHEMA)
+        for domain in spec.domains
+    }
+    coverage = interaction_density(basket_likes(users, spec.domains)).withColumnsRenamed(
+        {"users": "users_count", "items": "items_count", "interactions": "likes"}
+    )
+    edges = F.shiftright(F.sum("neighbors_size"), 1)
+    degrees = summarize(stack(graphs), ["neighbors_size"], by=["domain"], edges=edges)
+    counts = ["users_count", "items_count", "likes"]
+    figures = coverage.join(degrees.hint("merge"), "domain", "full")
+    return with_all_groups(figures, {"domain": list(graphs)}, zero=[*counts, "edges"]).select(
+        "domain",
+        *counts,
+        "density_percent",
+        "edges",
+        *("mean", "stddev", "minimum", *QUARTILES, "maximum"),
+    )
 
 
 def save_dense_users(

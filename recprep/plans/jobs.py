@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.config import PRUNED, STANDARD
+from recprep.operators.changes import winning_changes
 from recprep.plans import category_pair, dataset, training_set
 from recprep.plans.category_pair import PairFolders
+from recprep.plans.live_samples import LiveSamples
 from recprep.plans.settings import JobError, Settings
 from recprep.plans.validation import validate_tables
 from recprep.runtime import literal_rows, run_each
-from recprep.sources.reviews import CATEGORY, read_category, read_reviews, read_store
+from recprep.sources.reviews import CATEGORY, read_category, read_changes, read_reviews, read_store
 from recprep.sources.schemas import REQUEST_COLUMNS, require_columns
 from recprep.sources.stages import SavedStage, is_written, write_stage
 
 log = logging.getLogger(__name__)
 
+MOST_REQUESTS = 10_000
+
 PAIR_REPORT_SCHEMA = (
     "pair_id bigint, status string, minimum_reviews int, maximum_reviews int, customers bigint, "
     "source_reviews bigint, target_reviews bigint, source_products bigint, target_products bigint"
@@ -58,6 +62,8 @@ def _cross_domain(spark: SparkSession, settings: Settings) -> PairFolders:
         raise JobError("minimum_reviews is above maximum_reviews")
 
     def reviews(category: str) -> DataFrame:
+        if category in settings.inputs:
+            return read_reviews(spark, settings.inputs[category])
         extracted = category_pair.domain_folder(settings.output_path, category)
         if is_written(spark, extracted):
             return read_reviews(spark, extracted)
@@ -82,37 +88,51 @@ def _graph(spark: SparkSession, settings: Settings) -> PairFolders:
 
 
 def _pairs(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Run the jobs review, cross_domain and graph for every requested pair."""
+    """Extract every requested category once, then run cross_domain and graph for each pair."""
     settings.require("store_path", "requests_path")
     table = spark.read.parquet(settings.requests_path)
     # Each row is an order to launch jobs, so the table is as small as a configuration file.
-    requests = require_columns(table, REQUEST_COLUMNS, settings.requests_path).collect()
+    require_columns(table, REQUEST_COLUMNS, settings.requests_path)
+    requests = table.limit(MOST_REQUESTS + 1).collect()
+    if len(requests) > MOST_REQUESTS:
+        raise JobError(f"{settings.requests_path} asks for more than {MOST_REQUESTS} pairs")
     named = sorted({name for row in requests for name in (row.source_domain, row.target_domain)})
     categories = read_store(spark, settings.store_path).select(CATEGORY)
     stocked = {row[0] for row in categories.where(F.col(CATEGORY).isin(named)).distinct().collect()}
-    outcomes = run_each(spark, lambda row: _run_request(spark, settings, row, stocked), requests)
+    runs = [(request.pair_id, _request_settings(settings, request)) for request in requests]
+
+    def accepted(run: Settings) -> bool:
+        sides = {run.source_domain, run.target_domain}
+        return run.minimum_reviews <= run.maximum_reviews and len(sides & stocked) == 2
+
+    shelf = f"{settings.output_path}/categories"
+    needed = {c for _, run in runs if accepted(run) for c in (run.source_domain, run.target_domain)}
+    extracts = [replace(settings, output_path=shelf, category=c) for c in sorted(needed)]
+    run_each(spark, lambda extract: run_job(spark, "review", extract), extracts)
+    inputs = {category: category_pair.domain_folder(shelf, category) for category in needed}
+
+    def outcome(pair_id: int, run: Settings) -> tuple:
+        bounds = run.minimum_reviews, run.maximum_reviews
+        if not accepted(run):
+            log.warning("rejected pair %s: it needs ordered bounds and two stocked sides", pair_id)
+            return pair_id, "rejected", *bounds, None, None, None, None, None
+        run_job(spark, "cross_domain", run, inputs=inputs)
+        sizes = category_pair.pair_sizes(spark, run_job(spark, "graph", run))
+        return pair_id, "done", *bounds, *sizes.values()
+
+    outcomes = run_each(spark, lambda entry: outcome(*entry), runs)
     report = literal_rows(spark, outcomes, PAIR_REPORT_SCHEMA)
     return write_stage(report, f"{settings.output_path}/pair_report")
 
 
-def _run_request(spark: SparkSession, base: Settings, request: Row, stocked: set[str]) -> tuple:
-    """Run one request in a folder of its own, since two may name the same categories."""
-    settings = replace(
+def _request_settings(base: Settings, request: Row) -> Settings:
+    """A request gets a folder of its own, since two may name the same categories."""
+    return replace(
         base,
         output_path=f"{base.output_path}/pair_{request.pair_id}",
         source_domain=request.source_domain,
         target_domain=request.target_domain,
     ).override(minimum_reviews=request.minimum_reviews, maximum_reviews=request.maximum_reviews)
-    minimum, maximum = settings.minimum_reviews, settings.maximum_reviews
-    categories = {request.source_domain, request.target_domain}
-    if minimum > maximum or len(categories & stocked) < 2:
-        log.warning("rejected %s: it needs ordered bounds and two categories with reviews", request)
-        return request.pair_id, "rejected", minimum, maximum, None, None, None, None, None
-    for category in sorted(categories):
-        run_job(spark, "review", replace(settings, category=category))
-    run_job(spark, "cross_domain", settings)
-    sizes = category_pair.pair_sizes(spark, run_job(spark, "graph", settings))
-    return request.pair_id, "done", minimum, maximum, *sizes.values()
 
 
 def _validate(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -153,6 +173,35 @@ def _holdout(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
     return training_set.export_holdout(spark, settings.output_path, settings.dataset(PRUNED))
 
 
+def _resplit(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Save the train/test part of the saved training set with a new split per triplet."""
+    return training_set.export_resplit(spark, settings.output_path, settings.dataset(PRUNED))
+
+
+def _report(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Report the coverage, density and graph degrees of a saved dataset."""
+    report = dataset.report_dataset(spark, settings.output_path, settings.dataset(STANDARD))
+    return write_stage(report, f"{settings.output_path}/dataset_report")
+
+
+def _live_samples(spark: SparkSession, settings: Settings) -> LiveSamples:
+    """Save dense users, dictionaries and samples in a form that can be refreshed."""
+    spec = settings.dataset(STANDARD)
+    live = LiveSamples(spark, settings.output_path, spec)
+    live.create(dataset.read_inputs(spark, settings.output_path, spec, settings.inputs))
+    return live
+
+
+def _refresh(spark: SparkSession, settings: Settings) -> LiveSamples:
+    """Bring saved live samples up to date with a log of changes to the inputs."""
+    settings.require("changes_path")
+    spec = settings.dataset(STANDARD)
+    live = LiveSamples(spark, settings.output_path, spec)
+    reviews = dataset.read_inputs(spark, settings.output_path, spec, settings.inputs, "review_id")
+    live.refresh(reviews, winning_changes(read_changes(spark, settings.changes_path), spec.domains))
+    return live
+
+
 JOBS: dict[str, Callable[[SparkSession, Settings], Any]] = {
     "review": _review,
     "cross_domain": _cross_domain,
@@ -164,4 +213,8 @@ JOBS: dict[str, Callable[[SparkSession, Settings], Any]] = {
     "dense_users": _dense_users,
     "training_set": _training_set,
     "holdout": _holdout,
+    "resplit": _resplit,
+    "report": _report,
+    "live_samples": _live_samples,
+    "refresh": _refresh,
 }

@@ -11,21 +11,15 @@ from pyspark.sql import functions as F
 
 from recprep.config import Domain
 from recprep.functions.columns import all_of
-from recprep.operators.baskets import basket_schema, dense_baskets, like_counts, within_bands
-from recprep.operators.changes import (
-    EDGE,
-    REVIEW,
-    apply_changes,
-    edge_shifts,
-    replaced_reviews,
-    support_shifts,
-)
+from recprep.operators.baskets import basket_schema, dense_baskets, like_counts
+from recprep.operators.changes import EDGE, REVIEW, apply_changes, edge_shifts, support_shifts
 from recprep.operators.cooccurrence import baskets_by_domain, item_edges
 from recprep.operators.indexing import ENTRY, build_dictionary
-from recprep.operators.interactions import distinct_likes
-from recprep.operators.skew import join_lookup
+from recprep.operators.interactions import distinct_likes, supports_like
+from recprep.operators.skew import distinct_matches, join_lookup
 from recprep.runtime import Measured, literal_rows, materialize, measure, spread
 from recprep.sources.keyed_table import KeyedTable
+from recprep.sources.schemas import RATING_COLUMNS
 
 _EDGE_ENDS = "domain string, src string, dst string"
 
@@ -53,15 +47,20 @@ class StoredReviews:
 
     def merge(self, winners: Measured, version: int | None = None) -> DataFrame:
         """Store the winning changes that are newer than what is stored, and return those."""
-        stored = self.table.read(only=winners)
+        return self.exchange(winners, version)[1]
+
+    def exchange(self, winners: Measured, version: int | None) -> tuple[DataFrame, DataFrame]:
+        """Merge, with one read of the table. Returns the rows that went and the rows that came."""
+        stored = materialize(self.table.read(None if version is None else version - 1, winners))
         applied = stored.select(*REVIEW, F.col("change_id").alias("applied_id")).dropna()
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
         newer = winners.rows.join(applied, REVIEW, "left").where(is_newer)
-        return self.table.merge(newer, version=version)
+        came = self.table.merge(newer, version=version)
+        return join_lookup(stored, Measured(came, winners.size), REVIEW, "left_semi"), came
 
 
 def basket_table(spark: SparkSession, path: str, domains: Sequence[Domain]) -> KeyedTable:
-    """A table of customers with their baskets."""
+    """A table of dense users with their baskets."""
     if any(domain.min_users > 1 for domain in domains):
         raise ValueError("baskets can be kept current only without popularity pruning")
     return KeyedTable(spark, path, basket_schema(domains), ["customer_id"])
@@ -82,15 +81,16 @@ def refresh_dense_users(
 ) -> DataFrame:
     """Update saved dense users, given the reviews from before the winning changes.
 
-    Only customers whose likes the changes touch are looked at again. Returns everybody who is
-    dense before or after, with a ``status`` of "entered", "left", "changed" or "unchanged" and
-    their numbers of likes after the changes.
+    One pass finds the customers whose likes the changes touch, and a second fetches their likes.
+    Returns everybody who is dense before or after, with a ``status`` of "entered", "left",
+    "changed" or "unchanged" and their numbers of likes after the changes.
     """
     earlier = users.version
-    shifts = support_shifts(replaced_reviews(reviews, winners), winners.rows)
+    liking = reviews.where(supports_like()).select(*REVIEW, *RATING_COLUMNS)
+    shifts = support_shifts(distinct_matches(liking, winners, REVIEW), winners.rows)
     touched = measure(shifts.select("customer_id").distinct())
-    changed = apply_changes(reviews, winners)
-    theirs = materialize(join_lookup(changed, touched, ["customer_id"], "left_semi"))
+    so_far = materialize(distinct_matches(liking, touched, ["customer_id"]))
+    theirs = materialize(distinct_matches(apply_changes(so_far, winners), touched, ["customer_id"]))
 
     old_baskets = F.struct(*(domain.ids for domain in domains)).alias("old")
     before = users.read(earlier, only=touched).select("customer_id", old_baskets)
@@ -114,7 +114,7 @@ def refresh_dense_users(
 
 def save_edges(edges: KeyedTable, baskets: KeyedTable, domains: Sequence[Domain]) -> None:
     """Create the edge table of a basket table's dense users, under the same version number."""
-    dense = spread(materialize(baskets.read().where(within_bands(domains))))
+    dense = spread(materialize(baskets.read()))
     weighted = item_edges(baskets_by_domain(dense, domains), "items", by=["domain"])
     edges.create(weighted, baskets.version)
 
@@ -130,7 +130,7 @@ def refresh_edges(edges: KeyedTable, baskets: KeyedTable, domains: Sequence[Doma
     if done == wanted:
         return literal_rows(edges.spark, [], f"{_EDGE_ENDS}, old_weight bigint, new_weight bigint")
     touched = baskets.changed_keys(since=done)
-    before, after = (baskets.read(v, touched).where(within_bands(domains)) for v in (done, wanted))
+    before, after = (baskets.read(version, touched) for version in (done, wanted))
     shifts = edge_shifts(before, after, domains).withColumnRenamed("shift", "weight")
     moved = edges.add(shifts, wanted, deleted=F.col("weight") == 0)
     return moved.select("domain", "src", "dst", "old_weight", "new_weight")

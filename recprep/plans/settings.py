@@ -25,6 +25,7 @@ class Settings:
         minimum_reviews: The fewest reviews a shared customer has in each category of a pair.
         maximum_reviews: The most reviews a shared customer has in each category of a pair.
         requests_path: A table of requested pairs.
+        changes_path: A log of inserted, updated and deleted reviews.
         inputs: Review folders by domain name, for those not at ``<output_path>/<domain>``.
         source: Fields of :class:`recprep.Domain` to change in the dataset's source domain.
         target: The same for its target domain.
@@ -42,6 +43,7 @@ class Settings:
     minimum_reviews: int = MINIMUM_REVIEWS
     maximum_reviews: int = MAXIMUM_REVIEWS
     requests_path: str | None = None
+    changes_path: str | None = None
     inputs: dict[str, str] = field(default_factory=dict)
     source: dict[str, Any] = field(default_factory=dict)
     target: dict[str, Any] = field(default_factory=dict)

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 SAMPLES_FOLDER = "positive_negative_reviews"
 TRIPLETS_FOLDER = "user_positive_negative_explode"
 TRAINING_SET_FOLDER = "dataset_bin_split"
+RESPLIT_FOLDER = "train_test_pq"
 
 
 def training_stages(
@@ -38,13 +39,14 @@ def training_stages(
     spec: DatasetSpec = PRUNED,
     inputs: Mapping[str, str] | None = None,
     resume: bool = False,
+    builder: type[StagedBuild] = StagedBuild,
 ) -> Iterator[tuple[str, SavedStage]]:
     """Save the stages one by one, yielding each under its name once it is finished.
 
     Every stage reads the saved stages before it, so bins and negatives agree everywhere. With
     ``resume``, the stages that an earlier run with the same settings finished are not touched.
     """
-    build = StagedBuild(spark, base_path, repr((spec, sorted((inputs or {}).items()))), resume)
+    build = builder(spark, base_path, repr((spec, sorted((inputs or {}).items()))), resume)
 
     dense = build.stage(
         DENSE_USERS_FOLDER,
@@ -65,11 +67,12 @@ def training_stages(
     )
     yield graph_folder(spec.target), graph
 
-    samples = build.stage(
-        SAMPLES_FOLDER,
-        training.sample_schema(spec),
-        lambda: training.draw_samples(users.rows, training.catalogue_sizes(users.rows, spec), spec),
-    )
+    def draw() -> DataFrame:
+        sizes = training.catalogue_sizes(users.rows, spec)
+        return training.draw_samples(users.rows, sizes, spec, carry=[spec.source.ids])
+
+    layout = f"{training.sample_schema(spec)}, {spec.source.ids} array<string>"
+    samples = build.stage(SAMPLES_FOLDER, layout, draw)
     yield "samples", samples
 
     triplets = build.stage(
@@ -133,6 +136,14 @@ def export_holdout(
     return dict(run_each(spark, save, [VALIDATION, TRAIN_TEST]))
 
 
+def export_resplit(spark: SparkSession, base_path: str, spec: DatasetSpec = PRUNED) -> DataFrame:
+    """Save the train/test rows of the saved training set again, each with a split of its own."""
+    arrays = f"{spec.target.indexes} array<int>, {spec.target.negatives} array<int>"
+    layout = f"{training.TRIPLET_SCHEMA}, {arrays}"
+    saved = read_stage(spark, f"{base_path}/{TRAINING_SET_FOLDER}", layout)
+    return write_stage(training.resplit_train_test(saved, spec), f"{base_path}/{RESPLIT_FOLDER}")
+
+
 def holdout_report(subsets: Mapping[str, DataFrame]) -> DataFrame:
     """(subset, column_name, non_null, users) of exported subsets."""
     counts = {

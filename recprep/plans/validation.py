@@ -10,16 +10,17 @@ from recprep.runtime import run_each
 from recprep.sources.files import folder_name
 from recprep.sources.reviews import stack
 from recprep.sources.schemas import DELIVERY_COLUMNS, require_columns
-from recprep.sources.stages import write_stage
 
 _ROW_ID = "_row_id"
+_SHELF = "shelf"
 
 
 def validate_tables(spark: SparkSession, tables: Mapping[str, str], output_path: str) -> DataFrame:
-    """Write each named table's rows to ``ok/<name>`` or ``quarantine/<name>``.
+    """Write each named table's rows once, unchanged, into folders under ``validated/<name>``.
 
-    The columns of all tables are checked before anything is written. Returns (table_name,
-    outcome, row_count, share), counted from the written folders.
+    Usable rows go to ``shelf=ok/outcome=ok``, and all others to ``shelf=quarantine``, in one
+    folder per outcome. The columns of all tables are checked before anything is written. Returns
+    (table_name, outcome, row_count, share), counted from the written folders.
     """
     checked = {
         name: require_columns(spark.read.parquet(path), DELIVERY_COLUMNS, name)
@@ -30,10 +31,11 @@ def validate_tables(spark: SparkSession, tables: Mapping[str, str], output_path:
         # A row's place in its file is the same on every read, also after a task is retried.
         place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
         judged = with_outcome(checked[name].withColumn(_ROW_ID, place), _ROW_ID).drop(_ROW_ID)
-        sound, folder = F.col("outcome") == OK, folder_name(name)
-        passed = write_stage(judged.where(sound).drop("outcome"), f"{output_path}/ok/{folder}")
-        held = write_stage(judged.where(~sound), f"{output_path}/quarantine/{folder}")
-        return name, held.select("outcome").union(passed.select(F.lit(OK)))
+        shelf = F.when(F.col("outcome") == OK, OK).otherwise("quarantine")
+        shelved = judged.withColumn(_SHELF, shelf)
+        path = f"{output_path}/validated/{folder_name(name)}"
+        shelved.write.partitionBy(_SHELF, "outcome").parquet(path, mode="overwrite")
+        return name, spark.read.schema(shelved.schema).parquet(path).select("outcome")
 
     outcomes = stack(dict(run_each(spark, sort_out, checked)), "table_name")
     counts = outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))

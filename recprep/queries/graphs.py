@@ -9,7 +9,7 @@ from recprep.graph.convolution import spread_rating_profiles
 from recprep.graph.like_graph import LikeGraph
 from recprep.graph.walks import walk_recommendations
 from recprep.operators import cooccurrence, similarity
-from recprep.operators.indexing import index_and_bin, index_domain
+from recprep.operators.indexing import basket_entries, build_dictionary, encode_users, index_domain
 from recprep.operators.interactions import distinct_likes
 from recprep.operators.similar_pairs import similar_user_pairs
 from recprep.queries import tables
@@ -22,7 +22,9 @@ def _like_graph(spark: SparkSession, data_dir: str) -> LikeGraph:
 
 def item_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's item graph as an edge list, weighted by the users who like both ends."""
-    users, _ = index_and_bin(tables.baskets(spark, data_dir), STANDARD)
+    dense = tables.baskets(spark, data_dir)
+    products = build_dictionary(basket_entries(dense, STANDARD.domains, customers=False))
+    users = encode_users(dense, products, STANDARD.domains)
     baskets = cooccurrence.baskets_by_domain(users, STANDARD.domains, indexed=True)
     return cooccurrence.item_edges(spread(materialize(baskets)), "items", by=["domain"])
 

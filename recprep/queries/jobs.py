@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recprep.config import BOOKS, CUSTOMER, MUSIC, PRUNED, STANDARD
 from recprep.operators import training
-from recprep.operators.indexing import index_and_bin
 from recprep.plans import category_pair, dataset, training_set
 from recprep.plans.jobs import run_job
 from recprep.plans.settings import Settings
 from recprep.queries import tables
-from recprep.runtime import materialize, new_folder, spread
+from recprep.runtime import new_folder
 from recprep.sources.reviews import CATEGORY, stack, write_store
 from recprep.sources.stages import write_stage
 
@@ -20,6 +19,7 @@ def _settings(spark: SparkSession, data_dir: str, label: str) -> Settings:
         inputs=tables.domain_paths(data_dir),
         store_path=tables.path(data_dir, "raw_reviews"),
         requests_path=tables.path(data_dir, "domain_pairs"),
+        changes_path=tables.path(data_dir, "review_changes"),
         source_domain=tables.SOURCE_CATEGORY,
         target_domain=tables.TARGET_CATEGORY,
     )
@@ -61,14 +61,36 @@ def holdout_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_resplit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the train/test triplets with a fold each; returns how every like spreads over them."""
-    users, dictionary = index_and_bin(tables.baskets(spark, data_dir, PRUNED), PRUNED)
-    samples = spread(materialize(training.draw_samples(users, dictionary.sizes, PRUNED)))
+    baskets = tables.baskets(spark, data_dir, PRUNED)
+    samples, dictionary = training.sample_one_domain(baskets, BOOKS, PRUNED)
     triplets = training.resplit_train_test(training.make_triplets(samples, BOOKS, PRUNED), PRUNED)
     counts = training.split_spread(write_stage(triplets, new_folder(spark, "resplit")), PRUNED)
     named = dictionary.decode(dictionary.decode(counts, BOOKS.item, "positive"), CUSTOMER, "user")
     return named.withColumnsRenamed({"user": "customer_id", "positive": "product_id"})
 
 
+def saved_resplit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the training set, and from it the train/test table with a new fold per triplet."""
+    settings = _settings(spark, data_dir, "saved-resplit")
+    run_job(spark, "training_set", settings)
+    return run_job(spark, "resplit", settings)
+
+
+def saved_dataset_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the pruned users and graphs; returns their coverage, density and degrees as saved."""
+    settings = _settings(spark, data_dir, "saved-report")
+    dataset.save_indexed_users(tables.domain_reviews(spark, data_dir), settings.output_path, PRUNED)
+    run_job(spark, "item_graphs", settings)
+    return run_job(spark, "report", settings)
+
+
+def samples_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the samples and refresh them with the change log; returns them as product ids."""
+    settings = _settings(spark, data_dir, "live-samples")
+    run_job(spark, "live_samples", settings)
+    return run_job(spark, "refresh", settings).traced()
+
+
 def category_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the reviews out as a store by category, and extract the source category from it."""
     folder = new_folder(spark, "extract")

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recprep.config import BOOKS, MUSIC, PRUNED, STANDARD
+from recprep.config import BOOKS, MUSIC, PRUNED, STANDARD, Domain
 from recprep.functions.folds import subset_of_bin, user_bin
-from recprep.operators import baskets, indexing, interactions, training
+from recprep.operators import baskets, indexing, interactions, negatives, training
 from recprep.plans.dataset import save_vocabularies
 from recprep.queries import tables
 from recprep.runtime import materialize, new_folder, spread
@@ -51,6 +51,11 @@ def cross_domain_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.cross_domain_baskets(tables.domain_reviews(spark, data_dir), STANDARD.domains)
 
 
+def cross_domain_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per like of everybody who is positive in both domains, for accounts of any size."""
+    return baskets.cross_domain_likes(tables.domain_reviews(spark, data_dir), STANDARD.domains)
+
+
 def dense_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who like 12 to 55 books and 9 to 33 music products, and how many."""
     counts = baskets.like_counts(distinct_interactions(spark, data_dir), STANDARD.domains)
@@ -107,14 +112,21 @@ def negatives_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.sample_all_customers(reviews, MUSIC, STANDARD.seed)
 
 
+def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many random unliked music products as a customer likes, in one row each."""
+    reviews = tables.reviews(spark, data_dir, "music_reviews")
+    return negatives.negative_rows(reviews, MUSIC, STANDARD.seed)
+
+
 def negative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dense user's positives and equally many negatives in both domains."""
     users, dictionary = indexing.index_and_bin(tables.baskets(spark, data_dir), STANDARD)
     return training.draw_samples(users, dictionary.sizes, STANDARD)
 
 
-def _stored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(materialize(negative_samples(spark, data_dir)))
+def _triplets_of(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
+    samples, _ = training.sample_one_domain(tables.baskets(spark, data_dir), domain, STANDARD)
+    return training.make_triplets(samples, domain, STANDARD)
 
 
 def positive_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,16 +137,16 @@ def positive_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user, liked book, sampled unliked book), with the user's bin and the like's split."""
-    return training.make_triplets(_stored_samples(spark, data_dir), BOOKS, STANDARD)
+    return _triplets_of(spark, data_dir, BOOKS)
 
 
 def music_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`triplets`, in the target domain."""
-    return training.make_triplets(_stored_samples(spark, data_dir), MUSIC, STANDARD)
+    return _triplets_of(spark, data_dir, MUSIC)
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set of the pruned dataset, computed without saving any stage."""
     users, dictionary = indexing.index_and_bin(tables.baskets(spark, data_dir, PRUNED), PRUNED)
-    samples = spread(materialize(training.draw_samples(users, dictionary.sizes, PRUNED)))
-    return training.attach_target(training.make_triplets(samples, BOOKS, PRUNED), samples, PRUNED)
+    samples = training.draw_samples(users, dictionary.sizes, PRUNED, carry=[BOOKS.ids])
+    return training.make_training_set(spread(materialize(samples)), PRUNED)

@@ -41,15 +41,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Folders(dict):
+    """Only a test that asks for the "sample" tables needs TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     awkward = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
-    return {
-        "awkward": awkward,
-        "as_if_large": awkward,
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-    }
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return Folders(awkward=awkward, as_if_large=awkward, empty=empty)
 
 
 @pytest.fixture(scope="session", autouse=True)

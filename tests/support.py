@@ -25,6 +25,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# A like's split, in SQL.
+SPLIT = "('0x' || md5('split|1|' || customer_id || '|' || product_id)[:15])::BIGINT % 10"
+
 TINY = DatasetSpec(Domain("books", "book", 2, 3), Domain("music", "music", 1, 2))
 
 # Each customer's book and music reviews as product:stars, where "?" is null.

@@ -13,7 +13,7 @@ from recprep.queries import tables
 from recprep.queries.tables import SOURCE_CATEGORY, TARGET_CATEGORY
 from recprep.runtime import literal_rows
 from recprep.sources.files import folder_name
-from recprep.sources.reviews import read_category, write_store
+from recprep.sources.reviews import read_category, read_store, write_store
 from recprep.sources.schemas import RATING_SCHEMA, SchemaError
 from tests.shop import ODD_CATEGORIES
 from tests.support import TINY, ask, assert_valid_negatives, rows
@@ -32,14 +32,40 @@ def test_every_category_comes_back_from_the_store_unchanged(spark, folder, tmp_p
         assert rows(read_category(spark, str(tmp_path), category)) == expected
 
 
-def test_other_categories_are_not_read_and_numeric_names_stay_text(spark, tmp_path):
+def test_numeric_category_names_stay_text(spark, tmp_path):
     reviews = [("a", "b", 5, "007"), ("c", "d", 5, "7")]
     schema = f"{RATING_SCHEMA}, product_category string"
     write_store(literal_rows(spark, reviews, schema), str(tmp_path), "append")
-    for file in (tmp_path / "product_category=7").glob("*.parquet"):
+    assert rows(read_category(spark, str(tmp_path), "007")) == [("a", "b", 5)]
+    assert rows(read_store(spark, str(tmp_path))) == reviews
+
+
+def test_an_earlier_category_lends_neither_its_columns_nor_its_defects(spark, tmp_path):
+    full = literal_rows(spark, [("a", "b", 5, "text")], f"{RATING_SCHEMA}, review_body string")
+    for category, absent in [("Apps", "review_body"), ("Music", "none"), ("Toys", "star_rating")]:
+        full.drop(absent).write.parquet(f"{tmp_path}/product_category={category}")
+    assert rows(read_category(spark, str(tmp_path), "Music")) == rows(full)
+    with pytest.raises(SchemaError, match="star_rating is missing"):
+        read_category(spark, str(tmp_path), "Toys")
+    for file in (tmp_path / "product_category=Apps").glob("*.parquet"):
         # Deliberately corrupted for the test: reading this file would fail.
         file.write_bytes(b"not parquet")
-    assert rows(read_category(spark, str(tmp_path), "007")) == [("a", "b", 5)]
+    assert rows(read_category(spark, str(tmp_path), "Music")) == rows(full)
+    assert rows(read_category(spark, str(tmp_path), "Unknown")) == []
+
+
+def test_requested_pairs_share_one_extract_of_each_category(spark, tmp_path):
+    reviews = [("a", "b", 5, category) for category in "WXYZ"]
+    store = literal_rows(spark, reviews, f"{RATING_SCHEMA}, product_category string")
+    write_store(store, f"{tmp_path}/store")
+    layout = "pair_id long, source_domain string, target_domain string, minimum_reviews int"
+    pairs = [(1, "X", "Y", 1, 0), (2, "Z", "X", 1, 0), (3, "W", "unknown", 1, 0)]
+    literal_rows(spark, pairs, f"{layout}, maximum_reviews int").write.parquet(f"{tmp_path}/pairs")
+    paths = {"store_path": f"{tmp_path}/store", "requests_path": f"{tmp_path}/pairs"}
+    run_job(spark, "pairs", output_path=f"{tmp_path}/out", **paths)
+    assert names_in(tmp_path / "out") == {"categories", "pair_1", "pair_2", "pair_report"}
+    assert names_in(tmp_path / "out/categories") == set("XYZ")
+    assert names_in(tmp_path / "out/pair_2") == {"ZX"}
 
 
 def test_no_category_name_can_leave_or_share_a_folder():
@@ -137,8 +163,8 @@ def test_the_command_line_combines_a_settings_file_with_options(spark, folder, t
 def test_validation_keeps_every_row_and_passes_first_deliveries(spark, folder, tmp_path):
     path = tables.path(folder, "raw_reviews")
     validate_tables(spark, {"raw": path}, str(tmp_path))
-    passed = spark.read.parquet(f"{tmp_path}/ok/raw")
-    held = spark.read.parquet(f"{tmp_path}/quarantine/raw").drop("outcome")
+    passed = spark.read.parquet(f"{tmp_path}/validated/raw/shelf=ok/outcome=ok")
+    held = spark.read.parquet(f"{tmp_path}/validated/raw/shelf=quarantine").drop("outcome")
     assert rows(passed.union(held)) == rows(spark.read.parquet(path))
     first_deliveries = """
         SELECT review_id, min(loaded_at) FROM raw_reviews

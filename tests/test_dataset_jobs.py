@@ -7,11 +7,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
+from recprep.operators.baskets import dense_baskets
+from recprep.operators.indexing import index_and_bin
+from recprep.operators.training import split_positives
 from recprep.plans import dataset, training_set
 from recprep.queries.definitions import definition
+from recprep.runtime import literal_rows, materialize
 from recprep.sources.schemas import SchemaError
 from tests.support import (
+    RATINGS,
+    SPLIT,
     TINY,
     ask,
     assert_matches_sql,
@@ -122,7 +129,8 @@ def test_the_dataset_holds_the_indexed_users(query, result, folder):
 @query_on(["triplets", "music_triplets", "training_set_job", "training_dataset"], "awkward")
 def test_triplets_agree_with_the_likes(query, result, folder):
     term = "pruned_likes" if query.startswith("training") else "dense_likes"
-    baskets, catalogue = encoded(liked(folder, "music" if "music" in query else "books", term))
+    domain = "music" if "music" in query else "books"
+    baskets, catalogue = encoded(liked(folder, domain, term))
     bins = dict(ask(folder, "FROM bins"))
     negatives = {user: sorted(n) for user, n in grouped(rows(result, "user", "negative")).items()}
     expected = []
@@ -135,7 +143,11 @@ def test_triplets_agree_with_the_likes(query, result, folder):
         ]
     assert rows(result, "user", "positive", "negative_rank", "negative", "bin") == expected
     splits = set(rows(result, "user", "positive", "split"))
-    assert len(splits) == sum(map(len, baskets.values()))
+    as_in_the_models = f"""
+        SELECT dense_rank() OVER (ORDER BY customer_id), dense_rank() OVER (ORDER BY product_id),
+               {SPLIT}
+        FROM {term} WHERE domain = '{domain}'"""
+    assert splits == set(ask(folder, as_in_the_models))
     assert {split for *_, split in splits} == set(range(10))
 
 
@@ -165,3 +177,39 @@ def test_resplitting_spreads_each_like_over_the_folds(query, result, folder):
     assert counts.sum(axis=1).tolist() == result["triplets"].to_pylist()
     assert counts.sum(axis=0) / counts.sum() == pytest.approx([0.1] * 10, abs=0.01)
     assert counts.var() == pytest.approx(0.9 * counts.mean(), rel=0.1)
+
+
+def test_a_new_product_moves_no_other_likes_split(spark):
+    def splits(reviews) -> set[tuple]:
+        users, _ = index_and_bin(materialize(dense_baskets(reviews, TINY.domains)), TINY)
+        likes = split_positives(users, TINY.source, TINY)
+        return set(rows(likes, "customer_id", "product_id", "split"))
+
+    first_in_order = literal_rows(spark, [("books", "2", "a0", 5)], RATINGS)
+    assert splits(tiny_reviews(spark)) < splits(tiny_reviews(spark).union(first_in_order))
+
+
+def test_the_saved_resplit_changes_nothing_but_the_split(spark, unbroken):
+    base, stages = unbroken
+    saved, before = stages["training_set"].rows, data_files(stages["training_set"].path)
+    resplit = training_set.export_resplit(spark, str(base), TINY).toArrow()
+    assert rows(resplit.drop_columns("split")) == rows(saved.drop("split", "subset"))
+    assert rows(training_set.export_resplit(spark, str(base), TINY)) == rows(resplit)
+    assert data_files(stages["training_set"].path) == before
+
+
+@query_on("saved_resplit_job", "awkward")
+def test_the_saved_resplit_keeps_all_rows_outside_the_validation_bin(query, result, folder):
+    total = "SELECT sum(triplets) FROM pruned_triplet_counts NATURAL JOIN bins WHERE bin <> 0"
+    assert [(len(result),)] == ask(folder, total)
+    assert np.bincount(result["split"]) / len(result) == pytest.approx([0.1] * 10, abs=0.01)
+
+
+@pytest.mark.parametrize("job", [training_set.export_resplit, dataset.report_dataset])
+def test_a_job_on_saved_folders_names_what_is_missing(spark, tmp_path, job):
+    with pytest.raises(AnalysisException, match="Path does not exist"):
+        job(spark, str(tmp_path))
+    for name in (training_set.TRAINING_SET_FOLDER, dataset.INDEXED_USERS_FOLDER):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}")
+    with pytest.raises(SchemaError, match="is missing"):
+        job(spark, str(tmp_path))

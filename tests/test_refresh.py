@@ -8,10 +8,12 @@ from recprep.operators.baskets import dense_baskets
 from recprep.operators.changes import apply_changes, winning_changes
 from recprep.operators.cooccurrence import baskets_by_domain, item_edges
 from recprep.plans import refresh
+from recprep.plans.jobs import run_job
+from recprep.plans.settings import JobError, Settings
 from recprep.queries import tables
 from recprep.queries.definitions import definition
 from recprep.runtime import literal_rows
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, liked, query_on, rows
 
 DOMAINS = STANDARD.domains
 
@@ -61,3 +63,32 @@ def test_indexes_never_move_and_are_never_used_again(spark, tmp_path):
 def test_a_dataset_with_popularity_pruning_cannot_be_refreshed_by_customer(spark, tmp_path):
     with pytest.raises(ValueError, match="popularity pruning"):
         refresh.basket_table(spark, str(tmp_path), PRUNED.domains)
+
+
+@query_on("samples_refresh_job", "as_if_large", "sample")
+def test_refreshed_samples_keep_as_many_old_negatives_as_possible(query, result, folder):
+    for domain in ("books", "music"):
+        before, after = (liked(folder, domain, f"{when}dense_likes") for when in ("", "changed_"))
+        catalogue = set().union(*after.values())
+        found = [row[1:] for row in rows(result) if row[0] == domain]
+        assert [row[:2] for row in found] == [(who, sorted(after[who])) for who in sorted(after)]
+        for who, positives, old, negatives, count in found:
+            allowed = catalogue - after[who]
+            assert count == len(negatives) == min(len(positives), len(allowed))
+            assert negatives == sorted(allowed.intersection(negatives))
+            assert len(set(old) & set(negatives)) == min(len(allowed.intersection(old)), count)
+            assert bool(old) == (who in before) and before.get(who, set()).isdisjoint(old)
+
+
+def test_refreshing_samples_moves_no_index_and_a_second_time_nothing(spark, folder, tmp_path):
+    changes = tables.path(folder, "review_changes")
+    settings = Settings(str(tmp_path), inputs=tables.domain_paths(folder), changes_path=changes)
+    with pytest.raises(JobError, match="no samples"):
+        run_job(spark, "refresh", settings)
+    for job in ("live_samples", "refresh", "refresh"):
+        live = run_job(spark, job, settings)
+    first, refreshed, again = (rows(live.samples.read(version)) for version in range(3))
+    assert first != refreshed == again and live.samples.changed_keys(since=1).size == 0
+    assert set(rows(live.dictionaries.read(0))) < set(rows(live.dictionaries.read()))
+    fixed = {who: (index, bin_) for who, index, *_, bin_ in first}
+    assert all(fixed.get(who, (index, bin_)) == (index, bin_) for who, index, *_, bin_ in again)
