@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet, for tables that jobs keep current."""
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -11,11 +12,16 @@ from recprep.operators.skew import join_lookup
 from recprep.runtime import Measured, guard_unions, literal_rows, measure
 from recprep.sources import files
 
+BUCKETS_SETTING = "spark.recprep.tableBuckets"
+DEFAULT_BUCKETS = 8
+COMPACT_EVERY = 8
+
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
 _COMMIT = re.compile(rf"(\d+)-({_SNAPSHOT}|{_DELTA})")
 _DELETED = "_deleted"
 _VERSION = "_version"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
@@ -23,9 +29,12 @@ class KeyedTable:
 
     A merge writes only the changed rows, into a new folder, and then a marker that makes the
     version visible. A stop before the marker leaves the table as it was, and committing a
-    version a second time does nothing, so a replayed streaming batch is harmless. Every
-    ``compact_every`` deltas are folded into a new snapshot. One writer at a time is assumed, and
-    keys must not be null. Old versions stay until a retention policy takes them.
+    version a second time does nothing, so a replayed streaming batch is harmless. One writer at a
+    time is assumed, and keys must not be null.
+
+    The snapshot is partitioned into buckets by the first key, and a read for some keys opens only
+    theirs. Every ``compact_every`` deltas are folded into the buckets that they touch. Versions
+    stay readable back to the snapshot before the last.
     """
 
     def __init__(
@@ -34,15 +43,16 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_every: int = 8,
+        compact_every: int | None = None,
     ):
         guard_unions(spark)
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = schema
-        self._compact_every = compact_every
+        self._compact_every = compact_every or COMPACT_EVERY
         self._empty = literal_rows(spark, [], schema)
+        self._made_here: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -56,10 +66,16 @@ class KeyedTable:
         the versions are combined.
         """
         snapshot, deltas = self._live(as_of)
-        rows = self._empty if snapshot is None else self._scan(_SNAPSHOT, [snapshot], only)
+        count, buckets = self._buckets(snapshot)
+        if buckets and only is not None and self.keys[0] in only.rows.columns:
+            buckets = {n: buckets[n] for n in self._touched(only.rows, count) if n in buckets}
+        return self._combine(list(buckets.values()), deltas, only)
+
+    def _combine(self, buckets: list[str], deltas: list[int], only: Measured | None) -> DataFrame:
+        rows = self._open(buckets, self._schema, only) if buckets else self._empty
         if deltas:
-            changes = self._scan(_DELTA, deltas, only)
-            if snapshot is not None:
+            changes = self._changes(deltas, only)
+            if buckets:
                 rows = join_lookup(rows, measure(changes.select(self.keys)), self.keys, "left_anti")
             stands = ~F.col(_DELETED)
             if len(deltas) > 1:
@@ -71,13 +87,13 @@ class KeyedTable:
     def changed_keys(self, since: int) -> Measured:
         """The keys that merges after version ``since`` have touched, possibly repeated."""
         later = [version for version, kind in self._commits() if version > since and kind == _DELTA]
-        return measure((self._scan(_DELTA, later) if later else self._empty).select(self.keys))
+        return measure((self._changes(later) if later else self._empty).select(self.keys))
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Save the starting rows. Here a key may have several rows."""
         if self.version >= 0:
             raise FileExistsError(f"{self.path} already holds a table")
-        self._commit(rows.select(self._empty.columns), version, _SNAPSHOT)
+        self._write_snapshot(rows.select(self._empty.columns), version, *self._buckets(None))
 
     def merge(
         self, changes: DataFrame, deleted: Column | bool = False, version: int | None = None
@@ -91,10 +107,14 @@ class KeyedTable:
         if version > latest:
             flag = F.coalesce(F.lit(deleted), F.lit(False)).alias(_DELETED)
             stamp = F.lit(version).cast("long").alias(_VERSION)
-            self._commit(changes.select(*self._empty.columns, flag, stamp), version, _DELTA)
+            name = _commit_name(version, _DELTA)
+            delta = changes.select(*self._empty.columns, flag, stamp)
+            delta.write.parquet(f"{self.path}/{name}", mode="overwrite")
+            files.write_text(self.spark, f"{self.path}/commits/{name}", "")
+            self._made_here.add(name)
             if len(self._live(version)[1]) >= self._compact_every:
-                self._commit(self.read(version), version, _SNAPSHOT)
-        return self._scan(_DELTA, [version]).where(~F.col(_DELETED)).select(self._empty.columns)
+                self._compact(version)
+        return self._changes([version]).where(~F.col(_DELETED)).select(self._empty.columns)
 
     def add(self, amounts: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
         """Merge amounts into a table of counters. Missing keys and columns count as 0.
@@ -108,12 +128,27 @@ class KeyedTable:
         both = stored.unionByName(added.rows, allowMissingColumns=True)
         self.merge(both.groupBy(self.keys).agg(*sums), deleted, version)
 
-        written, moves = self._scan(_DELTA, [version]), []
+        written, moves = self._changes([version]), []
         for name in amounts.drop(*self.keys).columns:
             moves.append((written[name] - added.rows[name]).alias(f"old_{name}"))
             moves.append(written[name].alias(f"new_{name}"))
         return written.join(added.lookup, self.keys).select(*self.keys, *moves)
 
+    def superseded(self) -> list[str]:
+        """The folders under ``path`` that no readable version needs.
+
+        A table removes those that it wrote itself. The ones that earlier runs left, if they are
+        still there, are for a retention job to take.
+        """
+        commits = self._commits()
+        snapshots = [version for version, kind in commits if kind == _SNAPSHOT]
+        if len(snapshots) < 2:
+            return []
+        listed = [set(self._buckets(version)[1].values()) for version in snapshots]
+        folded = (version for version, kind in commits if kind == _DELTA)
+        deltas = {_commit_name(version, _DELTA) for version in folded if version <= snapshots[-2]}
+        return sorted(deltas.union(*listed[:-2]).difference(*listed[-2:]))
+
     def _commits(self) -> list[tuple[int, str]]:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return [(int(found[1]), found[2]) for found in map(_COMMIT.fullmatch, names) if found]
@@ -124,19 +159,57 @@ class KeyedTable:
         snapshot = max((version for version, kind in commits if kind == _SNAPSHOT), default=None)
         return snapshot, [v for v, _ in commits if snapshot is None or v > snapshot]
 
-    def _scan(self, kind: str, versions: list[int], only: Measured | None = None) -> DataFrame:
-        marks = f", {_DELETED} boolean, {_VERSION} bigint" if kind == _DELTA else ""
-        folders = (f"{self.path}/{_commit_name(version, kind)}" for version in versions)
-        rows = self.spark.read.schema(self._schema + marks).parquet(*folders)
+    def _buckets(self, snapshot: int | None) -> tuple[int, dict[str, str]]:
+        """The number of buckets, and the folder of each that has rows in a snapshot."""
+        if snapshot is None:
+            return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), {}
+        marker = f"{self.path}/commits/{_commit_name(snapshot, _SNAPSHOT)}"
+        count, folders = json.loads(files.read_text(self.spark, marker))
+        return count, folders
+
+    def _bucket(self, count: int) -> Column:
+        key = F.col(self.keys[0]).cast(self._empty.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(count)).alias(_BUCKET)
+
+    def _touched(self, keys: DataFrame, count: int) -> list[str]:
+        return [str(row[0]) for row in keys.select(self._bucket(count)).distinct().collect()]
+
+    def _changes(self, versions: list[int], only: Measured | None = None) -> DataFrame:
+        layout = f"{self._schema}, {_DELETED} boolean, {_VERSION} bigint"
+        return self._open([_commit_name(version, _DELTA) for version in versions], layout, only)
+
+    def _open(self, folders: list[str], schema: str, only: Measured | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
         if only is None:
             return rows
         given = [key for key in self.keys if key in only.rows.columns]
         return join_lookup(rows, only, given, "left_semi")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = _commit_name(version, kind)
-        rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
-        files.write_text(self.spark, f"{self.path}/commits/{name}", "")
+    def _compact(self, version: int) -> None:
+        snapshot, deltas = self._live(version)
+        count, buckets = self._buckets(snapshot)
+        touched = self._touched(self._changes(deltas), count)
+        stale = [buckets.pop(number) for number in touched if number in buckets]
+        self._write_snapshot(self._combine(stale, deltas, None), version, count, buckets)
+        for name in self._made_here.intersection(self.superseded()):
+            file_system, location = files.locate(self.spark, f"{self.path}/{name}")
+            file_system.delete(location, True)
+            self._made_here.remove(name)
+
+    def _write_snapshot(
+        self, rows: DataFrame, version: int, count: int, untouched: dict[str, str]
+    ) -> None:
+        name = _commit_name(version, _SNAPSHOT)
+        arranged = rows.select("*", self._bucket(count)).hint("rebalance", _BUCKET)
+        arranged.write.partitionBy(_BUCKET).parquet(f"{self.path}/{name}", mode="overwrite")
+        written = {
+            folder.removeprefix(f"{_BUCKET}="): f"{name}/{folder}"
+            for folder in files.list_names(self.spark, f"{self.path}/{name}")
+            if folder.startswith(_BUCKET)
+        }
+        listing = json.dumps([count, untouched | written])
+        files.write_text(self.spark, f"{self.path}/commits/{name}", listing)
+        self._made_here.update(written.values())
 
 
 def _commit_name(version: int, kind: str) -> str:

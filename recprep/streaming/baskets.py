@@ -6,64 +6,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.config import Domain
-from recprep.functions.columns import all_of
-from recprep.operators.baskets import basket_columns, basket_likes, with_counts, within_bands
-from recprep.operators.interactions import like_rows
-from recprep.operators.skew import top_k
+from recprep.operators.baskets import basket_columns, like_counts, with_counts, within_bands
+from recprep.operators.interactions import LIKE_KEY, like_rows
 from recprep.plans.refresh import basket_table, edge_table, refresh_edges
-from recprep.runtime import measure
+from recprep.runtime import Measured, measure
+from recprep.sources import files
+from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import RATING_SCHEMA
 from recprep.streaming.job import TableStreamJob
 
 
-def grow_baskets(baskets: DataFrame, new_likes: DataFrame, domains: Sequence[Domain]) -> DataFrame:
-    """Add like rows to baskets, holding no more per customer than it takes to apply the bands.
+class DenseUserStream(TableStreamJob):
+    """Upsert customers while they are dense, and delete them once they outgrow a band.
 
-    Likes only ever accumulate, so whoever has more than all upper bounds together can never be
-    dense again. One like beyond that total is kept as proof, which bounds a bulk account's state
-    and its share of the shuffle. Everybody else's baskets are whole.
+    Every like is stored in a row of its own, next to exact counts per customer, and baskets are
+    gathered only for those inside the bands. The job can therefore be restarted with other bands:
+    its next batch then judges all customers again.
     """
-    proof = sum(domain.max_likes for domain in domains) + 1
-    likes = basket_likes(baskets, domains).unionByName(new_likes).distinct()
-    held = top_k(likes, ["customer_id"], ["product_id", "domain"], proof)
-    return with_counts(held.groupBy("customer_id").agg(*basket_columns(domains)), domains)
 
-
-class _BasketStream(TableStreamJob):
     schema = RATING_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, domains: Sequence[Domain]):
         super().__init__(spark, folder)
         self.domains = domains
-        self.baskets = basket_table(spark, f"{folder}/baskets", domains)
+        like = ", ".join(f"{name} string" for name in LIKE_KEY)
+        self.likes = KeyedTable(spark, f"{folder}/likes", like, LIKE_KEY)
+        counted = ", ".join(["customer_id string", *(f"{d.count} bigint" for d in domains)])
+        self.counts = KeyedTable(spark, f"{folder}/counts", counted, ["customer_id"])
+        self.users = basket_table(spark, f"{folder}/dense_users", domains)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return like_rows(rows)
 
-    def _grow(self, batch: DataFrame, version: int) -> DataFrame:
-        customers = measure(batch.select("customer_id").distinct())
-        stored = self.baskets.read(version - 1, only=customers)
-        return self.baskets.merge(grow_baskets(stored, batch, self.domains), version=version)
-
-
-class DenseUserStream(_BasketStream):
-    """Upsert customers while they are dense, and delete them once they outgrow a band."""
-
-    def __init__(self, spark: SparkSession, folder: str, domains: Sequence[Domain]):
-        super().__init__(spark, folder, domains)
-        self.users = basket_table(spark, f"{folder}/dense_users", domains)
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        active = all_of(F.col(domain.count) >= domain.min_likes for domain in self.domains)
-        outgrown = ~all_of(F.col(domain.count) <= domain.max_likes for domain in self.domains)
-        changed = self._grow(batch, version).where(active | outgrown)
-        self.users.merge(changed, deleted=~within_bands(self.domains), version=version)
+        arrived = measure(batch.distinct())
+        known = self.likes.read(version - 1, only=arrived)
+        new = self.likes.merge(arrived.rows.join(known, LIKE_KEY, "left_anti"), version=version)
+        moved = self.counts.add(like_counts(new, self.domains), version)
+        if self.users.version >= version:
+            return
+        judged = self._judge_all(version) if self._bands_changed(version) else self._judge(moved)
+        dense = Measured(judged.rows.where("dense"), judged.size)
+        likes = self.likes.read(version, only=dense)
+        baskets = likes.groupBy("customer_id").agg(*basket_columns(self.domains))
+        leaving = judged.rows.where(~F.col("dense"))
+        changes = with_counts(baskets, self.domains).unionByName(leaving, allowMissingColumns=True)
+        self.users.merge(changes, deleted=~F.col("dense"), version=version)
+
+    def _judge(self, moved: DataFrame) -> Measured:
+        """(customer_id, dense) of the customers with new likes who are or were dense."""
+        before, now = (within_bands(self.domains, prefix) for prefix in ("old_", "new_"))
+        return measure(moved.where(before | now).select("customer_id", now.alias("dense")))
+
+    def _judge_all(self, version: int) -> Measured:
+        now = self.counts.read(version).where(within_bands(self.domains))
+        verdicts = now.select("customer_id", F.lit(True).alias("dense")).union(
+            self.users.read().select("customer_id", F.lit(False))
+        )
+        return measure(verdicts.groupBy("customer_id").agg(F.max("dense").alias("dense")))
+
+    def _bands_changed(self, version: int) -> bool:
+        """Note the bands of this version, and tell whether the one before may have had others."""
+        folder = f"{self.folder}/bands"
+        bands = ",".join(f"{d.name}:{d.min_likes}-{d.max_likes}" for d in self.domains)
+        notes = [name for name in files.list_names(self.spark, folder) if name.isdigit()]
+        latest = files.read_text(self.spark, f"{folder}/{notes[-1]}") if notes else "0 none"
+        since, noted = latest.split()
+        if noted != bands:
+            files.write_text(self.spark, f"{folder}/{len(notes):06d}", f"{version} {bands}")
+        return version > 1 and (noted != bands or int(since) == version)
 
     def result(self) -> DataFrame:
         return self.users.read()
 
 
-class ItemEdgeStream(_BasketStream):
+class ItemEdgeStream(DenseUserStream):
     """Keep (domain, src, dst, weight) current, withdrawing customers who outgrow a band."""
 
     def __init__(self, spark: SparkSession, folder: str, domains: Sequence[Domain]):
@@ -71,8 +88,8 @@ class ItemEdgeStream(_BasketStream):
         self.edges = edge_table(spark, f"{folder}/edges")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._grow(batch, version)
-        refresh_edges(self.edges, self.baskets, self.domains)
+        super().apply(batch, version)
+        refresh_edges(self.edges, self.users, self.domains)
 
     def result(self) -> DataFrame:
         return self.edges.read()

@@ -1,13 +1,15 @@
-"""Append-only streams. Spark's file sink commits each batch's files exactly once."""
+"""Append-only streams, which commit each batch's files exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from recprep.operators.interactions import is_positive, supports_like
+from recprep.sources.files import list_names
 from recprep.sources.reviews import CATEGORY, read_store
 from recprep.sources.schemas import CATEGORY_REVIEW_SCHEMA, RATING_SCHEMA
-from recprep.streaming.job import StreamJob
+from recprep.sources.stages import is_written, write_stage
+from recprep.streaming.job import StreamJob, TableStreamJob, first_sightings
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -44,18 +46,27 @@ def ingest_report(store: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
-class LikeFeed(StreamJob):
-    """Announce each like of one domain once, in the batch that first brings it.
+class LikeFeed(TableStreamJob):
+    """Announce each like of one domain once, in the folder of the batch that first brings it.
 
     The state holds one key per like, so no customer or product makes a hot spot in it.
     """
 
     schema = RATING_SCHEMA
+    output_mode = "update"
+    stateful = True
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        likes = rows.where(supports_like()).select("customer_id", "product_id").dropDuplicates()
-        return likes.writeStream.format("parquet").option("path", f"{self.folder}/likes")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        likes = first_sightings(rows.where(supports_like()), ["customer_id", "product_id"])
+        return likes.where("is_new").drop("is_new")
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        path = f"{self.folder}/likes/{version:010d}"
+        if not is_written(self.spark, path):
+            write_stage(batch, path)
 
     def result(self) -> DataFrame:
+        feed = f"{self.folder}/likes"
+        batches = (f"{feed}/{name}" for name in list_names(self.spark, feed))
         reader = self.spark.read.schema("customer_id string, product_id string")
-        return reader.parquet(f"{self.folder}/likes")
+        return reader.parquet(*(path for path in batches if is_written(self.spark, path)))

@@ -7,7 +7,7 @@ from recprep.config import DatasetSpec
 from recprep.operators.baskets import in_domain
 from recprep.operators.interactions import LIKE, supports_like
 from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, measure
+from recprep.runtime import Measured, materialize, measure
 from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import RATING_SCHEMA
 from recprep.streaming.job import TableStreamJob
@@ -61,9 +61,10 @@ class FollowupStream(TableStreamJob):
             .groupBy("customer_id", (F.col("period") + F.col("offset")).alias("period"))
             .agg((F.max("offset") >= 0).alias("due"))
         )
-        sources = self.events.read(version, only=nearby)
-        targets = self.events.read(version, only=Measured(nearby.rows.where("due"), nearby.size))
-        self.matches.merge(self._match(sources, targets), version=version)
+        events = materialize(self.events.read(version, only=nearby))
+        due = Measured(nearby.rows.where("due"), nearby.size)
+        targets = join_lookup(events, due, _SLOT, "left_semi")
+        self.matches.merge(self._match(events, targets), version=version)
 
     def _match(self, sources: DataFrame, targets: DataFrame) -> DataFrame:
         offers = (

@@ -55,11 +55,29 @@ def test_merges_replace_and_delete_whole_keys_across_a_compaction(table):
     for changes, _ in states:
         merge(table, changes)
     assert [rows(table.read(as_of=n)) for n in range(1, 5)] == [state for _, state in states]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles() if "delta" in file}) == 1
     assert rows(table.changed_keys(since=2).rows) == [("b",), ("c",), ("x",)]
     assert rows(table.read(only=table.changed_keys(since=3))) == [("b", 8)]
 
 
+def test_one_key_touches_one_bucket_and_superseded_versions_go(spark, tmp_path):
+    def folders_of(frame) -> set[str]:
+        return {"/".join(Path(file).parts[-3:-1]) for file in frame.inputFiles()}
+
+    start = [(f"k{n}", n) for n in range(100)]
+    KeyedTable(spark, str(tmp_path), LAYOUT, ["key"]).create(literal_rows(spark, start, LAYOUT))
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], compact_every=1)
+    one_key = runtime.measure(literal_rows(spark, start[:1], LAYOUT))
+    [home], everything = folders_of(table.read(only=one_key)), folders_of(table.read())
+    for value in (1, 2, 3):
+        merge(table, [("k0", value)])
+    assert len(everything) == 8 and everything - folders_of(table.read()) == {home}
+    assert rows(table.read(as_of=2)) == sorted([("k0", 2), *start[1:]])
+    # What an earlier run wrote is only listed.
+    assert len(table.superseded()) == 4
+    assert [name for name in table.superseded() if (tmp_path / name).exists()] == [home]
+
+
 def test_two_versions_can_be_read_in_one_plan_without_broadcasts(spark, tmp_path):
     shuffled = {
         "spark.sql.unionOutputPartitioning": "true",

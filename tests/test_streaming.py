@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from recprep import STANDARD
+from recprep.operators.baskets import dense_baskets
 from recprep.queries import tables
 from recprep.queries.definitions import definition
 from recprep.runtime import literal_rows
-from recprep.streaming.activity import ChangeStream, PopularProducts
+from recprep.sources import keyed_table
+from recprep.sources.reviews import read_domains
+from recprep.streaming.activity import ChangeStream, PopularProducts, WeeklyActivity
 from recprep.streaming.backfill import backfill
 from recprep.streaming.baskets import DenseUserStream, ItemEdgeStream
 from recprep.streaming.feeds import LikeFeed, ingest_report
@@ -43,13 +46,32 @@ def test_a_like_is_announced_once_and_never_withdrawn(spark, tmp_path):
     assert deliver(job, *later) == [("a", "b1"), ("a", "b2")]
 
 
-def test_a_user_who_outgrows_a_band_never_returns(spark, tmp_path):
+def test_a_user_who_outgrows_a_band_returns_only_if_it_is_widened(spark, tmp_path):
     job = DenseUserStream(spark, str(tmp_path), TINY.domains)
     first = {"books": [("a", "x", 5), ("a", "y", 5)], "music": [("a", "z", 5)]}
     assert deliver(job, **first) == [("a", ["x", "y"], ["z"], 2, 1)]
     assert deliver(job, books=[], music=[("a", f"m{n}", 5) for n in range(500)]) == []
     assert deliver(job, **first) == []
-    assert rows(job.baskets.read(), "books_count", "music_count") == [(0, 6)]
+    assert rows(job.counts.read()) == [("a", 2, 501)]
+
+    wider = [replace(domain, min_likes=1, max_likes=600) for domain in TINY.domains]
+    restarted = DenseUserStream(spark, str(tmp_path), wider)
+    found = deliver(restarted, books=[("b", "x", 5)], music=[("b", "z", 5)])
+    everything = read_domains(spark, {d.name: f"{tmp_path}/inbox/{d.name}" for d in wider})
+    assert len(found) == 2 and found == rows(dense_baskets(everything, wider))
+
+
+@pytest.mark.parametrize(
+    "kind, row", [(LikeFeed, ("a", "b", 5)), (WeeklyActivity, ("c", 1, date(2024, 1, 1), 5))]
+)
+def test_copies_of_a_row_are_merged_before_they_are_shuffled(spark, tmp_path, kind, row):
+    job = kind(spark, str(tmp_path))
+    literal_rows(spark, [row] * 3000, job.schema).write.parquet(f"{tmp_path}/inbox")
+    stream = job.start(f"{tmp_path}/inbox", availableNow=True)
+    stream.awaitTermination()
+    below_first_shuffle = stream._jsq.explainInternal(False).rpartition("Exchange")[2]
+    assert "partial_min" in below_first_shuffle
+    assert job.result().count() == 1
 
 
 def test_edges_survive_a_batch_that_fails_halfway(spark, tmp_path, monkeypatch):
@@ -100,23 +122,28 @@ def test_history_is_not_delivered_twice(spark, folder, tmp_path):
         backfill(LikeFeed(spark, str(tmp_path)), history, arrival="loaded_at")
 
 
-@pytest.mark.thorough
-def test_changes_stay_right_over_enough_batches_to_compact_the_tables(spark, folder, tmp_path):
+@pytest.fixture
+def often_compacted(monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+
+
+@pytest.mark.usefixtures("often_compacted")
+def test_changes_stay_right_over_two_compactions(spark, folder, tmp_path):
     job = ChangeStream(spark, str(tmp_path), STANDARD.domains)
     job.seed(tables.domain_reviews(spark, folder, "review_id", "review_date"))
-    tables.changes(spark, folder).repartition(10).write.parquet(f"{tmp_path}/inbox")
+    tables.changes(spark, folder).repartition(5).write.parquet(f"{tmp_path}/inbox")
     job.catch_up(f"{tmp_path}/inbox", files_per_batch=1)
-    assert job.products.version == 10
+    assert job.products.version == 5
     moved = job.result().where("likes_before <> likes_after")
     assert_matches_sql(moved.toArrow(), folder, definition("stream_change_apply"))
     assert_matches_sql(job.reviews.read().toArrow(), folder, definition("review_changes_merge"))
 
 
-@pytest.mark.thorough
-def test_edges_stay_right_over_enough_batches_to_compact_the_tables(spark, folder, tmp_path):
+@pytest.mark.usefixtures("often_compacted")
+def test_edges_stay_right_over_two_compactions(spark, folder, tmp_path):
     job = ItemEdgeStream(spark, str(tmp_path), [STANDARD.target])
     history = {"music": tables.reviews(spark, folder, "music_reviews")}
-    backfill(job, history, arrival="loaded_at", periods=10)
+    backfill(job, history, arrival="loaded_at", periods=5)
     edges = job.result().drop("domain")
     assert_matches_sql(edges.toArrow(), folder, definition("stream_item_edges"))
 
