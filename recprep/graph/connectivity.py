@@ -1,21 +1,30 @@
 """Which nodes hang together, how far apart they are, and which survive repeated pruning."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recprep.config import Domain
-from recprep.functions.columns import all_of
+from recprep.functions.columns import all_of, total
 from recprep.graph.like_graph import LikeGraph
 from recprep.graph.messages import HUB_EDGES, Network
 from recprep.operators.baskets import in_domain
 from recprep.operators.cooccurrence import both_directions, with_both_ends
 from recprep.operators.interactions import LIKE, PRODUCT
 from recprep.operators.skew import join_lookup
-from recprep.runtime import join_side, materialize, materialize_counted, measure
+from recprep.runtime import (
+    Measured,
+    join_side,
+    lookup_table,
+    materialize,
+    materialize_counted,
+    materialize_with,
+    measure,
+    row_bytes,
+)
 from recprep.sources.scratch import Scratch
 
 # A search folds its finished levels into one table whenever it has gathered this many.
@@ -104,18 +113,62 @@ def hops_from_bestseller(graph: LikeGraph, domain: Domain) -> DataFrame:
 def dense_core(likes: DataFrame, domains: Sequence[Domain], k: int = 10) -> DataFrame:
     """The largest set of distinct likes that leaves everybody ``k`` likes in every domain.
 
-    Products and customers are pruned in turn until one turn finds nothing to remove. After the
-    first turns few are weak, so they are broadcast and the likes stay where they are.
+    Products and customers are pruned in turn until neither has a weak member. A turn looks up
+    only the likes of the weak, and takes them off the other side's degrees. The likes themselves
+    are written again only when half of them are gone.
     """
-    enough_users = F.count("*") >= k
-    enough_likes = all_of(F.count_if(in_domain(domain)) >= k for domain in domains)
-    turns = [(["customer_id"], enough_likes), (PRODUCT, enough_users)]
+    customers = _Side(["customer_id"], {d.count: F.count_if(in_domain(d)) for d in domains}, k)
+    products = _Side(PRODUCT, {"users": F.count("*")}, k)
     likes = materialize(likes)
-    for turn in count():
-        keys, enough = turns[turn % 2]
-        verdicts = likes.groupBy(keys).agg(enough.alias("enough"))
-        weak = measure(verdicts.where(~F.col("enough")).select(keys))
-        if weak.size:
-            likes = materialize(join_lookup(likes, weak, keys, "left_anti"))
-        elif turn > 0:
-            return likes.select(LIKE)
+    customers.count(likes)
+    customers.drop_weak()
+    likes, stored = materialize_counted(customers.survivors(likes))
+    products.count(likes)
+    side, other = products, customers
+    while side.weak.size:
+        other.subtract(join_lookup(likes, side.weak, side.keys, "left_semi"))
+        side.drop_weak()
+        if 2 * side.strong_likes < stored:
+            likes, stored = materialize_counted(other.survivors(side.survivors(likes)))
+        side, other = other, side
+    return products.survivors(customers.survivors(likes)).select(LIKE)
+
+
+class _Side:
+    """The degrees of the customers or the products that are still in the core."""
+
+    def __init__(self, keys: Sequence[str], degrees: Mapping[str, Column], k: int):
+        self.keys = list(keys)
+        self._degrees = degrees
+        self._strong = all_of(F.col(name) >= k for name in degrees)
+
+    def count(self, likes: DataFrame) -> None:
+        self._store(self._tally(likes, ""))
+
+    def subtract(self, lost: DataFrame) -> None:
+        losses = lookup_table(self._tally(lost, "lost_"))
+        left = [(F.col(name) - F.zeroifnull(f"lost_{name}")).alias(name) for name in self._degrees]
+        self._store(self._table.rows.join(losses, self.keys, "left").select(*self.keys, *left))
+
+    def drop_weak(self) -> None:
+        strong = self._table.rows.where(self._strong)
+        self._table = Measured(strong, self._table.size - self.weak.size)
+        self.weak = Measured(self.weak.rows.limit(0), 0)
+
+    def survivors(self, likes: DataFrame) -> DataFrame:
+        """The likes of the members that have not been dropped."""
+        return join_lookup(likes, self._table, self.keys, "left_semi")
+
+    def _tally(self, likes: DataFrame, prefix: str) -> DataFrame:
+        counts = [degree.alias(prefix + name) for name, degree in self._degrees.items()]
+        return likes.groupBy(self.keys).agg(*counts)
+
+    def _store(self, degrees: DataFrame) -> None:
+        rows, seen = materialize_with(
+            degrees,
+            size=total(row_bytes(degrees)),
+            weak=total(F.when(~self._strong, row_bytes(degrees))),
+            likes=total(F.when(self._strong, sum(map(F.col, self._degrees)))),
+        )
+        self._table, self.strong_likes = Measured(rows, seen["size"]), seen["likes"]
+        self.weak = Measured(rows.where(~self._strong), seen["weak"])
