@@ -5,7 +5,7 @@ nodes with overlapping neighborhoods (Chen et al., "Fast and accurate network em
 sparse random projection", CIKM 2019). It takes a few passes over the likes and no edge list.
 """
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +77,10 @@ def taste_clusters(
         "node", array_to_vector("vector").alias("features")
     )
     if points.count() > 1:
-        model = KMeans(k=groups, maxIter=10, seed=spec.seed, predictionCol="cluster").fit(points)
-        model.write().overwrite().save(f"{model_path}/centers")
-        assigned = model.transform(points).drop("features")
+        # The points have length 1, so the fit ends once no center moves by a hundredth of that.
+        means = KMeans(k=groups, tol=0.01, maxIter=200, seed=spec.seed, predictionCol="cluster")
+        means.fit(points).write().overwrite().save(f"{model_path}/centers")
+        assigned = KMeansModel.load(f"{model_path}/centers").transform(points).drop("features")
     else:
         assigned = points.select("node", F.lit(0).alias("cluster"))
     users = join_lookup(baskets.withColumn("node", taste), measure(assigned), ["node"])

@@ -1,5 +1,6 @@
 """Star-rating prediction from how generous a customer is and how well a product is rated."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +23,26 @@ class BiasModel:
     products: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, shrinkage: float = 2.0, sweeps: int = 2) -> "BiasModel":
+    def fit(
+        cls, ratings: DataFrame, shrinkage: float = 2.0, tolerance: float = 0.005
+    ) -> "BiasModel":
         """Fit stored (customer_id, product_id, rating) by alternating ridge regression.
 
-        ``shrinkage`` acts like that many ratings without bias, which steadies rare ids.
+        ``shrinkage`` acts like that many ratings without bias, which steadies rare ids. Sweeps go
+        on until one explains less than ``tolerance`` of the ratings' variance.
         """
-        mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(float(NEUTRAL_RATING)))).first()[0]
-        bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + shrinkage)
-        explained = ratings.withColumn("bias", F.lit(0.0))
-        for _ in range(sweeps):
-            products = measure(explained.groupBy("product_id").agg(bias.alias("bias")))
+        usual = F.coalesce(F.avg("rating"), F.lit(float(NEUTRAL_RATING)))
+        mean, variance = ratings.agg(usual, F.zeroifnull(F.var_pop("rating"))).first()
+        error = F.col("rating") - mean - F.col("bias")
+        bias = (F.sum(error) / (F.count("*") + shrinkage)).alias("bias")
+        explained, losses = ratings.withColumn("bias", F.lit(0.0)), [math.inf, variance]
+        while losses[-2] - losses[-1] > tolerance * variance:
+            products = measure(explained.groupBy("product_id").agg(bias))
             explained = join_lookup(ratings, products, ["product_id"])
-            customers = measure(explained.groupBy("customer_id").agg(bias.alias("bias")))
+            customers = measure(explained.groupBy("customer_id").agg(bias))
+            rest = explained.select("customer_id", (error + mean).alias("rating"))
+            fitted = join_lookup(rest, customers, ["customer_id"])
+            losses.append(fitted.agg(F.zeroifnull(F.avg(error * error))).first()[0])
             explained = join_lookup(ratings, customers, ["customer_id"])
         return cls(mean, customers.rows, products.rows)
 
