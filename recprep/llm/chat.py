@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from recprep.llm.arrays import running_totals
 from recprep.llm.documents import whole_text
 from recprep.llm.tokens import load_tokenizer
-from recprep.operators.indexing import number_rows
-from recprep.operators.skew import join_lookup
-from recprep.runtime import measure
+from recprep.operators.indexing import number_within
+from recprep.operators.skew import join_lookup, screen_keys
 
 PART_TURNS = 512
 UNKNOWN_SPEAKER = "unknown"
@@ -80,17 +79,14 @@ def rotate_perspectives(
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     """Add ``part``. Only conversations that may need several are numbered, by a range sort."""
     key = ["conversation"]
-    sizes = rows.groupBy(key).count()
-    long = measure(sizes.where(F.col("count") > part_turns).select(key))
+    long, counts = screen_keys(rows, key, F.count("*") > part_turns)
     single = rows.withColumn("part", F.lit(0))
     if not long.size:
         return single
-    long_turns = join_lookup(rows, long, key, "left_semi").distinct()
-    numbered = number_rows(long_turns, [*key, "turn"]).rows
-    starts = measure(numbered.groupBy(key).agg(F.min("number").alias("first")))
-    part = F.call_function("div", F.col("number") - F.col("first"), F.lit(part_turns))
-    several = join_lookup(numbered, starts, key).select(*key, "turn", part.cast("int"))
-    return join_lookup(single, long, key, "left_anti").union(several)
+    long_turns = join_lookup(rows, long, key, "left_semi", counts).distinct()
+    part = F.call_function("div", F.col("number") - 1, F.lit(part_turns)).cast("int")
+    several = number_within(long_turns, key, ["turn"]).select(*key, "turn", part)
+    return join_lookup(single, long, key, "left_anti", counts).union(several)
 
 
 def _header(message: Column) -> Column:
