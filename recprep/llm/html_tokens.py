@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 import xxhash
@@ -45,6 +46,9 @@ _FURNITURE_NAMES = frozenset(
     popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
 
+# These marks also occur on wrappers of a whole page, so they do not hold for an article inside.
+_MAY_WRAP = frozenset("ad ads form menu nav sidebar".split())
+
 # A name such as has-sidebar or tag-social describes the page, not the element.
 _DESCRIBING = frozenset("category has no tag with without".split())
 
@@ -75,14 +79,14 @@ class Token(NamedTuple):
 class _Element:
     tag: str
     code: int
-    furniture: bool
+    marks: frozenset[str]
     children: dict[str, int] = field(default_factory=dict)
 
 
 class _Reader:
     def __init__(self):
         self.tokens = [Token(OPENS, "div")]
-        self.path = [_Element("div", OPENS, False)]
+        self.path = [_Element("div", OPENS, frozenset())]
         self.open_tags = Counter()
         self.pieces, self.linked, self.in_link = [], 0, False
 
@@ -119,7 +123,7 @@ class _Reader:
                 owner = self.path[-1]
                 code = owner.code + 1 + xxhash.xxh3_64_intdigest(text.encode()) % (CLOSES - 1)
                 linked = min(self.linked, len(text))
-                self.tokens.append(Token(code, owner.tag, text, linked, owner.furniture))
+                self.tokens.append(Token(code, owner.tag, text, linked, bool(owner.marks)))
             self.pieces, self.linked = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
@@ -132,12 +136,11 @@ class _Reader:
             step = f"{step}#{parent.children[step]}"
         code = xxhash.xxh3_64_intdigest(step.encode(), parent.code) >> HALF + 1 << HALF
         heads_article = tag == "header" and self.open_tags["article"]
-        furniture = (
-            (parent.furniture and tag != "main")
-            or (tag in _FURNITURE_TAGS and not heads_article)
-            or any(not _FURNITURE_NAMES.isdisjoint(parts) for parts in names)
-        )
-        self.path.append(_Element(tag, code, furniture))
+        marks = _FURNITURE_NAMES.intersection(chain(*names))
+        if tag in _FURNITURE_TAGS and not heads_article:
+            marks |= {tag}
+        marks |= parent.marks - _MAY_WRAP if tag in ("article", "main") else parent.marks
+        self.path.append(_Element(tag, code, marks))
         self.open_tags[tag] += 1
         self.tokens.append(Token(code, tag))
 

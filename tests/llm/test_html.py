@@ -46,6 +46,12 @@ def test_blocks_of_awkward_markup(markup, blocks):
     assert [token.text for token in page_tokens(markup) if token.text] == blocks
 
 
+def test_an_article_counts_inside_a_wrapper_but_not_among_the_comments():
+    page = "<form><div class=left-sidebar>a<article>b</article><div id=comments><article>c"
+    marked = {token.text: token.furniture for token in page_tokens(page) if token.text}
+    assert marked == {"a": True, "b": False, "c": True}
+
+
 def test_the_template_alone_tells_the_article_from_the_rest(spark):
     chance = random.Random(1)
     made = [unmarked_page(chance, shuffled=n % 2) for n in range(60)]
