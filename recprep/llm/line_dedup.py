@@ -11,76 +11,101 @@ with the same id and text are one document, and each gets its result. An empty t
 empty result, and other columns are passed on, whatever their names.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.llm.documents import document_key
-from recprep.llm.set_join import RARITY_BITS, later_matches, rarity_table, signatures
-from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, lookup_table, materialize, measure
+from recprep.llm.set_join import RARITY_BITS, later_matches, signatures, token_hashes
+from recprep.operators.skew import join_lookup, screen_keys
+from recprep.runtime import Measured, fits_broadcast, lookup_table, materialize, measure
 from recprep.sources.scratch import Scratch
 
 THRESHOLD = 0.8
 
 
-def _words(text: Column) -> Column:
-    # Splitting at one plain character is several times faster than splitting at a pattern.
-    for blank in "\t\r\n":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(F.lower(text), " "), "")
+def _words(line: Column) -> Column:
+    # Splitting at one plain character is several times faster than splitting at a pattern, and
+    # looking for a character is several times faster than replacing it.
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    plain = F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)
+    return F.array_remove(F.split(F.lower(plain), " "), "")
 
 
 def _has_words(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")) != ""
 
 
+@contextmanager
+def _prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have each step's shuffle files deleted once its result is stored, not at some later time."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _repeats(docs: DataFrame, threshold: float, rarity_bits: int) -> Measured:
     """(key, removed): the ascending numbers of the repeated lines of each document with any."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(document_key().alias("key"), "text")
-    place = F.struct("key", "number").alias("place")
 
-    def tokens_at(places: DataFrame) -> DataFrame:
-        asked = places.groupBy("place.key").agg(F.collect_list("place.number").alias("numbers"))
+    def tokens_of(wanted: DataFrame) -> DataFrame:
+        asked = F.collect_list(F.struct("set_id", "place.number")).alias("asked")
         return (
-            texts.join(lookup_table(asked), "key")
-            .withColumn("lines", F.split("text", "\n"))
-            .withColumn("number", F.explode("numbers"))
-            .select(place, F.array_distinct(_words(F.get("lines", "number"))).alias("tokens"))
+            texts.join(lookup_table(wanted.groupBy("place.key").agg(asked)), "key")
+            .select("asked", F.split("text", "\n").alias("lines"))
+            .select("lines", F.inline("asked"))
+            .select("set_id", F.get("lines", "number").alias("line"))
             .distinct()
+            .select("set_id", F.array_distinct(_words(F.col("line"))).alias("tokens"))
         )
 
-    every_word = texts.select(F.explode(_words(F.col("text"))).alias("token"))
-    lines = (
-        texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(_has_words(F.col("line")))
-        .select(place, _words(F.col("line")).alias("tokens"))
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line")).select(
+        F.struct("key", "number").alias("place"),
+        F.xxhash64("line").alias("digest"),
+        token_hashes(_words(F.col("line"))).alias("hashes"),
     )
-    with Scratch(docs.sparkSession) as scratch:
-        signed = signatures(lines, rarity_table(every_word, rarity_bits), share)
-        sets, copies = _distinct_sets(signed, scratch)
-        places = copies.union(later_matches(sets, tokens_at, share))
+    with Scratch(docs.sparkSession) as scratch, _prompt_cleanup(docs.sparkSession):
+        try:
+            filled = lines.persist(StorageLevel.DISK_ONLY).where(F.size("hashes") > 0)
+            signed = signatures(filled, share, rarity_bits)
+            stored = scratch.keep(signed.withColumn("set_id", F.monotonically_increasing_id())).rows
+        finally:
+            lines.unpersist()
+        copies = _exact_copies(stored)
+        skipped = measure(copies.select("set_id"))
+        sets = stored.join(skipped.lookup, "set_id", "left_anti")
+        if not fits_broadcast(docs.sparkSession, skipped.size):
+            # The sets are read several times, and each read would repeat this join's shuffle.
+            sets = scratch.keep(sets).rows
+        places = copies.select("place").union(later_matches(sets, tokens_of, share))
         removed = F.sort_array(F.collect_set("place.number")).alias("removed")
-        return measure(places.groupBy("place.key").agg(removed))
-
-
-def _distinct_sets(signed: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each token set once, at its first place, and the places where a set comes again."""
-    identity = ["digest", "parity"]
-    with Scratch(signed.sparkSession) as briefly:
-        lines = briefly.keep(signed).rows
-        sets = scratch.keep(
-            lines.groupBy(lines.drop("place").columns)
-            .agg(F.min("place").alias("place"), (F.count("*") > 1).alias("repeated"))
-            .withColumn("set_id", F.monotonically_increasing_id())
-        ).rows
-        firsts = measure(sets.where("repeated").select(*identity, F.col("place").alias("first")))
-        again = join_lookup(lines.select(*identity, "place"), firsts, identity)
-        return sets, materialize(again.where(F.col("place") != F.col("first")).select("place"))
+        return measure(places.dropna().groupBy("place.key").agg(removed))
+
+
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """(set_id, place) of all but the first of equal lines, which the join then need not see.
+
+    ``place`` is null for a repeated row's copy of the first, since that is the same line.
+    """
+    same = ["digest", "parity"]
+    repeated, counts = screen_keys(lines, ["digest"], F.count("*") > 1)
+    rows = lines.select(*same, "place", "set_id")
+    rows = materialize(join_lookup(rows, repeated, ["digest"], "left_semi", counts))
+    firsts = measure(rows.groupBy(same).agg(F.min(F.struct("place", "set_id")).alias("first")))
+    later = join_lookup(rows, firsts, same).where(F.col("set_id") != F.col("first.set_id"))
+    elsewhere = F.when(F.col("place") != F.col("first.place"), F.col("place"))
+    return materialize(later.select("set_id", elsewhere.alias("place")))
 
 
 def _rewritten(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:

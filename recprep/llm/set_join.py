@@ -10,76 +10,83 @@ verified on the tokens themselves. Everything here is built from Spark's own fun
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recprep.operators.skew import hot_groups, pieces
-from recprep.runtime import lookup_table, materialize, materialize_counted, measure
+from recprep.operators.indexing import number_within
+from recprep.runtime import Measured, join_side, lookup_table, materialize, measure
 
 RARITY_BITS = 20
 
+_HASH_BITS = 32
 # From this size on, 64 parity bits say too little, and a set also gets the means to use 128.
-_WIDE_FROM = 64
-_NEIGHBORS_PER_TASK = 100_000
-_SIGNATURE = ("set_id", "size", "parity", "upper_parity")
+_WIDE_FROM = 72
+# Each step of the search reaches this many times further into the posting lists.
+_REACH = 8
 
-# A candidate names the later set and then the earlier one.
-_PAIR = ("place", "other_place")
 
+def token_hashes(tokens: Column) -> Column:
+    """The distinct 32-bit hashes of an array's tokens, on which the filters work."""
+    return F.array_distinct(F.transform(tokens, lambda token: F.hash(token)))
 
-def rarity_table(tokens: DataFrame, bits: int = RARITY_BITS) -> bytes:
-    """The logarithm of how often each hash of a ``token`` occurs, as 2 ** ``bits`` bytes.
 
-    All rows are counted. The table's size is fixed, so every task can hold it and order a set
-    where it stands, without a shuffle. Tokens that share a hash only look more common than they
+def _rarity_order(rows: DataFrame, bits: int) -> Column:
+    """A table that reorders hashes from rare to common, by counting them in all rows.
+
+    The leading ``bits`` of a hash name its slot, and an exclusive-or with the slot's entry puts
+    the slot's rank there. The size is fixed, so every task can hold the table and order a set
+    where it stands, without a shuffle. Tokens that share a slot only look more common than they
     are: any order gives the same result, and a good one gives it sooner.
     """
-    level = F.least(F.ceil(3 * F.log2("count")), F.lit(127))
-    counts = tokens.groupBy(_slot(F.xxhash64("token"), bits).alias("slot")).count()
-    page = F.collect_list(F.col("slot") * 128 + level)
-    table = bytearray(2**bits)
-    for _, entries in counts.groupBy(F.shiftright("slot", 14)).agg(page).collect():
-        for entry in entries:
-            table[entry // 128] = entry % 128
-    return bytes(table)
+    low, shift = 2**bits - 1, _HASH_BITS - bits
+    hashes = rows.select(F.explode("hashes").alias("hash"))
+    slots = hashes.select(F.shiftrightunsigned("hash", shift).alias("slot"))
+    every_slot = rows.sparkSession.range(0, 2**bits, 1, 1).select(F.col("id").cast("int"))
+    counts = slots.union(every_slot).groupBy("slot").count()
 
+    def entry(slot_and_rank: Column, slot: Column) -> Column:
+        signed_rank = slot_and_rank.bitwiseAND(low).cast("int") - 2 ** (bits - 1)
+        return F.shiftleft(signed_rank.bitwiseXOR(slot), shift)
 
-def _slot(hashed: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - bits).cast("int")
+    by_count = F.sort_array(F.collect_list(F.shiftleft("count", bits) + F.col("slot")))
+    ranked = F.transform(by_count, lambda row, rank: F.shiftleft(row.bitwiseAND(low), bits) + rank)
+    return materialize(counts.agg(F.transform(F.sort_array(ranked), entry).alias("table"))).scalar()
 
 
-def signatures(rows: DataFrame, rarity: bytes, threshold: Fraction) -> DataFrame:
-    """Replace the non-empty arrays in ``tokens`` by what the filters need to know of their sets.
+def signatures(rows: DataFrame, threshold: Fraction, bits: int = RARITY_BITS) -> DataFrame:
+    """Replace the stored, non-empty ``hashes`` of sets by (size, parity, upper_parity, prefix).
 
-    Equal sets agree in all of (digest, size, parity, upper_parity, prefix).
+    ``size`` counts one more token, as if all sets had it. That keeps the filters from losing a
+    pair in which two shared tokens have the same hash.
     """
-    bits = len(rarity).bit_length() - 1
 
-    def sort_key(hashed: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _slot(hashed, bits) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+    def reordered(hashed: Column) -> Column:
+        entry = F.get("rarity", F.shiftrightunsigned(hashed, _HASH_BITS - bits))
+        return hashed.bitwiseXOR(F.coalesce(entry, F.lit(0)))
 
-    def parity(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bitmap: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bitmap.bitwiseXOR(F.call_function("shiftleft", bit_of(token), place))
+    def flip(bitmap: Column, token: Column) -> Column:
+        # A shift takes the token's six lowest bits for its distance.
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def flip_upper(bitmap: Column, token: Column) -> Column:
+        return F.call_function("if", token.bitwiseAND(64) == 0, bitmap, flip(bitmap, token))
 
-    hashes = F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token)))
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - _ceiling(threshold, size) + 1)
-    upper = parity(lambda token: F.shiftright(token, 6).bitwiseAND(1))
+    size, blank = F.size("hashes") + 1, F.lit(0).cast("long")
     described = {
-        "digest": F.xxhash64("tokens"),
         "size": size.cast("long"),
-        "parity": parity(lambda token: F.lit(1).cast("long")),
-        "upper_parity": F.when(size >= _WIDE_FROM, upper),
-        "prefix": F.transform(prefix, lambda token: F.hash(token)),
+        "parity": F.aggregate("hashes", blank, flip),
+        "upper_parity": F.when(size >= _WIDE_FROM, F.aggregate("hashes", blank, flip_upper)),
+        "prefix": F.slice("hashes", 1, size - _ceiling(threshold, size) + 1),
     }
-    ordered = rows.withColumn("tokens", F.sort_array(F.transform(hashes, sort_key)))
-    return ordered.withColumns(described).drop("tokens")
+    # A lambda cannot name a subquery, but the optimizer puts this column's expression there.
+    return (
+        rows.withColumn("rarity", _rarity_order(rows, bits))
+        .withColumn("hashes", F.sort_array(F.transform("hashes", reordered)))
+        .withColumns(described)
+        .drop("rarity", "hashes")
+    )
 
 
 def _ceiling(share: Fraction, size: Column) -> Column:
@@ -89,32 +96,71 @@ def _ceiling(share: Fraction, size: Column) -> Column:
 
 
 def later_matches(
-    sets: DataFrame, tokens_at: Callable[[DataFrame], DataFrame], threshold: Fraction
+    sets: DataFrame, tokens_of: Callable[[DataFrame], DataFrame], threshold: Fraction
 ) -> DataFrame:
     """The ``place`` of every set whose similarity to an earlier set reaches the threshold.
 
-    ``sets`` are stored, distinct ``signatures`` with a unique ``set_id`` and ``place``. Given some
-    places, ``tokens_at`` returns their (place, tokens), so that tokens are only ever moved for sets
-    that pass the filters.
+    ``sets`` are stored ``signatures`` with a unique ``set_id`` and ``place``. Given some of those,
+    ``tokens_of`` returns their (set_id, tokens), so that tokens are only ever moved for sets that
+    pass the filters.
 
-    One match settles a set, so each first tries the likeliest partner. That settles nearly all of
-    a crowd of near copies, whose pairs are then never formed. The others search in full.
+    The large join only tells which sets have a candidate, and stops at the first. Those sets then
+    try the earliest entries of their posting lists, and ever more until one match settles them or
+    the lists end. The pairs within a crowd of near copies are thus never formed.
+    """
+    suspects = materialize(_suspects(sets, threshold))
+    tokens = materialize(tokens_of(suspects))
+    previous = F.get("prefix", F.col("position") - 1).alias("previous")
+    postings = suspects.withColumn("position", F.explode("positions"))
+    postings = _postings(postings, F.get("prefix", "position"), previous, "place")
+    listed = measure(number_within(postings, ["token"], ["place"]))
+
+    settled, waiting, tried = [suspects.select("place").limit(0)], listed, 0
+    while waiting.size:
+        reach = max(tried * _REACH, 1)
+        offered = _other(listed.rows.where(F.col("number").between(tried + 1, reach)))
+        # Two sets that also share the token before this one meet in that token's list.
+        meet_here = F.coalesce(F.col("previous") != F.col("other_previous"), F.lit(True))
+        wanted = _passes_filters(threshold) & (F.col("number") > F.col("other_number")) & meet_here
+        met = waiting.rows.join(join_side(offered, listed.size), wanted)
+        candidates = measure(met.select("set_id", "place", "other_set_id").distinct())
+        unfinished = waiting.rows.where(F.col("number") > reach + 1)
+        if candidates.size:
+            matched = measure(_verified(candidates, tokens, threshold))
+            unfinished = unfinished.join(matched.lookup, "set_id", "left_anti")
+            settled.append(matched.rows.select("place"))
+        waiting, tried = measure(unfinished), reach
+    return reduce(DataFrame.union, settled)
+
+
+def _suspects(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that have a candidate, with the ``positions`` of the tokens under which they do.
+
+    The smaller set of a pair needs only a shorter prefix.
     """
+    size = F.col("size").cast("int")
+    shorter = F.slice("prefix", 1, size - _ceiling(2 * threshold / (1 + threshold), size) + 1)
+    larger, smaller = (
+        _postings(sets.select("*", F.posexplode(prefix).alias("position", "token")), F.col("token"))
+        for prefix in (F.col("prefix"), shorter)
+    )
+    own, other = F.struct("size", "set_id"), F.struct("other_size", "other_set_id")
+    passes = _passes_filters(threshold)
+    above = measure(larger.join(_other(smaller).hint("merge"), passes & (own > other), "left_semi"))
+    below = smaller.join(_other(above.lookup), passes & (own < other), "left_semi")
+    positions = F.collect_set((F.col("size") - F.col("rest")).cast("int")).alias("positions")
+    found = above.rows.union(below).groupBy("set_id").agg(positions)
+    return sets.join(lookup_table(found), "set_id")
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        pairs, count = materialize_counted(candidates)
-        if not count:
-            return pairs
-        involved = pairs.select(F.explode(F.array(*_PAIR)).alias("place")).distinct()
-        return _verified(pairs, materialize(tokens_at(involved)), threshold)
 
-    settled = measure(confirmed(_likeliest_partners(sets, threshold)).select("set_id"))
-    unsettled = sets.join(settled.lookup, "set_id", "left_anti")
-    done = sets.join(settled.lookup, "set_id", "left_semi")
-    candidates = _pairs_within(unsettled, threshold)
-    if settled.size:
-        candidates = candidates.union(_earlier_partners(unsettled, done, threshold))
-    return done.select("place").union(confirmed(candidates).select("place").distinct())
+def _postings(rows: DataFrame, token: Column, *carried: Column | str) -> DataFrame:
+    """What the filters need of a set at one ``position``; ``rest`` counts the tokens from there.
+
+    The columns with few values stand together, which lets a shuffle compress them as one.
+    """
+    rest = (F.col("size") - F.col("position")).alias("rest")
+    identity = token.alias("token"), "set_id"
+    return rows.select("size", rest, "upper_parity", "parity", *identity, *carried)
 
 
 def _other(frame: DataFrame) -> DataFrame:
@@ -127,7 +173,9 @@ def _enough(shared: Column, threshold: Fraction) -> Column:
     return shared * weight >= (F.col("size") + F.col("other_size")) * threshold.numerator
 
 
-def _bitmaps_allow(threshold: Fraction) -> Column:
+def _passes_filters(threshold: Fraction) -> Column:
+    """Whether two postings pass the prefix, bitmap, length and positional filters."""
+
     def close(differing: Column) -> Column:
         slack = threshold.denominator - threshold.numerator
         weight = threshold.denominator + threshold.numerator
@@ -135,73 +183,21 @@ def _bitmaps_allow(threshold: Fraction) -> Column:
 
     folded = F.col("parity").bitwiseXOR(F.col("other_parity"))
     upper = F.col("upper_parity").bitwiseXOR(F.col("other_upper_parity"))
-    wide = F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(folded))
-    return close(F.bit_count(folded)) & close(F.zeroifnull(wide))
-
-
-def _postings(sets: DataFrame, prefix: Column, *carried: str) -> DataFrame:
-    """One row per prefix token, with the number of tokens from there on as ``rest``."""
-    rows = sets.select(*_SIGNATURE, *carried, F.posexplode(prefix).alias("position", "token"))
-    return rows.withColumn("rest", F.col("size") - F.col("position")).drop("position")
-
-
-def _meet(left: DataFrame, right: DataFrame, order: Column, threshold: Fraction) -> DataFrame:
-    """The pairs of postings that share a token and pass the bitmap, length and position filters."""
-    filters = (
+    return (
         (F.col("token") == F.col("other_token"))
-        & _bitmaps_allow(threshold)
+        & close(F.bit_count(folded))
         & _enough(F.least("size", "other_size"), threshold)
         & _enough(F.least("rest", "other_rest"), threshold)
+        & close(F.zeroifnull(F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(folded))))
     )
-    return left.join(_other(right).hint("merge"), filters & order)
 
 
-def _likeliest_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the one before it that has the same size and the same last prefix token.
-
-    Typing errors and serial numbers are rare and come first, so near copies agree in that token.
-    """
-    key = ["token", "size"]
-    rows = sets.select(*_SIGNATURE, "place", F.element_at("prefix", -1).alias("token"))
-    crowded = hot_groups(rows, key, _NEIGHBORS_PER_TASK)
-    if crowded is not None:
-        salt = F.pmod(F.hash("set_id"), pieces(_NEIGHBORS_PER_TASK))
-        rows, key = rows.join(crowded, key, "left").withColumn("salt", salt), [*key, "salt"]
-    in_order = Window.partitionBy(key).orderBy("place")
-    compared = ("size", "parity", "upper_parity", "place")
-    paired = rows.withColumns({f"other_{name}": F.lag(name).over(in_order) for name in compared})
-    return paired.where(_bitmaps_allow(threshold)).select("set_id", *_PAIR)
-
-
-def _pairs_within(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates among the sets. The smaller set of a pair needs only a shorter prefix.
-
-    This is the large join, so its postings carry ids, and places are looked up for its results.
-    """
-    size = F.col("size").cast("int")
-    shorter = F.slice("prefix", 1, size - _ceiling(2 * threshold / (1 + threshold), size) + 1)
-    larger = F.struct("size", "set_id") > F.struct("other_size", "other_set_id")
-    met = _meet(_postings(sets, F.col("prefix")), _postings(sets, shorter), larger, threshold)
-    pairs = met.select(F.array("set_id", "other_set_id").alias("pair")).distinct()
-    ends = lookup_table(pairs.withColumn("set_id", F.explode("pair")))
-    placed = sets.join(ends, "set_id").groupBy("pair").agg(F.max("place"), F.min("place"))
-    return placed.drop("pair").toDF(*_PAIR)
-
-
-def _earlier_partners(sets: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates among the settled sets, which still count as earlier partners of others."""
-    offered = _postings(settled, F.col("prefix"), "place")
-    tokens = lookup_table(offered.select("token").distinct())
-    asking = _postings(sets, F.col("prefix"), "place").join(tokens, "token", "left_semi")
-    earlier = F.col("place") > F.col("other_place")
-    return _meet(asking, offered, earlier, threshold).select(*_PAIR).distinct()
-
-
-def _verified(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(candidates: Measured, tokens: DataFrame, threshold: Fraction) -> DataFrame:
+    """(set_id, place) of the sets whose similarity to one of their candidates is high enough."""
     sized = tokens.withColumn("size", F.size("tokens").cast("long"))
+    pairs = candidates.rows
+    for end, sets in (("other_set_id", _other(sized)), ("set_id", sized)):
+        needed = join_side(candidates.rows.select(end).distinct(), candidates.size)
+        pairs = pairs.join(sets.join(needed, end, "left_semi").hint("merge"), end)
     shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    return (
-        pairs.join(sized.hint("merge"), "place")
-        .join(_other(sized).hint("merge"), "other_place")
-        .where(_enough(shared, threshold))
-    )
+    return pairs.where(_enough(shared, threshold)).select("set_id", "place").distinct()
