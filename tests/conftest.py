@@ -2,24 +2,29 @@
 
 A test marked ``query(name, tables)`` gets that query's rows as ``result`` and the tables'
 location as ``folder``. Queries on small tables spend their time planning, so all that the
-selected tests need are run ahead, several at a time, and each only once.
+selected tests need are run ahead, several at a time, and each only once. So are the tests that
+need no fixture but ``spark``, ``folder`` and ``tmp_path``, each in a session of its own. A test
+that patches the library must therefore let the calls of other threads through.
 
 The tables "as_if_large" are the awkward ones again, with nothing small enough to broadcast, so
 that queries take the paths that they take on a cluster.
 """
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from recprep.session import build_session
+from recprep.session import SQL_DEFAULTS, build_session
 from tests.shop import awkward_tables, write_tables
 from tests.support import QUERIES
 
 # Tests run thousands of tiny stages, which the optimizing compiler would only slow down.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
+RUN_AHEAD = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -56,7 +61,7 @@ def folders(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def query_runs(request, spark, folders):
+def query_runs(request, spark, folders, tmp_path_factory):
     # Sessions of their own keep the queries clear of settings that other tests change.
     usual, as_if_large = spark.newSession(), spark.newSession()
     as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -66,12 +71,40 @@ def query_runs(request, spark, folders):
         session = as_if_large if tables == "as_if_large" else usual
         return QUERIES[name](session, folders[tables]).toArrow()
 
-    marks = (item.get_closest_marker("query") for item in request.session.items)
-    pool = ThreadPoolExecutor(5)
-    yield {key: pool.submit(run, *key) for key in dict.fromkeys(m.args for m in marks if m)}
+    def own_session():
+        session = spark.newSession()
+        for key, value in SQL_DEFAULTS.items():
+            session.conf.set(key, value)
+        return session
+
+    makers = {
+        "spark": own_session,
+        "folder": lambda: folders["awkward"],
+        "tmp_path": lambda: tmp_path_factory.mktemp("ahead"),
+    }
+    pool, runs = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        needed = inspect.signature(item.obj).parameters.keys() - given.keys()
+        independent = needed <= makers.keys() and not item.get_closest_marker("usefixtures")
+        if mark := item.get_closest_marker("query"):
+            runs[mark.args] = runs.get(mark.args) or pool.submit(run, *mark.args)
+        elif "spark" in needed and independent:
+            fixtures = {name: makers[name]() for name in needed}
+            item.stash[RUN_AHEAD] = pool.submit(item.obj, **given, **fixtures)
+    yield runs
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that was run ahead, instead of running it again."""
+    if RUN_AHEAD not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[RUN_AHEAD].result()
+    return True
+
+
 @pytest.fixture
 def result(request, query_runs):
     return query_runs[request.node.get_closest_marker("query").args].result()

@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import current_thread
 
 import duckdb
 import numpy as np
@@ -165,6 +166,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def calls_of(monkeypatch, module, name: str) -> list[tuple]:
+    """A list that gains the arguments of each call that this thread makes to the function."""
+    calls, function, caller = [], getattr(module, name), current_thread()
+
+    def recording(*arguments):
+        if current_thread() is caller:
+            calls.append(arguments)
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, recording)
+    return calls
+
+
 def query_on(names: str | list[str], *tables: str):
     """Repeat a test for queries and sets of tables; it takes the query's name as ``query``."""
     cases = [

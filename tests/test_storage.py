@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recprep import runtime
 from recprep.runtime import literal_rows
+from recprep.sources.files import write_text
 from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import SchemaError
 from recprep.sources.scratch import Scratch
@@ -102,8 +103,10 @@ def test_a_version_is_committed_only_once(table):
 
 
 def test_a_merge_that_stops_before_its_marker_changes_nothing(table, monkeypatch):
-    def fail(*_):
-        raise OSError("stopped")
+    def fail(spark, path, text):
+        if path.startswith(table.path):
+            raise OSError("stopped")
+        write_text(spark, path, text)
 
     before = rows(table.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
