@@ -60,7 +60,7 @@ def guard_unions(spark: SparkSession) -> None:
 
     Spark leaves out the shuffle after a union of equally partitioned inputs, but does not always
     keep that partitioning when it reuses their exchanges. This is the only setting that the
-    library changes in a session that it did not build.
+    library leaves changed in a session that it did not build.
     """
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
