@@ -12,16 +12,17 @@ read, whatever their names.
 """
 
 from collections.abc import Collection, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recprep.llm.arrays import running_totals
+from recprep.llm.batches import runs
 from recprep.llm.documents import whole_text
-from recprep.llm.tokens import load_tokenizer
+from recprep.llm.tokens import ID_BYTES, load_tokenizer, text_encoder
 from recprep.operators.indexing import number_within
 from recprep.operators.skew import join_lookup, screen_keys
 
@@ -32,6 +33,8 @@ UNKNOWN_SPEAKER = "unknown"
 OPEN = "<|im_start|>"
 CLOSE = "<|im_end|>"
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
+
 
 def rotate_perspectives(
     turns: DataFrame,
@@ -129,10 +132,7 @@ def tokenize(perspectives: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _DialogueEncoder(tokenizer)
-        layout = pa.struct({"ids": pa.list_(pa.int32()), "mask": pa.list_(pa.int8())})
-        for dialogues in batches:
-            yield pa.array([encoder(dialogue.as_py()) for dialogue in dialogues], layout)
+        yield from map(_DialogueEncoder(tokenizer), batches)
 
     def prepared(message: Column) -> Column:
         return F.struct(
@@ -148,21 +148,37 @@ def tokenize(perspectives: DataFrame, tokenizer: str) -> DataFrame:
 
 
 class _DialogueEncoder:
+    """Turns a batch of lists of (header, content, trained) into (ids, mask)."""
+
     def __init__(self, definition: str):
         tokenizer = load_tokenizer(definition)
         tokenizer.add_special_tokens([OPEN, CLOSE])
         tokenizer.encode_special_tokens = True
-        self._open, self._close = tokenizer.token_to_id(OPEN), tokenizer.token_to_id(CLOSE)
-        # The perspectives of a dialogue follow each other and share their headers and contents.
-        self._ids = lru_cache(2 * PART_TURNS)(
-            lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self._encode = text_encoder(tokenizer)
+        self._open, self._close = (
+            tokenizer.token_to_id(marker).to_bytes(ID_BYTES, "little") for marker in (OPEN, CLOSE)
         )
-
-    def __call__(self, messages: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        ids, mask, newline = [], [], self._ids("\n")
-        for message in messages:
-            header = [self._open, *self._ids(message["header"])]
-            body = [*self._ids(message["content"]), self._close]
-            ids += header + body + newline
-            mask += [0] * len(header) + [int(message["trained"])] * len(body) + [0] * len(newline)
-        return np.array(ids, np.int32), np.array(mask, np.int8)
+        self._newline = self._encode(pa.array(["\n"]))[0].as_py()
+
+    def __call__(self, dialogues: pa.Array) -> pa.Array:
+        headers, contents, trained = dialogues.flatten().flatten()
+        heads = pc.binary_join_element_wise(self._open, self._ids(headers), b"")
+        bodies = pc.binary_join_element_wise(self._ids(contents), self._close, b"")
+        sections = heads, bodies, pa.repeat(self._newline, len(trained))
+        messages = pc.binary_join_element_wise(*sections, b"")
+        ids = np.frombuffer(b"".join(messages.to_pylist()), "<i4")
+
+        sizes = np.column_stack([pc.binary_length(section) for section in sections]) // ID_BYTES
+        in_loss = np.outer(trained, [False, True, False]).astype(np.int8)
+        mask = np.repeat(in_loss.ravel(), sizes.ravel())
+
+        first_messages = np.append(0, np.cumsum(dialogues.value_lengths()))
+        starts = pa.array(np.append(0, sizes.sum(axis=1).cumsum())[first_messages], pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, values) for values in (ids, mask)]
+        return pa.StructArray.from_arrays(lists, ["ids", "mask"])
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        # The perspectives of a dialogue follow each other and share their headers and contents.
+        distinct = texts.dictionary_encode()
+        parts = runs(distinct.dictionary, _TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([self._encode(part) for part in parts]).take(distinct.indices)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from recprep.llm.batches import runs
 from recprep.llm.documents import whole_text
-from recprep.llm.tokens import ID_BYTES, text_encoder
+from recprep.llm.tokens import ID_BYTES, load_tokenizer, text_encoder
 from recprep.operators.skew import shuffle_width
 from recprep.runtime import literal_rows, materialize, measure
 
@@ -62,7 +62,7 @@ def cut_pieces(
 def _cut(
     batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encode, end = text_encoder(tokenizer), end_id.to_bytes(ID_BYTES, "little")
+    encode, end = text_encoder(load_tokenizer(tokenizer)), end_id.to_bytes(ID_BYTES, "little")
     step = capacity * ID_BYTES
     long = pa.int64()
     layout = pa.struct(

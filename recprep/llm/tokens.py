@@ -8,9 +8,11 @@ from functools import partial
 from operator import attrgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from recprep.llm.batches import WordMemo, runs
 
@@ -40,16 +42,16 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their ids as bytes, with no special tokens added.
 
     It works word by word if that reproduces the tokenizer's own result on a probing text.
     """
-    tokenizer = load_tokenizer(definition)
     whole = partial(_encode, tokenizer)
     if tokenizer.pre_tokenizer is None:
         return whole
-    by_word, probe = _WordEncoder(tokenizer), pa.array([_PROBE])
+    by_word = (_SpacedWordEncoder if _parts_at_spaces(tokenizer) else _WordEncoder)(tokenizer)
+    probe = pa.array([_PROBE, " ".join(_PROBE.split())])
     return by_word if by_word(probe).equals(whole(probe)) else whole
 
 
@@ -61,6 +63,59 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array(encoded, pa.binary())
 
 
+def _stem_encoder(tokenizer: Tokenizer, characters: str) -> Callable[[pa.Array], pa.Array]:
+    """Encodes strings of these characters that need neither normalizing nor splitting."""
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(character): split(character)[0][0] for character in characters}
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
+
+    def encode(stems: pa.Array) -> pa.Array:
+        plain = stems.to_pylist()
+        spelled = (s if s.isascii() and s.isalpha() else s.translate(spelling) for s in plain)
+        return pa.array([array("I", map(id_of, tokenize(s))).tobytes() for s in spelled], "binary")
+
+    return encode
+
+
+def _parts_at_spaces(tokenizer: Tokenizer) -> bool:
+    split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(split, ByteLevel)
+        and split.use_regex
+        and not split.add_prefix_space
+        and not any(token.rstrip or " " in token.content for token in added)
+        and not any(token.content.isalpha() for token in added)
+    )
+
+
+class _SpacedWordEncoder:
+    """For a byte-level tokenizer, where each word begins a token with the space before it.
+
+    Each distinct word is encoded only once. A space that follows other white space may belong to
+    the token before it, so texts that have one go to the tokenizer as they are.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode = partial(_encode, tokenizer)
+        self._encode_stems = _stem_encoder(tokenizer, f" {_LETTERS}")
+        self._word_ids = WordMemo(self._encode_words)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        uneven = pc.match_substring_regex(texts, r"[\s\pZ\x0B\x85] ")
+        words = pc.split_pattern(pc.if_else(uneven, "", texts.cast(pa.string())), " ")
+        opens_text = np.zeros(len(words.values), bool)
+        opens_text[words.offsets.to_numpy()[:-1]] = True
+        spaced = pc.binary_join_element_wise(pc.if_else(opens_text, "", " "), words.values, "")
+        ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, self._word_ids(spaced)), b"")
+        return pc.replace_with_mask(ids, uneven, self._encode(texts.filter(uneven)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        mixed = pc.not_equal(pc.utf8_ltrim(words, f" {_LETTERS}"), "")
+        ids = self._encode_stems(pc.if_else(mixed, "", words))
+        return pc.replace_with_mask(ids, mixed, self._encode(words.filter(mixed)))
+
+
 class _WordEncoder:
     """For a tokenizer that ignores case and white space, and parts letters from punctuation.
 
@@ -70,10 +125,7 @@ class _WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._model = tokenizer.model
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
-        self._stem_ids = WordMemo(self._encode_stems)
+        self._stem_ids = WordMemo(_stem_encoder(tokenizer, _LETTERS))
         self._other_ids = WordMemo(partial(_encode, tokenizer))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -87,8 +139,3 @@ class _WordEncoder:
         ids = pc.binary_join_element_wise(self._stem_ids(stems), self._other_ids(others), b"")
         in_order = pa.ListArray.from_arrays(words.offsets, ids.take(encoded.indices))
         return pc.binary_join(in_order, b"")
-
-    def _encode_stems(self, stems: pa.Array) -> pa.Array:
-        tokenize, id_of = self._model.tokenize, attrgetter("id")
-        spelled = (s if s.isascii() else s.translate(self._spelling) for s in stems.to_pylist())
-        return pa.array([array("I", map(id_of, tokenize(s))).tobytes() for s in spelled], "binary")

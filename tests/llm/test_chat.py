@@ -3,8 +3,13 @@
 All chat turns are made up for the test.
 """
 
+import random
+from array import array
+
+import pyarrow as pa
+
 from recprep.llm import chat, queries
-from recprep.llm.tokens import load_tokenizer, read_tokenizer
+from recprep.llm.tokens import load_tokenizer, read_tokenizer, text_encoder
 from tests.llm.corpus import AS_IF_LARGE, documents, sample_dir, sample_rows
 from tests.support import rows, settings
 
@@ -48,6 +53,17 @@ def test_tokens_decode_to_the_text_and_typed_markers_stay_plain(spark):
         assert tokenizer.decode(trained, skip_special_tokens=False) == masked
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
+    tokenizer = load_tokenizer(read_tokenizer(queries.CHAT_TOKENIZER))
+    chance = random.Random(1)
+    blanks = [*"      \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u2028\u3000"]
+    parts = [*blanks, *"'.,!×😀漢\x00", "'s", "'ll", "The", "été", "ß", "12", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    found = text_encoder(tokenizer)(pa.array(texts)).to_pylist()
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [array("I", ids).tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+
 def test_odd_turns(spark):
     long = "x" * 300_000
     turns = [(None, None, "a", long), (None, 1, "b", None)] + [(None, 1, "a", "hi")] * 2
