@@ -5,8 +5,9 @@ Nyström landmarks (Williams and Seeger, NIPS 2000). A sentence's margin is then
 words, so a task evaluates the kernel once per distinct word, and scoring needs no shuffle.
 
 Labels may belong to sentences or to whole documents. Every sentence of a clean text is clean, and
-a toxic text lends its label to its worst sentence. Choosing those and fitting the machine take
-turns (Andrews et al., "Support vector machines for multiple-instance learning", NIPS 2002).
+a toxic text lends its label to its worst sentence, and to a few more if clean texts seldom have one
+as bad. Choosing those and fitting the machine take turns (Andrews et al., "Support vector machines
+for multiple-instance learning", NIPS 2002).
 
 Odd input: a text that is null or has no word scores 0 and teaches nothing, and neither does a row
 without a label. Texts are scored whole. Without any toxic example every text scores 0. Repeated
@@ -39,8 +40,14 @@ LANDMARKS = 384
 # Besides a text's worst sentence, the mean of its worst one in this many is evidence.
 _WORST_IN = 12
 _CLEAN_SENTENCES_PER_TEXT = 2
+_TOXIC_SENTENCES_PER_TEXT = 4
+# A toxic text's further sentences must be worse than anything in this share of the clean texts,
+# and there must be this many of them per toxic text.
+_CLEAN_SHARE = 0.995
+_FURTHER_PER_TEXT = 0.25
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SENTENCES_AT_ONCE = 2000
+_CHOSEN_SENTENCES = "toxic int, rank long, margin double, words array<string>"
 
 Sentence = tuple[str, ...]
 
@@ -91,7 +98,7 @@ def train_toxicity(
 ) -> ToxicityModel | None:
     """Fit a model to at most ``per_class`` distinct rows of (text, toxic) of each class.
 
-    Spark counts the words and searches the texts. Only the sentences that it chooses, three of at
+    Spark counts the words and searches the texts. Only the sentences that it chooses, six of at
     most twelve words per pair of texts and turn, are collected for the solver. Half the landmarks
     are the words most typical of toxic texts, and half the clean words most easily taken for them.
     Returns None if no word speaks for toxicity.
@@ -108,8 +115,8 @@ def train_toxicity(
     clean = set()
     for _ in range(turns):
         search = partial(_worst_sentences, model)
-        chosen = sample.mapInArrow(search, "toxic int, words array<string>").toArrow().to_pylist()
-        toxic = {tuple(sorted(row["words"])) for row in chosen if row["toxic"]}
+        chosen = sample.mapInArrow(search, _CHOSEN_SENTENCES).toArrow().to_pylist()
+        toxic = _witnesses(chosen)
         clean |= {tuple(sorted(row["words"])) for row in chosen if not row["toxic"]}
         confusable = [word for word in _confusable_words(model, clean) if word not in typical]
         basis = Landmarks([*typical, *confusable[: landmarks - len(typical)]])
@@ -165,10 +172,28 @@ def _worst_sentences(
 ) -> Iterator[pa.RecordBatch]:
     word_margins = WordMemo(model.word_margins)
     for sentences, labels in _labelled_runs(batches):
-        order, _, rank = _ranked(sentences, word_margins)
-        toxic = labels[sentences.text_of_sentence]
-        wanted = rank < np.where(toxic, 1, _CLEAN_SENTENCES_PER_TEXT)
-        yield pa.record_batch({"toxic": toxic[wanted], "words": sentences.spelled(order[wanted])})
+        order, margins, rank = _ranked(sentences, word_margins)
+        text = sentences.text_of_sentence
+        suspects = np.minimum(1 + np.bincount(text) // _WORST_IN, _TOXIC_SENTENCES_PER_TEXT)
+        wanted = rank < np.where(labels[text], suspects[text], _CLEAN_SENTENCES_PER_TEXT)
+        found = pa.record_batch({"toxic": labels[text], "rank": rank, "margin": margins})
+        if wanted.any():
+            yield found.filter(wanted).append_column("words", sentences.spelled(order[wanted]))
+
+
+def _witnesses(chosen: list[dict]) -> set[Sentence]:
+    """The sentences that take the label of their toxic text.
+
+    The worst one alone would mostly repeat what the model knows, and rarer insults would go
+    unlearned. Further ones count only if they are common in toxic texts. Where each text has a
+    single insult, the few that clear the bar do so by chance and are harmless.
+    """
+    of_clean = [row["margin"] for row in chosen if not row["toxic"] and row["rank"] == 0]
+    bar = np.quantile(of_clean, _CLEAN_SHARE) if of_clean else np.inf
+    worst = [row for row in chosen if row["toxic"] and row["rank"] == 0]
+    further = [row for row in chosen if row["toxic"] and row["rank"] > 0 and row["margin"] > bar]
+    common = len(further) >= _FURTHER_PER_TEXT * len(worst)
+    return {tuple(sorted(row["words"])) for row in (worst + further if common else worst)}
 
 
 def _confusable_words(model: ToxicityModel, clean: set[Sentence]) -> list[str]:

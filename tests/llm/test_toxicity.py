@@ -74,6 +74,27 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert [doc_id for doc_id, score in scores if score >= 0.5] == list(range(len(disguised)))
 
 
+@pytest.mark.parametrize("insults_per_text", [1, 2])
+def test_labels_of_whole_documents_reach_every_insult_and_no_other_sentence(
+    spark, insults_per_text
+):
+    chance = random.Random(4)
+
+    def text(insults: list[str]) -> str:
+        rude = [f"{prose(chance, 4)} {insult} {prose(chance, 4)}" for insult in insults]
+        return "\n".join([*(prose(chance, 9) for _ in range(40)), *rude])
+
+    # The later insults never occur without the first, which alone would explain every label.
+    toxic = [(text([INSULTS[0], INSULTS[1 + n % 2]][:insults_per_text]), 1) for n in range(60)]
+    clean = [(text([]), 0) for _ in range(120)]
+    trained = toxicity.train_toxicity(documents(spark, toxic + clean, EXAMPLES), landmarks=64)
+    taught = INSULTS if insults_per_text > 1 else INSULTS[:1]
+    unseen = [text([insult] * insults_per_text) for insult in taught]
+    unseen += [text([]) for _ in clean]
+    scores = rows(toxicity.score_toxicity(documents(spark, list(enumerate(unseen))), trained))
+    assert [doc_id for doc_id, score in scores if score >= 0.5] == list(range(len(taught)))
+
+
 def test_odd_rows(spark, model):
     long = prose(random.Random(3), 40_000)
     table = [(None, INSULTS[0]), (1, None), (2, ""), (3, "..."), (3, "..."), (4, long)]
