@@ -33,7 +33,7 @@ LEAKS = [
 
 def plain_spans(text: str | None, rules=RULES) -> list[tuple]:
     found = sorted(
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -113,3 +113,12 @@ def test_the_report_of_the_sample_needs_no_python(spark):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert rows(report.drop("spans")) == sorted(expected)
+
+
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    texts = ["😀 token = 'abcdef'", "password=abcde", "secret:" + "0f" * 12]
+    assert scanned(find_secrets(documents(spark, list(enumerate(texts))))) == [
+        (0, [("assign", 2, 17)]),
+        (1, []),
+        (2, [("assign", 0, 31), ("hex", 7, 31)]),
+    ]
