@@ -17,7 +17,7 @@ from recprep.operators.cooccurrence import baskets_by_domain, item_edges
 from recprep.operators.indexing import ENTRY, build_dictionary
 from recprep.operators.interactions import distinct_likes, supports_like
 from recprep.operators.skew import distinct_matches, join_lookup
-from recprep.runtime import Measured, literal_rows, materialize, measure, spread
+from recprep.runtime import Measured, literal_rows, materialize, measure, store_baskets
 from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import RATING_COLUMNS
 
@@ -114,7 +114,7 @@ def refresh_dense_users(
 
 def save_edges(edges: KeyedTable, baskets: KeyedTable, domains: Sequence[Domain]) -> None:
     """Create the edge table of a basket table's dense users, under the same version number."""
-    dense = spread(materialize(baskets.read()))
+    dense = store_baskets(baskets.read())
     weighted = item_edges(baskets_by_domain(dense, domains), "items", by=["domain"])
     edges.create(weighted, baskets.version)
 

@@ -5,6 +5,7 @@ only the tasks that were running on it.
 """
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -24,6 +25,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.recprep.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A dense user's baskets fan out into several hundred links, so a task makes a million or two.
+BASKETS_PER_TASK = 4000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -157,6 +161,19 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
+def store_baskets(baskets: DataFrame) -> DataFrame:
+    """Materialize baskets in partitions small enough for a task to count their links in memory.
+
+    Spark sizes partitions by their bytes, which says nothing of what the rows fan out into.
+    """
+    stored = materialize(baskets)
+    tasks = math.ceil(stored.count() / BASKETS_PER_TASK)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if tasks > max(cores, stored.rdd.getNumPartitions()):
+        return materialize(stored.repartition(tasks))
+    return spread(stored)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few parameter or report rows, held in the plan itself."""
     struct = StructType.fromDDL(schema)
