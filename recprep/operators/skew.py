@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ MOST_SALTS = 1024
 HOT_ROWS = 1000
 _MOST_HOT_KEYS = 500
 
+# The 64-bit words of a Bloom filter. Their number, and so its broadcast, is fixed.
+_SIEVE_WORDS = 1 << 19
+
 
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -87,6 +91,28 @@ def screen_keys(
     return Measured(passed, judged.size), judged.rows
 
 
+def sieve(rows: DataFrame, table: Measured, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of the rows: those whose key may be in the table, and the rest.
+
+    A table that is too large to broadcast is summed up in a Bloom filter, so that only likely
+    matches need to enter the exact join. Beyond some ten million keys it holds few rows back.
+    """
+    hashed_alike = rows.select(*keys).dtypes == table.rows.select(*keys).dtypes
+    if fits_broadcast(rows.sparkSession, table.size) or not hashed_alike:
+        return rows, rows.limit(0)
+    code, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word = code.bitwiseAND(_SIEVE_WORDS - 1)
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
+    bits = reduce(
+        lambda so_far, bit: so_far.bitwiseOR(bit),
+        (F.call_function("shiftleft", one, place) for place in places),
+    )
+    words = table.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = F.broadcast(materialize(words))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def distinct_matches(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
     """The distinct rows whose key is in the table, in a single pass over the rows.
 
@@ -95,7 +121,8 @@ def distinct_matches(rows: DataFrame, table: Measured, keys: Sequence[str]) -> D
     """
     if fits_broadcast(rows.sparkSession, table.size):
         return rows.join(table.lookup, list(keys), "left_semi").distinct()
-    return rows.distinct().join(table.lookup, list(keys), "left_semi")
+    likely, _ = sieve(rows, table, keys)
+    return likely.distinct().join(table.lookup, list(keys), "left_semi")
 
 
 def join_lookup(

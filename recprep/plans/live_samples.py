@@ -61,7 +61,7 @@ class LiveSamples:
         entries = measure(refresh.extend_dictionaries(self.dictionaries, ids))
         retired = F.col("status") == "retired"
 
-        affected = self._affected(Measured(entries.rows.where(retired), entries.size))
+        affected = self._affected(measure(entries.rows.where(retired).select(_INDEX)))
         before = materialize(self.samples.read(only=affected))
         dictionary = Dictionary(entries.rows.drop("status"), Counter(), entries.size)
         users = materialize(
@@ -135,19 +135,33 @@ class LiveSamples:
 
     def traced(self, since: int = 0) -> DataFrame:
         """Per domain and user, the samples as product ids, with version ``since``'s negatives."""
-        earlier = self._indexes(self.samples.read(since)).where(~F.col("liked"))
-        now = self._indexes(self.samples.read()).withColumn("old", F.lit(False))
-        both = materialize(now.union(earlier.withColumn("old", F.lit(True))))
-        liked, old = F.col("liked"), F.col("old")
-        domain = pick("kind", {d.item: d.name for d in self.spec.domains})
+        domains = self.spec.domains
+        earlier = self.samples.read(since).select(
+            "customer_id", *(F.col(d.negatives).alias(f"old_{d.item}") for d in domains)
+        )
+        sides = {
+            d.item: {
+                "positives": d.indexes,
+                "negatives": d.negatives,
+                "old_negatives": F.coalesce(f"old_{d.item}", F.array()),
+            }
+            for d in domains
+        }
+        # Most negatives stay, so each index is looked up once, with the arrays that hold it.
+        arrays = ["positives", "old_negatives", "negatives"]
+        held = [F.array_contains(name, F.col("id_index")).alias(name) for name in arrays]
+        users = materialize(
+            self.samples.read()
+            .join(earlier.hint("merge"), "customer_id", "left")
+            .select("customer_id", as_rows("kind", sides))
+        )
+        indexes = users.withColumn("id_index", F.explode(F.array_distinct(F.concat(*arrays))))
+        indexes = indexes.select("customer_id", *_INDEX, *held)
+        domain = pick("kind", {d.item: d.name for d in domains})
         return (
-            join_lookup(both, measure(self.dictionaries.read()), _INDEX)
+            join_lookup(indexes, measure(self.dictionaries.read()), _INDEX)
             .groupBy(domain.alias("domain"), "customer_id")
-            .agg(
-                _listed("raw_id", liked).alias("positives"),
-                _listed("raw_id", old).alias("old_negatives"),
-                _listed("raw_id", ~liked & ~old).alias("negatives"),
-            )
+            .agg(*(_listed("raw_id", F.col(name)).alias(name) for name in arrays))
             .where(F.size("positives") > 0)
             .withColumn("negative_count", F.size("negatives"))
         )
