@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recprep.functions.columns import total
-from recprep.operators.skew import join_lookup
+from recprep.operators.skew import join_lookup, sieve
 from recprep.runtime import Measured, guard_unions, literal_rows, measure
 from recprep.sources import files
 
@@ -183,7 +183,8 @@ class KeyedTable:
         if only is None:
             return rows
         given = [key for key in self.keys if key in only.rows.columns]
-        return join_lookup(rows, only, given, "left_semi")
+        likely, _ = sieve(rows, only, given)
+        return join_lookup(likely, only, given, "left_semi")
 
     def _compact(self, version: int) -> None:
         snapshot, deltas = self._live(version)
