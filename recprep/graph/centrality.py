@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recprep.functions.columns import sorted_list
 from recprep.graph.messages import HUB_EDGES, Network
 from recprep.operators.cooccurrence import both_directions, item_edges, with_both_ends
 from recprep.operators.skew import join_lookup
@@ -114,15 +115,22 @@ def triangle_counts(baskets: DataFrame, items: str) -> DataFrame:
     edges = materialize(item_edges(baskets, items, loops=True).drop("weight"))
     ends = both_directions(edges).groupBy(F.col("src").alias("node"))
     degrees = measure(ends.agg((F.count("*") - 1).alias("degree")))
-    upward = F.col("src_degree") <= F.col("dst_degree")
+    src, dst = (
+        F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("node"))
+        for end in ("src", "dst")
+    )
     lists = measure(
         with_both_ends(edges.where(F.col("src") != F.col("dst")), degrees.lookup, "node")
-        .groupBy(F.when(upward, F.col("src")).otherwise(F.col("dst")).alias("low"))
-        .agg(F.collect_list(F.when(upward, F.col("dst")).otherwise(F.col("src"))).alias("above"))
+        .groupBy(F.least(src, dst)["node"].alias("low"))
+        .agg(sorted_list(F.greatest(src, dst))["node"].alias("above"))
     )
+    # A top corner comes after the middle one, so only the rest of the list travels to it.
+    later = F.slice("above", F.col("place") + 2, F.size("above")).alias("above")
     closed = (
         spread(lists.rows)
-        .withColumn("middle", F.explode("above"))
+        .select("*", F.posexplode("above").alias("place", "middle"))
+        .where(F.col("place") + 1 < F.size("above"))
+        .select("low", "middle", later)
         .join(lists.lookup.toDF("middle", "beyond"), "middle")
         .select("low", "middle", F.array_intersect("above", "beyond").alias("tops"))
     )
