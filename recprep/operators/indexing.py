@@ -17,7 +17,7 @@ from recprep.functions.columns import as_rows, pick, sorted_list
 from recprep.functions.folds import user_bin
 from recprep.operators.baskets import with_counts
 from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, materialize, measure, row_bytes, spread
+from recprep.runtime import Measured, materialize, measure, row_bytes, store_baskets
 
 ENTRY = ["kind", "raw_id"]
 LARGEST_INDEX = 2**31 - 1
@@ -186,7 +186,7 @@ def index_domain(baskets: DataFrame, domain: Domain) -> tuple[DataFrame, Diction
     """
     dictionary = build_dictionary(basket_entries(baskets, [domain], customers=False))
     encoded = encode_users(baskets, dictionary, [domain]).select("customer_id", domain.indexes)
-    return spread(materialize(encoded)), dictionary
+    return store_baskets(encoded), dictionary
 
 
 def index_and_bin(baskets: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, Dictionary]:

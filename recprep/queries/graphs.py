@@ -13,7 +13,7 @@ from recprep.operators.indexing import basket_entries, build_dictionary, encode_
 from recprep.operators.interactions import distinct_likes
 from recprep.operators.similar_pairs import similar_user_pairs
 from recprep.queries import tables
-from recprep.runtime import materialize, spread
+from recprep.runtime import store_baskets
 
 
 def _like_graph(spark: SparkSession, data_dir: str) -> LikeGraph:
@@ -26,7 +26,7 @@ def item_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     products = build_dictionary(basket_entries(dense, STANDARD.domains, customers=False))
     users = encode_users(dense, products, STANDARD.domains)
     baskets = cooccurrence.baskets_by_domain(users, STANDARD.domains, indexed=True)
-    return cooccurrence.item_edges(spread(materialize(baskets)), "items", by=["domain"])
+    return cooccurrence.item_edges(store_baskets(baskets), "items", by=["domain"])
 
 
 def user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
