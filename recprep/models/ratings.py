@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recprep.config import HIGHEST_RATING, LOWEST_RATING, NEUTRAL_RATING, TEST_SPLIT, DatasetSpec
 from recprep.functions.folds import like_split
+from recprep.graph.messages import Network
 from recprep.operators.interactions import has_valid_rating
 from recprep.operators.skew import join_lookup
 from recprep.runtime import literal_rows, materialize, measure, run_each, spread
@@ -34,17 +35,24 @@ class BiasModel:
         usual = F.coalesce(F.avg("rating"), F.lit(float(NEUTRAL_RATING)))
         mean, variance = ratings.agg(usual, F.zeroifnull(F.var_pop("rating"))).first()
         error = F.col("rating") - mean - F.col("bias")
-        bias = (F.sum(error) / (F.count("*") + shrinkage)).alias("bias")
-        explained, losses = ratings.withColumn("bias", F.lit(0.0)), [math.inf, variance]
-        while losses[-2] - losses[-1] > tolerance * variance:
-            products = measure(explained.groupBy("product_id").agg(bias))
-            explained = join_lookup(ratings, products, ["product_id"])
-            customers = measure(explained.groupBy("customer_id").agg(bias))
-            rest = explained.select("customer_id", (error + mean).alias("rating"))
-            fitted = join_lookup(rest, customers, ["customer_id"])
-            losses.append(fitted.agg(F.zeroifnull(F.avg(error * error))).first()[0])
-            explained = join_lookup(ratings, customers, ["customer_id"])
-        return cls(mean, customers.rows, products.rows)
+        bias = F.sum(error) / (F.count("*") + shrinkage)
+        # The squared errors around a bias follow from sums, without another join of the ratings.
+        count = F.count("*")
+        residue = F.sum(error * error) - 2 * bias * F.sum(error) + count * bias * bias
+        figures = [bias.alias("bias"), residue.alias("residue"), count.alias("ratings")]
+        loss = F.zeroifnull(F.sum("residue") / F.sum("ratings"))
+
+        edges = ratings.select("customer_id", "product_id", "rating").toDF("src", "dst", "rating")
+        sent, losses = edges.withColumn("bias", F.lit(0.0)), [math.inf, variance]
+        receiver = F.col("dst").alias("node")
+        with Network(edges) as to_products, Network(edges.toDF("dst", "src", "rating")) as back:
+            while losses[-2] - losses[-1] > tolerance * variance:
+                products = materialize(sent.groupBy(receiver).agg(bias.alias("bias")))
+                customers = materialize(back.send(products).groupBy(receiver).agg(*figures))
+                losses.append(customers.agg(loss).first()[0])
+                customers = customers.select("node", "bias")
+                sent = to_products.send(customers)
+        return cls(mean, customers.toDF("customer_id", "bias"), products.toDF("product_id", "bias"))
 
     def save(self, path: str) -> None:
         spark = self.customers.sparkSession
