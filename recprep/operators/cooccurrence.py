@@ -10,7 +10,7 @@ from recprep.config import DatasetSpec, Domain
 from recprep.functions.columns import as_rows, sorted_list
 from recprep.operators.baskets import basket_likes, in_domain
 from recprep.operators.skew import BLOCK_MEMBERS, join_lookup, linked_members
-from recprep.runtime import BASKETS_PER_TASK, lookup_table, materialize, measure
+from recprep.runtime import BASKETS_PER_TASK, materialize, measure
 
 
 def baskets_by_domain(
@@ -155,14 +155,11 @@ def cross_domain_edges(baskets: DataFrame, spec: DatasetSpec) -> DataFrame:
 
     Lift is the weight divided by what it would be if the two likes were independent.
     """
-    edges = cross_domain_links(baskets, spec.source.ids, spec.target.ids)
-    for end, domain in (("src", spec.source), ("dst", spec.target)):
-        fans = baskets.select(F.explode(domain.ids).alias(end)).groupBy(end)
-        edges = edges.join(lookup_table(fans.agg(F.count("*").alias(f"{end}_users"))), end)
-    lift = F.col("weight") * float(baskets.count()) / F.col("src_users") / F.col("dst_users")
+    edges = cross_domain_links(with_fans(baskets, spec.domains), spec.source.ids, spec.target.ids)
+    lift = F.col("weight") * float(baskets.count()) / F.col("src.fans") / F.col("dst.fans")
     return edges.select(
-        F.col("src").alias(f"{spec.source.item}_id"),
-        F.col("dst").alias(f"{spec.target.item}_id"),
+        F.col("src.id").alias(f"{spec.source.item}_id"),
+        F.col("dst.id").alias(f"{spec.target.item}_id"),
         "weight",
         lift.alias("lift"),
     )
