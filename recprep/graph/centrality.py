@@ -42,7 +42,9 @@ def pagerank(
     )
     totals, seen = materialize_with(
         members.groupBy(F.col("src").alias("node")).agg(
-            F.sum("others").alias("links"), F.avg("others").alias("others")
+            F.sum("others").alias("links"),
+            F.avg("others").alias("others"),
+            F.min("dst").alias("home"),
         ),
         links=F.avg("links"),
         others=F.min("others"),
@@ -52,13 +54,17 @@ def pagerank(
     # No eigenvalue of the walk lies below -1 / others, as each basket links all of its items.
     update = _accelerated_update(-damping / (seen["others"] or 1), damping)
 
-    share = F.col("score") / F.col("links")
+    # An item's own state makes the round trip through only one of its baskets, its ``home``.
+    own = ("links", "score", "previous", "home")
+    luggage = [F.when(F.col("dst") == F.col("home"), F.col(name)).alias(name) for name in own]
+    outgoing = ["src", "dst", (F.col("score") / F.col("links")).alias("share"), *luggage]
+    share = F.col("share")
     inflow = (F.sum(share).over(Window.partitionBy("dst")) - share).alias("inflow")
-    residual = (1 - damping + damping * F.sum("inflow") - F.first("score")).alias("residual")
-    carried = [F.first(name).alias(name) for name in ("links", "score", "previous")]
+    residual = (1 - damping + damping * F.sum("inflow") - F.max("score")).alias("residual")
+    carried = [F.max(name).alias(name) for name in own]
     with Network(members.drop("others"), hub_edges) as network:
         for step in range(1, max_steps + 1):
-            returned = network.send(state).select("*", inflow)
+            returned = network.send(state).select(outgoing).select("*", inflow)
             received = returned.groupBy(F.col("src").alias("node")).agg(residual, *carried)
             state = received.withColumns(update)
             if step % _STEPS_PER_CHECKPOINT == 0:

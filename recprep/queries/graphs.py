@@ -78,8 +78,9 @@ def item_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centrality of every book in the weighted book graph."""
-    ranks = centrality.pagerank(tables.baskets(spark, data_dir), BOOKS.ids)
-    return ranks.withColumnRenamed("node", "product_id")
+    baskets, dictionary = index_domain(tables.baskets(spark, data_dir), BOOKS)
+    ranks = centrality.pagerank(baskets, BOOKS.indexes)
+    return dictionary.decode(ranks, BOOKS.item, "node").withColumnRenamed("node", "product_id")
 
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
