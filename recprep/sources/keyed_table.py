@@ -76,7 +76,9 @@ class KeyedTable:
         if deltas:
             changes = self._changes(deltas, only)
             if buckets:
-                rows = join_lookup(rows, measure(changes.select(self.keys)), self.keys, "left_anti")
+                changed = measure(changes.select(self.keys))
+                likely, untouched = sieve(rows, changed, self.keys)
+                rows = untouched.unionByName(join_lookup(likely, changed, self.keys, "left_anti"))
             stands = ~F.col(_DELETED)
             if len(deltas) > 1:
                 stands &= F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(self.keys))
