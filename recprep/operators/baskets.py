@@ -18,7 +18,7 @@ from recprep.operators.interactions import (
     popularity_threshold,
     with_popularity,
 )
-from recprep.operators.skew import join_lookup, screen_keys
+from recprep.operators.skew import distinct_matches_in, join_lookup, screen_keys, tasks_for
 from recprep.runtime import materialize
 
 _WIDEST_BAND_FOR_A_WORD = 60
@@ -92,12 +92,15 @@ def cross_domain_baskets(reviews: DataFrame, domains: Sequence[Domain]) -> DataF
 
     A side whose positive reviews all lack a product gives an empty basket. Without bands, a bulk
     account's row is as long as its baskets. Other customers and repeats are removed in parallel
-    beforehand, so a task receives nothing but the content of the rows that it returns.
+    beforehand, so a task receives nothing but the content of the rows that it returns. More
+    reviews make more tasks instead of larger ones.
     """
     rows = reviews.where(is_positive() & F.col("customer_id").isNotNull()).select(LIKE)
     shared, counts = screen_keys(rows, ["customer_id"], _in_all(domains))
-    pairs = join_lookup(rows, shared, ["customer_id"], "left_semi", counts).distinct()
-    return with_counts(pairs.groupBy("customer_id").agg(*basket_columns(domains)), domains)
+    tasks = tasks_for(counts)
+    pairs = distinct_matches_in(tasks, rows, shared, ["customer_id"], counts)
+    by_customer = pairs.repartition(tasks, "customer_id").groupBy("customer_id")
+    return with_counts(by_customer.agg(*basket_columns(domains)), domains)
 
 
 def basket_columns(domains: Sequence[Domain]) -> list[Column]:

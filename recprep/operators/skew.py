@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recprep.functions.columns import as_rows
+from recprep.functions.columns import as_rows, total
 from recprep.functions.sketches import merge_group
 from recprep.runtime import Measured, fits_broadcast, materialize, measure
 
@@ -22,6 +22,9 @@ MOST_SALTS = 1024
 HOT_ROWS = 1000
 _MOST_HOT_KEYS = 500
 
+# About how many narrow rows a task sorts or deduplicates, where their number is known.
+ROWS_PER_TASK = 250_000
+
 # The 64-bit words of a Bloom filter. Their number, and so its broadcast, is fixed.
 _SIEVE_WORDS = 1 << 19
 
@@ -42,6 +45,12 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(counts: DataFrame) -> int:
+    """How many tasks the rows behind a table of ``row_count`` need, and at least one per core."""
+    [rows] = counts.agg(total("row_count")).first()
+    return max(math.ceil(rows / ROWS_PER_TASK), counts.sparkSession.sparkContext.defaultParallelism)
+
+
 def heavy_keys(
     rows: DataFrame, columns: Sequence[str], share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
@@ -140,21 +149,52 @@ def join_lookup(
     and which separates even identical copies, and the table's rows are copied to every salt.
     Adaptive execution alone would miss copies, because it goes by compressed size.
     """
-    keys, hot = list(keys), []
+    salts = _salts(rows, table, keys, counts)
+    if salts is None:
+        return rows.join(table.lookup, list(keys), how)
+    salted, copies = _salted(rows, table, salts)
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def distinct_matches_in(
+    tasks: int, rows: DataFrame, table: Measured, keys: Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """The distinct rows whose key is in the table, joined and merged in so many ``tasks``.
+
+    Hot keys are salted as in :func:`join_lookup`, and the copies of a row are merged within each
+    salt before they meet. A table that is small enough is broadcast instead.
+    """
+    if fits_broadcast(rows.sparkSession, table.size):
+        return distinct_matches(rows, table, keys)
+    salts, on = _salts(rows, table, keys, counts), [*keys, "_salt"]
+    likely, _ = sieve(rows, table, keys)
+    sides = _salted(likely, table, F.lit(1) if salts is None else salts)
+    salted, copies = (side.repartition(tasks, *on) for side in sides)
+    merged = salted.join(copies.hint("merge"), on, "left_semi").distinct().select(rows.columns)
+    return merged if salts is None else merged.repartition(tasks, *rows.columns).distinct()
+
+
+def _salts(
+    rows: DataFrame, table: Measured, keys: Sequence[str], counts: DataFrame | None
+) -> Column | None:
+    """How many salts a row's key takes in a join with the table. None if no key needs any."""
+    if fits_broadcast(rows.sparkSession, table.size):
+        return None
     fingerprint = F.xxhash64(*keys)
-    if not fits_broadcast(rows.sparkSession, table.size):
-        if counts is None:
-            heavy = heavy_keys(rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
-        else:
-            busiest = counts.where(is_hot()).orderBy(F.desc("row_count")).limit(_MOST_HOT_KEYS)
-            heavy = busiest.select(fingerprint.alias("key_value"))
-        hot = [found.key_value for found in heavy.collect()]
+    if counts is None:
+        heavy = heavy_keys(rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
+    else:
+        busiest = counts.where(is_hot()).orderBy(F.desc("row_count")).limit(_MOST_HOT_KEYS)
+        heavy = busiest.select(fingerprint.alias("key_value"))
+    hot = [found.key_value for found in heavy.collect()]
     if not hot:
-        return rows.join(table.lookup, keys, how)
-    salts = F.when(fingerprint.isin(hot), min(shuffle_width(rows), MOST_SALTS)).otherwise(1)
+        return None
+    return F.when(fingerprint.isin(hot), min(shuffle_width(rows), MOST_SALTS)).otherwise(1)
+
+
+def _salted(rows: DataFrame, table: Measured, salts: Column) -> tuple[DataFrame, DataFrame]:
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted, table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def hot_groups(rows: DataFrame, group: Sequence[str], above: int) -> DataFrame | None:
