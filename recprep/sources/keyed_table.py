@@ -65,11 +65,27 @@ class KeyedTable:
         ``only`` has some or all of the key columns, and narrows every file to those keys before
         the versions are combined.
         """
+        return self._combine(*self._files(as_of, only), only)
+
+    def inserted(self, as_of: int, near: Measured) -> DataFrame:
+        """For a table whose rows never change or go: at least those with a key in ``near``.
+
+        Nothing is shuffled, so other rows may be among them, and a row that several versions
+        merged may repeat.
+        """
+        buckets, deltas = self._files(as_of, near)
+        rows = self._combine(buckets, [], None)
+        if deltas:
+            rows = rows.union(self._changes(deltas).select(rows.columns))
+        return sieve(rows, near, [key for key in self.keys if key in near.rows.columns])[0]
+
+    def _files(self, as_of: int | None, only: Measured | None) -> tuple[list[str], list[int]]:
+        """The buckets and deltas that can hold the given keys at a version."""
         snapshot, deltas = self._live(as_of)
         count, buckets = self._buckets(snapshot)
         if buckets and only is not None and self.keys[0] in only.rows.columns:
             buckets = {n: buckets[n] for n in self._touched(only.rows, count) if n in buckets}
-        return self._combine(list(buckets.values()), deltas, only)
+        return list(buckets.values()), deltas
 
     def _combine(self, buckets: list[str], deltas: list[int], only: Measured | None) -> DataFrame:
         rows = self._open(buckets, self._schema, only) if buckets else self._empty

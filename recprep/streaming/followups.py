@@ -1,13 +1,13 @@
 """Match two review streams: target products liked soon after a source product."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recprep.config import DatasetSpec
 from recprep.operators.baskets import in_domain
 from recprep.operators.interactions import LIKE, supports_like
 from recprep.operators.skew import join_lookup
-from recprep.runtime import Measured, materialize, measure
+from recprep.runtime import materialize, measure
 from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import RATING_SCHEMA
 from recprep.streaming.job import TableStreamJob
@@ -15,6 +15,11 @@ from recprep.streaming.job import TableStreamJob
 _SLOT = ["customer_id", "period"]
 
 
+def _period_bit(later: int = 0) -> Column:
+    """The bit of a 64-bit word that stands for the row's period, or for a ``later`` one."""
+    return F.expr(f"shiftleft(1L, int(pmod(period + {later}, 64)))")
+
+
 class FollowupStream(TableStreamJob):
     """For each dated target like, the customer's latest source like up to ``days`` before it.
 
@@ -22,8 +27,8 @@ class FollowupStream(TableStreamJob):
     replaces an earlier one.
 
     Time is cut into periods one day longer than the gap, so a match lies in the same period or
-    the one before. A batch revisits only the periods next to its events, and a period offers at
-    most one candidate per day, however busy the account.
+    the one before. A batch revisits the periods next to its events, and a period offers at most
+    one candidate per day, however busy the account.
     """
 
     schema = f"{RATING_SCHEMA}, review_date date"
@@ -54,35 +59,43 @@ class FollowupStream(TableStreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new = self.events.merge(batch.distinct(), version=version)
-        # A new event can change the matches of its own period and the next, which in turn may
-        # lie one period further back.
-        nearby = measure(
-            new.select(*_SLOT, F.explode(F.lit([-1, 0, 1])).alias("offset"))
-            .groupBy("customer_id", (F.col("period") + F.col("offset")).alias("period"))
-            .agg((F.max("offset") >= 0).alias("due"))
-        )
-        events = materialize(self.events.read(version, only=nearby))
-        due = Measured(nearby.rows.where("due"), nearby.size)
-        targets = join_lookup(events, due, _SLOT, "left_semi")
-        self.matches.merge(self._match(events, targets), version=version)
+        events = new.unionByName(self._affected(new, version - 1)) if version > 1 else new
+        self.matches.merge(self._match(events), version=version)
 
-    def _match(self, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    def _affected(self, new: DataFrame, as_of: int) -> DataFrame:
+        """The stored events that bear on the same periods as the new ones.
+
+        A target event bears on its own period, and a source event also on the next. A customer's
+        due periods are the bits of one word. Periods 64 apart share a bit and are revisited
+        together, which only finds the same matches again.
+        """
+        onward = F.when(in_domain(self.spec.source), _period_bit(1)).otherwise(0)
+        bears_on = _period_bit().bitwiseOR(onward)
+        due = measure(new.groupBy("customer_id").agg(F.bit_or(bears_on).alias("due")))
+        stored = join_lookup(self.events.inserted(as_of, due), due, ["customer_id"])
+        return materialize(stored.where(bears_on.bitwiseAND(F.col("due")) != 0).drop("due"))
+
+    def _match(self, events: DataFrame) -> DataFrame:
         offers = (
-            sources.where(in_domain(self.spec.source))
+            events.where(in_domain(self.spec.source))
             .groupBy(*_SLOT, F.col("review_date").alias("day"))
             .agg(F.min("product_id").alias("product"))
-            .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
             .groupBy(_SLOT)
             .agg(F.collect_list(F.struct("day", "product")).alias("offers"))
         )
+        targets = events.where(in_domain(self.spec.target)).withColumn(
+            "period", F.explode(F.array("period", F.col("period") - 1))
+        )
         in_time = F.filter(
             "offers", lambda offer: F.datediff("review_date", offer.day).between(0, self.days)
         )
         source, target = self.spec.source.item, self.spec.target.item
         return (
-            join_lookup(targets.where(in_domain(self.spec.target)), measure(offers), _SLOT)
+            join_lookup(targets, measure(offers), _SLOT)
             .withColumn("best", F.array_max(in_time))
             .where(F.col("best").isNotNull())
+            .groupBy("customer_id", "product_id", "review_date")
+            .agg(F.max("best").alias("best"))
             .select(
                 "customer_id",
                 F.col("product_id").alias(f"{target}_id"),

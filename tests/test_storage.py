@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recprep import runtime
-from recprep.runtime import literal_rows
+from recprep.runtime import literal_rows, measure
 from recprep.sources.files import write_text
 from recprep.sources.keyed_table import KeyedTable
 from recprep.sources.schemas import SchemaError
@@ -137,3 +137,15 @@ def test_a_lookup_table_is_broadcast_only_while_it_measures_small(spark, width,
     texts = spark.range(10).withColumn("texts", F.array(F.lit("x" * width), F.lit(None)))
     with settings(spark, {runtime.BROADCAST_SETTING: "5000"}):
         assert join in physical_plan(spark.range(5).join(runtime.lookup_table(texts), "id"))
+
+
+def test_inserted_rows_are_found_across_a_compaction_without_a_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], compact_every=3)
+    for first in range(5):
+        table.merge(spark.range(first, 5000, 5))
+    wanted = measure(spark.range(0, 5000, 51))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.inserted(4, wanted)
+        assert "Exchange hashpartitioning" not in physical_plan(found)
+        assert set(rows(found)) >= set(rows(wanted.rows)) and found.count() < 110
+        assert all(number % 5 < 4 for (number,) in rows(table.inserted(3, wanted)))

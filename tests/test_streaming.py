@@ -1,7 +1,8 @@
 """Streams are current after every batch, and survive restarts and failed batches."""
 
+import random
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from recprep import STANDARD
 from recprep.operators.baskets import dense_baskets
 from recprep.queries import tables
 from recprep.queries.definitions import definition
-from recprep.runtime import literal_rows
+from recprep.runtime import BROADCAST_SETTING, literal_rows
 from recprep.sources import keyed_table
 from recprep.sources.reviews import read_domains
 from recprep.streaming.activity import ChangeStream, PopularProducts, WeeklyActivity
@@ -102,6 +103,33 @@ def test_a_late_book_finds_its_music_and_a_better_one_replaces_it(spark, tmp_pat
         assert matches == [("a", "m", heard, book, month_before)]
 
 
+def test_followups_are_right_after_each_batch_of_repeated_and_shuffled_events(spark, tmp_path):
+    job, chance = FollowupStream(spark, str(tmp_path), TINY, days=2), random.Random(4)
+    # These days surround 1970, and some lie exactly 64 periods apart.
+    days = [date(1969, 12, 27) + timedelta(n + 192 * far) for n in range(12) for far in (0, 1)]
+    events = [(who, what, 5, day) for who in "abcd" for what in "xy" for day in days]
+    books, music = set(), set()
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        for count in (25, 25, 6):
+            read, heard = chance.choices(events, k=count), chance.choices(events, k=2 * count)
+            books, music = books.union(read), music.union(heard)
+            expected = []
+            for who, song, _, day in music:
+                gaps = [((day - on).days, book, on) for user, book, _, on in books if user == who]
+                if in_time := [gap for gap in gaps if 0 <= gap[0] <= 2]:
+                    expected.append((who, song, day, *min(in_time)[1:]))
+            assert deliver(job, books=read, music=heard) == sorted(expected)
+
+
+def test_a_late_song_leaves_the_matches_of_later_periods_alone(spark, tmp_path):
+    job = FollowupStream(spark, str(tmp_path), TINY)
+    day = date(2024, 3, 31)
+    matches = deliver(job, books=[("a", "b", 5, day)], music=[("a", "m", 5, day)])
+    assert matches == [("a", "m", day, "b", day)]
+    assert deliver(job, books=[], music=[("a", "late", 5, day - timedelta(31))]) == matches
+    assert rows(job.matches.changed_keys(since=1).rows) == []
+
+
 def test_a_late_update_does_not_undo_a_delete_even_after_a_failure(spark, tmp_path, monkeypatch):
     job = ChangeStream(spark, str(tmp_path), TINY.domains)
     start = [("books", who, "x", 5, number, None) for number, who in enumerate("aab")]
