@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType
 
 RUN_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices that exceed ``run_bytes`` by less than one text. No text is cut."""
@@ -23,6 +25,23 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def releasing(work: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """A function for ``mapInArrow`` that hands the memory freed by ``work`` back to the system.
+
+    Arrow keeps freed memory for reuse, and Spark keeps its Python workers. Without this, a worker
+    holds on to the peak of its hungriest task through all later stages.
+    """
+
+    def over_batches(batches: Batches) -> Batches:
+        pool = pa.default_memory_pool()
+        for result in work(batches):
+            pool.release_unused()
+            yield result
+        pool.release_unused()
+
+    return over_batches
+
+
 def per_text(function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
     """A column function that gives each text of an Arrow batch to a NumPy routine."""
     data_type = DataType.fromDDL(returns)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recprep.llm.batches import runs
+from recprep.llm.batches import releasing, runs
 from recprep.llm.documents import whole_text
 from recprep.llm.tokens import ID_BYTES, load_tokenizer, text_encoder
 from recprep.operators.skew import shuffle_width
@@ -54,7 +54,7 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id),
+        releasing(partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 

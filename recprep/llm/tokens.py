@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from recprep.llm.batches import WordMemo, runs
@@ -39,6 +40,9 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # The model's cache of words outlives it, so each task would leave one behind in its worker.
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
